@@ -1 +1,5 @@
-"""Column expressions shared by the operators. Everything here runs in the JVM."""
+"""Column expressions shared by the operators. Everything here runs in the JVM.
+
+Building a large expression takes thousands of calls from Python into the JVM. Expressions are
+immutable, so modules that need one in every epoch or delivery keep it with ``functools.cache``.
+"""

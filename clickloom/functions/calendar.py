@@ -20,6 +20,15 @@ def day_or_undated(text: Column) -> Column:
     return F.when(is_day(text), text).otherwise(UNDATED)
 
 
+def day_number(day: Column) -> Column:
+    """A proper day as the number ``yyyyMMdd``, which is how daily batches are numbered."""
+    return F.replace(day, F.lit("-")).try_cast("int")
+
+
+def day_of_number(number: Column) -> Column:
+    return F.try_to_date(F.lpad(number.cast("string"), 8, "0"), "yyyyMMdd").cast("string")
+
+
 def hour_start(moment: Column) -> Column:
     """The start of the clock hour. ``date_trunc`` would pass through the session's time zone."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(moment))

@@ -9,6 +9,7 @@ from clickloom.functions.binding import let
 from clickloom.functions.numbers import is_finite, parse_decimal, parse_integer
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARKER = "clickloom: end of list"
 
 
 def parse_feature_list(text: Column) -> Column:
@@ -47,11 +48,11 @@ def _json_array(text: Column, fields: str) -> Column:
     """Parse an array of objects.
 
     At the top level ``from_json`` takes a lone object for an array and ignores trailing text. It
-    does neither when the array is nested and has to be followed by one more element.
+    does neither when the array is a value in an object whose end marker has to be reached.
     """
-    nested = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(nested, f"array<array<struct<{fields}>>>", _STANDARD_JSON)
-    return let(parsed, lambda outer: F.when(F.size(outer) == 2, outer[0]))
+    nested = F.concat(F.lit('{"list":'), text, F.lit(f',"{_END_MARKER}":null}}'))
+    parsed = F.from_json(nested, f"map<string, array<struct<{fields}>>>", _STANDARD_JSON)
+    return let(parsed, lambda outer: F.when(F.map_keys(outer) == F.lit(["list", _END_MARKER]), outer["list"]))
 
 
 def _is_complete(entry: Column) -> Column:
@@ -60,4 +61,4 @@ def _is_complete(entry: Column) -> Column:
 
 def _can_only_be_a_string(key: Column) -> Column:
     """``from_json`` puts any JSON value into a string field; no other value is spelt like this."""
-    return ~F.contains(F.lit("-0123456789[{"), F.substring(key, 1, 1)) & ~key.isin("true", "false")
+    return ~F.contains(F.lit('-0123456789[{"'), F.substring(key, 1, 1)) & ~key.isin("true", "false")

@@ -16,7 +16,16 @@ _LOW_32_BITS = 0xFFFFFFFF
 
 def murmur3(text: Column, seed: int) -> Column:
     """The unsigned hash of the text's UTF-8 bytes, as a bigint; null for null."""
-    data = text.cast("binary")
+    # Read as Latin-1, every byte is one character whose code point is the byte's value.
+    return let(F.decode(text.cast("binary"), "ISO-8859-1"), lambda data: _hash_bytes(data, seed))
+
+
+def hashed_id(text: Column, seed: int, buckets: int) -> Column:
+    """The feature id of a categorical value under the hashing trick."""
+    return murmur3(text, seed) % buckets
+
+
+def _hash_bytes(data: Column, seed: int) -> Column:
     size = F.length(data)
 
     def absorb(state: Column, offset: Column) -> Column:
@@ -34,15 +43,9 @@ def murmur3(text: Column, seed: int) -> Column:
     return F.aggregate(offsets, F.lit(seed & _LOW_32_BITS).cast("bigint"), absorb, finish)
 
 
-def hashed_id(text: Column, seed: int, buckets: int) -> Column:
-    """The feature id of a categorical value under the hashing trick."""
-    return murmur3(text, seed) % buckets
-
-
 def _word_at(data: Column, offset: Column) -> Column:
     """Four bytes as a little-endian number; bytes beyond the end count as zero."""
-    digits = F.rpad(F.hex(F.substring(data, offset + 1, 4)), 8, "0")
-    return F.conv(F.regexp_replace(digits, "(..)(..)(..)(..)", "$4$3$2$1"), 16, 10).cast("bigint")
+    return sum(F.ascii(F.substring(data, offset + at + 1, 1)).cast("bigint") * 256**at for at in range(4))
 
 
 def _wrap(word: Column) -> Column:

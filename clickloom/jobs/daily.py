@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickloom.functions.calendar import is_day
+from clickloom.functions.calendar import day_number, day_of_number, is_day
 from clickloom.jobs.models import ModelSource, folder_of, load_model
 from clickloom.jobs.samples import ExportReport, export_samples
 from clickloom.jobs.training import TrainingReport, train_and_evaluate
@@ -74,20 +75,23 @@ def catch_up(
 ) -> DataFrame:
     """Learn each day after the last published one, oldest first, and publish a version for each.
 
-    Returns the newest model, whose ``last_batch`` is the latest day that touched a feature.
+    Returns the newest model, with the ``last_day`` that touched each feature.
     """
-    latest = versions.latest()
+    latest, dt = versions.latest(), F.col("dt")
     if latest:
-        log = log.where((F.col("dt") > latest.notes["day"]) | ~is_day(F.col("dt")))
+        log = log.where((day_number(dt) > latest.notes["day"]) | ~is_day(dt))
 
     with Scratch(log.sparkSession) as scratch:
+        learn = partial(fit, settings=training.settings, sharding=training.sharding, scratch=scratch)
         model = latest and latest.rows
         if model is None and start_model is not None:
             model = load_model(start_model, scratch, subfolder(quarantine, "model"), replace=True)
         with build_daily_samples(log, rules).cached() as checked:
-            samples = checked.set_aside(subfolder(quarantine, "log"), by=["day"])
-            days = store_batches(drop_slots(samples, training.blocked_slots), "day", scratch)
+            samples = drop_slots(checked.set_aside(subfolder(quarantine, "log"), by=["day"]), training.blocked_slots)
+            days = store_batches(samples.withColumn("day", day_number(dt)), "day", scratch)
 
         for day in days:
-            model = versions.publish(fit([day], model, training.settings, training.sharding, scratch), day=day.name).rows
-        return model if days or latest else durable(fit([], model, training.settings, training.sharding, scratch))
+            model = versions.publish(learn([day], model), day=day.number).rows
+        if not days and not latest:
+            model = durable(learn([], model))
+    return model.withColumn("last_day", day_of_number(F.col("last_batch")))

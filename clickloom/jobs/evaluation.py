@@ -42,7 +42,7 @@ def evaluate_model(
 
 def score_impressions(
     log: DataFrame,
-    model: DataFrame,
+    model: ModelSource,
     table: str,
     *,
     has_bias: bool = True,
@@ -51,9 +51,10 @@ def score_impressions(
     replace: bool = False,
 ) -> DataFrame:
     """Score every valid log row into a table that is partitioned by ``day``, and return that table."""
-    check_outputs(log.sparkSession, [table, quarantine], replace)
-    with build_samples(log, rules).cached() as checked:
-        predictions = predictions_by_day(checked.set_aside(quarantine, replace), model, has_bias)
+    check_outputs(log.sparkSession, [table, quarantine], replace, inputs=[folder_of(model)])
+    with Scratch(log.sparkSession) as scratch, build_samples(log, rules).cached() as checked:
+        weights = load_model(model, scratch, subfolder(quarantine, "model"), replace)
+        predictions = predictions_by_day(checked.set_aside(subfolder(quarantine, "log"), replace), weights, has_bias)
         return write_table(predictions.hint("rebalance", "day"), table, "day", replace=replace)
 
 

@@ -78,11 +78,8 @@ def merge_shard_reports(versions: VersionedTable, reports: DataFrame, settings:
 
     ``shards`` counts the states behind each feature; it is 0 for one that was only carried over.
     """
-    touched = average_states(touched_states(reports))
-    if settings.reconcile:
-        touched = reconcile(touched, settings)
-    carried = _latest_model(versions).withColumn("shards", F.lit(0).cast("bigint")).select(touched.columns)
-    return versions.publish(upsert(carried, touched).drop("outcome"))
+    merged = average_states(touched_states(reports), _latest_model(versions))
+    return versions.publish(reconcile(merged, settings, where=F.col("shards") > 0) if settings.reconcile else merged)
 
 
 def export_for_serving(model: DataFrame, table: str, *, replace: bool = False) -> DataFrame:

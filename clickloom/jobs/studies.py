@@ -9,6 +9,7 @@ from itertools import batched, chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.calendar import day_number, day_of_number
 from clickloom.jobs.tuning import judge_variants
 from clickloom.operators.batches import Batch, group_files, store_batch, store_batches, with_batch_ids
 from clickloom.operators.evaluation import evaluate_variants
@@ -16,7 +17,7 @@ from clickloom.operators.metrics import metrics
 from clickloom.operators.models import as_variants
 from clickloom.operators.samples import drop_slots, replicate
 from clickloom.operators.scoring import score_variants
-from clickloom.operators.training import fit
+from clickloom.operators.training import fit, with_history
 from clickloom.plans.lineage import Scratch
 from clickloom.plans.shaping import local_table, union_all
 from clickloom.settings import STANDARD_TRAINING, Training
@@ -43,25 +44,27 @@ def learning_curve(
         )
         for number, (batch, trial) in enumerate(zip(batches, trials), start=1):
             samples_seen += batch.size
-            rows.append((number, groups[batch.name][-1].name, samples_seen, *trial[1:]))
+            rows.append((number, groups[batch.number][-1].name, samples_seen, *trial[1:]))
     schema = "batch_id int, file_name string, samples_seen bigint, model_features bigint, nonzero bigint, auc double"
     return local_table(spark, rows, schema)
 
 
 def backtest(samples: DataFrame, start: DataFrame, training: Training = STANDARD_TRAINING) -> DataFrame:
     """Test each day (``dt``) on the model that has learnt all earlier days, and on the frozen ``start``."""
-    spark, has_bias = samples.sparkSession, [training.settings.has_bias] * 2
-    results = {}
+    spark, results = samples.sparkSession, []
     with Scratch(spark) as scratch:
-        days = store_batches(samples, "dt", scratch)
-        frozen = scratch.store(fit([], start, training.settings, training.sharding, scratch))
+        days = store_batches(samples.withColumn("day", day_number(F.col("dt"))), "day", scratch)
+        frozen = scratch.store(with_history(start))
         before_each = chain([frozen], _model_after_each(days[:-1], frozen, training, scratch))
         for span in batched(zip(days, before_each), _MODELS_PER_JOB):
-            scored = union_all(score_variants(day.samples, as_variants([frozen, now]), has_bias) for day, now in span)
-            outcomes = scored.select("dt", "label", F.posexplode("scores").alias("variant", "p"))
-            results |= {(row.dt, row.variant): row for row in metrics(outcomes, by=["dt", "variant"]).collect()}
-
-    pairs = ((results[day.name, 0], results[day.name, 1]) for day in days)
+            models = as_variants([frozen, *(model for _, model in span)])
+            tests = union_all(day.samples.withColumn("own", F.lit(own)) for own, (day, _) in enumerate(span, start=1))
+            scored = score_variants(tests, models, [training.settings.has_bias] * (len(span) + 1))
+            both = F.posexplode(F.array(F.get("scores", 0), F.get("scores", "own"))).alias("retrained", "p")
+            by_day = metrics(scored.select("day", "label", both), by=["day", "retrained"])
+            results += by_day.withColumn("dt", day_of_number(F.col("day"))).collect()
+
+    pairs = batched(sorted(results), 2)
     rows = ((old.dt, old.samples, old.positives, old.auc, old.oe, new.auc, new.oe) for old, new in pairs)
     schema = "dt string, samples bigint, positives bigint, frozen_auc double, frozen_oe double, auc double, oe double"
     return local_table(spark, rows, schema)

@@ -67,8 +67,8 @@ def train_model(
             batches_done, samples_done = batches_done + 1, samples_done + batch.size
             model = versions.publish(
                 fit([batch], model, training.settings, training.sharding, scratch),
-                batch_id=batch.name,
-                files=groups[batch.name],
+                batch_id=batch.number,
+                files=groups[batch.number],
                 batches=batches_done,
                 batches_left=len(batches),
                 samples=samples_done,

@@ -138,7 +138,7 @@ def search_blocklist(
         candidates = sorted(row.slot for row in slots.collect())
 
         def try_hiding(choices: list[int | None], blocked: list[int]) -> Iterator[Trial]:
-            narrowed = Batch(batch.name, drop_slots(batch.samples, blocked), batch.size)
+            narrowed = Batch(batch.number, drop_slots(batch.samples, blocked), batch.size)
             return _run_trials(narrowed, test, (Variant(settings, slot) for slot in choices), sharding, scratch)
 
         # The unblocked model is trained along with the first candidates.

@@ -8,7 +8,11 @@ operations. A *cell* is the state of one feature in one shard under one variant.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from math import sqrt
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +35,16 @@ class Recipe(NamedTuple):
     hidden_slot: int | None
 
 
+class _Occurrences(NamedTuple):
+    """For each feature that a variant sees, bias first: the score that it feeds, its cell, its value,
+    and how often its id came earlier in the same sample."""
+
+    feeds: np.ndarray
+    cells: np.ndarray
+    values: np.ndarray
+    repeats: np.ndarray
+
+
 class Learner:
     """Holds the cells that a task's shards have touched. Samples only stream through it."""
 
@@ -90,9 +104,7 @@ class Learner:
         self._updates = np.pad(self._updates, (0, len(w)))
         return pairs * self._width
 
-    def _occurrences(self, samples: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """For each feature that a variant sees, bias first: the prediction that it feeds, its cell,
-        its value, and how often its id came earlier in the same sample."""
+    def _occurrences(self, samples: pa.RecordBatch) -> _Occurrences:
         lengths = samples["ids"].value_lengths().to_numpy()
         firsts = np.cumsum(lengths) - lengths
         ids = np.insert(samples["ids"].flatten().to_numpy(), firsts, 0)
@@ -108,21 +120,30 @@ class Learner:
         cells = self._first_cells(samples["shard"].to_numpy()[sample], ids)
         repeats = _count_earlier(sample * len(self._w) + cells)
         at, variant = np.nonzero(visible)
-        return sample[at] * self._width + variant, cells[at] + variant, values[at], repeats[at]
+        return _Occurrences(sample[at] * self._width + variant, cells[at] + variant, values[at], repeats[at])
 
     def _learn(self, samples: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         steps = _count_earlier(samples["shard"].to_numpy())
         samples = samples.take(np.argsort(steps, kind="stable"))
-        feeds, cells, values, repeats = self._occurrences(samples)
-        self._updates += np.bincount(cells, minlength=len(self._updates))
+        occurrences = self._occurrences(samples)
+        self._updates += np.bincount(occurrences.cells, minlength=len(self._updates))
 
         labels = np.repeat(samples["label"].to_numpy().astype(float), self._width)
-        scores = np.empty(len(labels))
-        score_edges = np.concatenate([[0], np.cumsum(np.bincount(steps))]) * self._width
+        step_sizes = np.bincount(steps) * self._width
+        if step_sizes.max() == 1:
+            scores = self._learn_alone(occurrences, labels)
+        else:
+            scores = self._learn_in_lockstep(occurrences, labels, step_sizes)
+        return samples, scores.reshape(-1, self._width)
+
+    def _learn_in_lockstep(self, occurrences: _Occurrences, labels: np.ndarray, step_sizes: np.ndarray) -> np.ndarray:
+        feeds, cells, values, repeats = occurrences
+        score_edges = np.concatenate([[0], np.cumsum(step_sizes)])
         edges = np.searchsorted(feeds, score_edges)
-        feeds -= np.repeat(score_edges[:-1], np.diff(edges))
+        feeds = feeds - np.repeat(score_edges[:-1], np.diff(edges))
         steps_with_repeats = set((np.searchsorted(edges, np.flatnonzero(repeats), "right") - 1).tolist())
 
+        scores = np.empty(len(labels))
         for step, (now, scored) in enumerate(zip(_slices(edges), _slices(score_edges))):
             cell, value, feed = cells[now], values[now], feeds[now]
             # bincount adds from left to right, which is the feature order that scoring uses too.
@@ -136,7 +157,28 @@ class Learner:
                     self._update(cell[due], gradient[due])
             else:
                 self._update(cell, gradient)
-        return samples, scores.reshape(-1, self._width)
+        return scores
+
+    def _learn_alone(self, occurrences: _Occurrences, labels: np.ndarray) -> np.ndarray:
+        """The same arithmetic for one shard of one variant, whose steps are too small for NumPy to pay off."""
+        alpha, beta, lambda1, lambda2 = self._rates[:, 0].tolist()
+        w, z, n = memoryview(self._w), memoryview(self._z), memoryview(self._n)
+        features = list(zip(occurrences.cells.tolist(), occurrences.values.tolist()))
+        edges = np.searchsorted(occurrences.feeds, np.arange(len(labels) + 1))
+
+        scores = []
+        for now, label in zip(_slices(edges), labels.tolist()):
+            margin = reduce(add, array("f", [w[cell] * value for cell, value in features[now]]), 0.0)
+            p = 1.0 / (1.0 + float(np.exp(-min(max(margin, -MARGIN_LIMIT), MARGIN_LIMIT))))
+            scores.append(p)
+            for cell, value in features[now]:
+                gradient, before = (p - label) * value, n[cell]
+                n[cell] = after = before + gradient * gradient
+                root = sqrt(after)
+                z[cell] = total = z[cell] + gradient - (root - sqrt(before)) / alpha * w[cell]
+                shrunk = lambda1 - total if total > lambda1 else -lambda1 - total if total < -lambda1 else 0.0
+                w[cell] = shrunk / ((beta + root) / alpha + lambda2)
+        return np.array(scores)
 
     def _update(self, cell: np.ndarray, gradient: np.ndarray) -> None:
         """One proximal step on cells that are all different."""
@@ -149,13 +191,14 @@ class Learner:
 
 
 def learn_states(
-    batches: Iterable[pa.RecordBatch], recipes: Sequence[Recipe], shard_count: int
+    batches: Iterable[pa.RecordBatch], recipes: Sequence[Recipe], shard_count: int, stamp: int
 ) -> Iterator[pa.RecordBatch]:
-    """Learn a task's input and return the final states."""
+    """Learn a task's input and return the final states, with ``stamp`` as their ``last_batch``."""
     learner = Learner(recipes, shard_count)
     for _ in learner.run(batches):
         pass
-    yield from learner.states().to_batches(max_chunksize=100_000)
+    states = learner.states()
+    yield from states.append_column("last_batch", pa.repeat(stamp, len(states))).to_batches(max_chunksize=100_000)
 
 
 def score_then_learn(
@@ -171,7 +214,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     held, room = [], size
     for batch in batches:
         while len(batch):
-            filled = np.cumsum(batch["ids"].value_lengths().fill_null(0).to_numpy() + 1)
+            filled = np.cumsum(batch["ids"].value_lengths().to_numpy() + 1)
             rows = min(len(batch), int(np.searchsorted(filled, room)) + 1)
             held.append(batch.slice(0, rows))
             batch, room = batch.slice(rows), room - filled[rows - 1]

@@ -20,7 +20,7 @@ from clickloom.sources.sample_text import SAMPLE_COLUMNS
 class Batch:
     """Stored samples, which can be read once per epoch without being parsed again."""
 
-    name: int | str
+    number: int
     samples: DataFrame
     size: int
 
@@ -50,21 +50,21 @@ def with_batch_ids(lines: DataFrame, groups: Mapping[int, Sequence[TextFile]]) -
     return lines.join(local_table(lines.sparkSession, members, "file_name string, batch_id int"), "file_name")
 
 
-def store_batch(samples: DataFrame, scratch: Scratch, name: int | str = 1, carry: Sequence[str] = ()) -> Batch:
+def store_batch(samples: DataFrame, scratch: Scratch, number: int = 1, carry: Sequence[str] = ()) -> Batch:
     """Store all samples as one batch, along with the ``carry`` columns."""
     stored = scratch.store(_identified(samples).select("line_id", *SAMPLE_COLUMNS, *carry))
-    return Batch(name, stored, stored.count())
+    return Batch(number, stored, stored.count())
 
 
 def store_batches(samples: DataFrame, by: str, scratch: Scratch) -> list[Batch]:
-    """One batch per value of a column, in ascending order.
+    """One batch per value of an integer column, in ascending order.
 
     All samples are parsed and stored in one parallel pass; afterwards a batch reads only its own files.
     """
     columns = _identified(samples).select("line_id", *SAMPLE_COLUMNS, by)
     stored = scratch.store(columns.hint("rebalance", by), by)
     sizes = sorted(stored.groupBy(by).count().collect())
-    return [Batch(name, stored.where(F.col(by) == name), size) for name, size in sizes]
+    return [Batch(number, stored.where(F.col(by) == number), size) for number, size in sizes]
 
 
 def shard_samples(samples: DataFrame, shards: int, seed: int | None, epoch: int) -> DataFrame:

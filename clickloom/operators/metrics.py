@@ -8,6 +8,7 @@ added up across deliveries.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,20 +51,7 @@ def metrics_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
       tied scores they equal ``oe`` and ``mae``.
     * ``log_loss`` and ``mean_p``: the means over all samples.
     """
-    positives = F.col("positives")
-    samples = positives + F.col("negatives")
-    return metric_sums(counts, by).select(
-        *by,
-        F.zeroifnull(samples).alias("samples"),
-        F.zeroifnull(positives).alias("positives"),
-        auc_of(F.col("half_wins"), positives, F.col("negatives")).alias("auc"),
-        F.try_divide(positives, "expected").alias("oe"),
-        F.try_divide(positives, "distinct_expected").alias("oe_compat"),
-        F.try_divide("gap", samples).alias("mae"),
-        F.try_divide("truncated_gap", samples).alias("mae_compat"),
-        F.try_divide("loss", samples).alias("log_loss"),
-        F.try_divide("expected", samples).alias("mean_p"),
-    )
+    return metric_sums(counts, by).select(*by, *_ratios())
 
 
 def metric_sums(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -72,28 +60,11 @@ def metric_sums(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The ordered scores are cut into stretches, so a group of any size is shared among tasks. Pairs
     within a stretch come from a window; pairs across stretches follow from the stretches' totals.
     """
-    p, positives, negatives = F.col("p"), F.col("positives"), F.col("negatives")
-    size = positives + negatives
-    so_far = Window.partitionBy(*by, STRETCH).orderBy(p.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    terms = {
-        "positives": positives,
-        "negatives": negatives,
-        "half_wins": pair_count(2 * F.col("positives_so_far") - positives, negatives),
-        "expected": p * size,
-        "distinct_expected": p,
-        "gap": F.abs(p * size - positives),
-        "truncated_gap": F.when(negatives == 0, 1 - p).otherwise(p) * size,
-        "loss": summed_log_loss(p, positives, negatives),
-    }
-    stretches = (
-        in_stretches(counts, [*by, p.desc()])
-        .withColumn("positives_so_far", F.sum(positives).over(so_far))
-        .groupBy(*by, STRETCH)
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    )
-    totals = {name: F.sum(name) for name in terms}
-    totals["half_wins"] += _half_wins_across(F.sort_array(F.collect_list(F.struct(STRETCH, positives, negatives))))
-    return stretches.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
+    falling = F.desc("p")
+    so_far = Window.partitionBy(*by, STRETCH).orderBy(falling).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = in_stretches(counts, [*by, falling]).withColumn("positives_so_far", F.sum("positives").over(so_far))
+    per_stretch, per_group = _sums()
+    return ranked.groupBy(*by, STRETCH).agg(*per_stretch).groupBy(*by).agg(*per_group)
 
 
 def pair_count(left: Column, right: Column) -> Column:
@@ -131,6 +102,43 @@ def with_outcomes_above(rows: DataFrame, counts: DataFrame, spread_by: Sequence[
     return ranked.where(F.col("fence") == 0).drop("fence", *sums.values())
 
 
+@cache
+def _ratios() -> list[Column]:
+    positives = F.col("positives")
+    samples = positives + F.col("negatives")
+    return [
+        F.zeroifnull(samples).alias("samples"),
+        F.zeroifnull(positives).alias("positives"),
+        auc_of(F.col("half_wins"), positives, F.col("negatives")).alias("auc"),
+        F.try_divide(positives, "expected").alias("oe"),
+        F.try_divide(positives, "distinct_expected").alias("oe_compat"),
+        F.try_divide("gap", samples).alias("mae"),
+        F.try_divide("truncated_gap", samples).alias("mae_compat"),
+        F.try_divide("loss", samples).alias("log_loss"),
+        F.try_divide("expected", samples).alias("mean_p"),
+    ]
+
+
+@cache
+def _sums() -> tuple[list[Column], list[Column]]:
+    """The aggregates over the scores of a stretch, and those over the stretches of a group."""
+    p, positives, negatives = F.col("p"), F.col("positives"), F.col("negatives")
+    size = positives + negatives
+    terms = {
+        "positives": positives,
+        "negatives": negatives,
+        "half_wins": pair_count(2 * F.col("positives_so_far") - positives, negatives),
+        "expected": p * size,
+        "distinct_expected": p,
+        "gap": F.abs(p * size - positives),
+        "truncated_gap": F.when(negatives == 0, 1 - p).otherwise(p) * size,
+        "loss": summed_log_loss(p, positives, negatives),
+    }
+    totals = {name: F.sum(name) for name in terms}
+    totals["half_wins"] += _half_wins_across(F.sort_array(F.collect_list(F.struct(STRETCH, positives, negatives))))
+    return [F.sum(terms[name]).alias(name) for name in terms], [totals[name].alias(name) for name in terms]
+
+
 def _half_wins_across(stretches: Column) -> Column:
     """Given a group's stretches in order, pair each one's negatives with the positives of those before it."""
 

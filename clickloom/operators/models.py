@@ -6,6 +6,7 @@ Several models can share one table, told apart by a ``variant`` column that coun
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from clickloom.functions.features import BIAS_ID, slot_of
 from clickloom.functions.logistic import sum_from_weight, weight_from_sums
 from clickloom.plans.shaping import union_all
 from clickloom.settings import Settings
-from clickloom.sources.model_text import check_states
+from clickloom.sources.model_text import STATE_COLUMNS, check_states
 
 
 def as_variants(models: Iterable[DataFrame]) -> DataFrame:
@@ -40,16 +41,15 @@ def touched_states(reports: DataFrame) -> DataFrame:
     return check_states(reports.where(F.col("cnt") > 0)).accepted().dropDuplicates(["feature_id", "shard"])
 
 
-def average_states(states: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = ()) -> DataFrame:
-    """The plain mean of each feature's state over the ``shards`` that report one; ``totals`` are added up."""
-    return states.groupBy(*by, "feature_id").agg(
-        F.count("*").alias("shards"),
-        F.avg("w").cast("float").alias("w"),
-        F.avg("z").alias("z"),
-        # In floating point the mean of equal numbers can lie just below them, and n must never fall.
-        F.greatest(F.avg("n"), F.min("n")).alias("n"),
-        *(F.sum(name).alias(name) for name in totals),
-    )
+def average_states(
+    states: DataFrame, model: DataFrame | None = None, by: Sequence[str] = (), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """The plain mean of each feature's state over the ``shards`` that report one, with ``extra`` aggregates.
+
+    The other features of ``model`` carry over exactly, with 0 shards, in the same shuffle.
+    """
+    rows = states if model is None else states.unionByName(model, allowMissingColumns=True)
+    return rows.groupBy(*by, "feature_id").agg(*_means_over_shards(), *extra)
 
 
 def reconcile(model: DataFrame, settings: Settings, where: Column | None = None) -> DataFrame:
@@ -62,24 +62,13 @@ def reconcile(model: DataFrame, settings: Settings, where: Column | None = None)
     return model.withColumn("z", agreeing).withColumn("w", thresholded)
 
 
-def upsert(model: DataFrame, newer: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = ()) -> DataFrame:
-    """Let newer states replace or extend the model, except that ``totals`` are added to the old ones.
-
-    The added column ``outcome`` says whether a feature was ``inserted``, ``replaced`` or ``kept``.
-    """
-    keys = [*by, "feature_id"]
-    values = [name for name in model.columns if name not in keys]
-    old, new = F.col("old"), F.col("new")
-    both = model.select(*keys, F.struct(*values).alias("old")).join(
-        newer.select(*keys, F.struct(*values).alias("new")), keys, "full"
-    )
-
-    def merged(name: str) -> Column:
-        value = new[name] + F.zeroifnull(old[name]) if name in totals else new[name]
-        return F.when(new.isNull(), old[name]).otherwise(value).alias(name)
-
-    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("replaced")
-    return both.select(*keys, *map(merged, values), outcome.alias("outcome"))
+def upsert(model: DataFrame, newer: DataFrame) -> DataFrame:
+    """Let newer states replace or extend the model; ``outcome`` is ``inserted``, ``replaced`` or ``kept``."""
+    old = model.select("feature_id", F.struct(*STATE_COLUMNS).alias("old"))
+    new = newer.select("feature_id", F.struct(*STATE_COLUMNS).alias("new"))
+    state = (F.coalesce("new", "old")[name].alias(name) for name in STATE_COLUMNS)
+    outcome = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("replaced")
+    return old.join(new, "feature_id", "full").select("feature_id", *state, outcome.alias("outcome"))
 
 
 def serving_weights(model: DataFrame) -> DataFrame:
@@ -100,3 +89,11 @@ def rederive_weights(model: DataFrame, alternatives: Sequence[Settings]) -> Data
 
 def model_sizes(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return models.groupBy(*by).agg(F.count("*").alias("model_features"), F.count_if(F.col("w") != 0).alias("nonzero"))
+
+
+@cache
+def _means_over_shards() -> tuple[Column, ...]:
+    w, z, n = (F.when(F.isnotnull("shard"), F.col(name)) for name in STATE_COLUMNS)
+    # In floating point the mean of equal numbers can lie just below them, and n must never fall.
+    means = {"w": F.avg(w).cast("float"), "z": F.avg(z), "n": F.greatest(F.avg(n), F.min(n))}
+    return F.count("shard").alias("shards"), *(F.coalesce(means[name], F.max(name)).alias(name) for name in means)

@@ -69,11 +69,14 @@ def fit_correction(counts: DataFrame) -> Correction | None:
     if not overlapping:
         return None
 
-    # Centring keeps the 2 x 2 system well conditioned when the scores crowd together.
-    centred = counts.withColumn("x", x - centre)
-    line, step, lowest_loss = np.array([1.0, math.log(odds)]), np.zeros(2), math.inf
+    # Centring keeps the 2 x 2 system well conditioned when the scores crowd together, and the flat
+    # line through the base rate is a safe start however wrong they are.
+    centred, sums = counts.withColumn("x", x - centre), _loss_and_derivatives()
+    line, step, lowest_loss = np.array([0.0, math.log(odds)]), np.zeros(2), math.inf
     for _ in range(_MAX_PASSES):
-        loss, gradient, hessian = _loss_and_derivatives(centred, line + step)
+        slope, offset = (line + step).tolist()
+        [(loss, *derivatives)] = centred.withColumn("margin", slope * F.col("x") + offset).agg(*sums).collect()
+        gradient, hessian = np.array(derivatives[:2]), np.array([derivatives[2:4], derivatives[3:]])
         if loss > lowest_loss * (1 + 1e-12) or np.linalg.det(hessian) <= 0:
             step /= 2
             continue
@@ -84,14 +87,11 @@ def fit_correction(counts: DataFrame) -> Correction | None:
     raise ArithmeticError(f"recalibration did not converge in {_MAX_PASSES} passes")
 
 
-def _loss_and_derivatives(centred: DataFrame, line: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    x, positives, negatives = F.col("x"), F.col("positives"), F.col("negatives")
-    margin = float(line[0]) * x + float(line[1])
+def _loss_and_derivatives() -> list[Column]:
+    """The loss, its two first derivatives and its three second ones, by slope and then by offset."""
+    x, margin, positives, negatives = map(F.col, ("x", "margin", "positives", "negatives"))
     q, not_q = sigmoid(margin), sigmoid(-margin)
     on_wrong_side = F.when(margin > 0, negatives).otherwise(positives)
     loss = (positives + negatives) * F.log1p(F.exp(-F.abs(margin))) + on_wrong_side * F.abs(margin)
     residual, curvature = negatives * q - positives * not_q, (positives + negatives) * q * not_q
-
-    terms = (loss, residual * x, residual, curvature * x * x, curvature * x, curvature)
-    total, by_slope, by_offset, xx, x1, ones = centred.agg(*map(F.sum, terms)).first()
-    return total, np.array([by_slope, by_offset]), np.array([[xx, x1], [x1, ones]])
+    return [F.sum(term) for term in (loss, residual * x, residual, curvature * x * x, curvature * x, curvature)]

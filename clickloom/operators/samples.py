@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def without_excluded(entries: Column | str, exclusion: Exclusion) -> Column:
     return F.filter(entries, lambda entry: ~is_excluded(entry.key, exclusion))
 
 
+@cache
 def sample_entries(rules: SampleRules = STANDARD_RULES) -> Column:
     """The named features of a checked log row: the item's, the user's, then the position unless it is null."""
     parts = [without_excluded("item", rules.item_exclusion), without_excluded("user", rules.user_exclusion)]

@@ -5,7 +5,7 @@ feature is then averaged over the shards that touched it. The model stays a dist
 throughout: a task receives only the states of the features in its own samples.
 
 Beside ``w``, ``z`` and ``n``, a trained model records for each feature how many ``updates`` it has
-had and the name of the ``last_batch`` that touched it.
+had and the number of the ``last_batch`` that touched it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickloom.kernels.learner import Recipe, learn_states, score_then_learn
 from clickloom.operators.batches import Batch, shard_samples
-from clickloom.operators.models import as_variants, average_states, model_slices, reconcile, upsert
+from clickloom.operators.models import as_variants, average_states, model_slices, reconcile
 from clickloom.plans.lineage import Scratch
 from clickloom.plans.shaping import local_table
 from clickloom.settings import Settings, Sharding
@@ -82,7 +82,7 @@ def train_shards(
     batch: Batch, model: DataFrame | None, settings: Settings, sharding: Sharding, epoch: int = 1
 ) -> DataFrame:
     """Each ``shard``'s state of every feature that it touched in one pass, before any averaging."""
-    return _learn(batch, _as_variant(model), [Variant(settings)], sharding, epoch).drop("variant")
+    return _learn(batch, _as_variant(model), [Variant(settings)], sharding, epoch).select("shard", *MODEL_COLUMNS)
 
 
 def progressive_scores(
@@ -97,28 +97,31 @@ def progressive_scores(
 
 def with_history(model: DataFrame) -> DataFrame:
     """Add ``updates`` and ``last_batch`` to a model that does not record them yet."""
-    blank = {"updates": F.lit(0).cast("bigint"), "last_batch": F.lit(None).cast("string")}
-    return model.select(*MODEL_COLUMNS, *(name if name in model.columns else blank[name].alias(name) for name in blank))
+    if "updates" in model.columns:
+        return model.select(*MODEL_COLUMNS, "updates", "last_batch")
+    history = F.lit(0).cast("bigint").alias("updates"), F.lit(None).cast("bigint").alias("last_batch")
+    return model.select(*MODEL_COLUMNS, *history)
 
 
 def _train_variants_epoch(
     batch: Batch, models: DataFrame | None, variants: Sequence[Variant], sharding: Sharding, epoch: int
 ) -> DataFrame:
     states = _learn(batch, models, variants, sharding, epoch)
-    touched = average_states(states, by=["variant"], totals=["updates"]).drop("shards")
+    history = [F.sum("updates").alias("updates"), F.max_by("last_batch", F.isnotnull("shard")).alias("last_batch")]
+    merged = average_states(states, models, by=["variant"], extra=history)
     for number, variant in enumerate(variants):
         if variant.settings.reconcile:
-            touched = reconcile(touched, variant.settings, where=F.col("variant") == number)
-    touched = touched.withColumn("last_batch", F.lit(str(batch.name)))
-    return touched if models is None else upsert(models, touched, by=["variant"], totals=["updates"]).drop("outcome")
+            merged = reconcile(merged, variant.settings, where=(F.col("variant") == number) & (F.col("shards") > 0))
+    return merged.drop("shards")
 
 
 def _learn(
     batch: Batch, models: DataFrame | None, variants: Sequence[Variant], sharding: Sharding, epoch: int
 ) -> DataFrame:
-    kernel = partial(learn_states, recipes=list(map(_recipe, variants)), shard_count=sharding.count(batch.size))
+    recipes, shards = list(map(_recipe, variants)), sharding.count(batch.size)
+    kernel = partial(learn_states, recipes=recipes, shard_count=shards, stamp=batch.number)
     tasks = _task_input(batch, models, len(variants), sharding, epoch)
-    return tasks.mapInArrow(kernel, f"variant int, shard int, {MODEL_SCHEMA}, updates bigint")
+    return tasks.mapInArrow(kernel, f"variant int, shard int, {MODEL_SCHEMA}, updates bigint, last_batch bigint")
 
 
 def _task_input(
@@ -137,7 +140,9 @@ def _task_input(
     rows = sharded.select((F.col("shard") % tasks).alias("task"), "shard", "turn", *SAMPLE_COLUMNS, *carry)
     if models is not None:
         starts = models.where(F.col("variant") < variants).select("variant", *MODEL_COLUMNS)
-        rows = rows.unionByName(model_slices(rows, "task", starts), allowMissingColumns=True)
+        # Empty arrays, because converting a long run of null ones to Arrow takes quadratic time.
+        slices = model_slices(rows, "task", starts).withColumns({"ids": F.array(), "vals": F.array()})
+        rows = rows.unionByName(slices, allowMissingColumns=True)
     return rows.repartitionById(tasks, "task").sortWithinPartitions(F.asc_nulls_first("turn")).drop("task", "turn")
 
 

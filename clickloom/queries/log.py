@@ -18,7 +18,9 @@ from clickloom.sources.tables import Tables
 DEFAULT_DAY = "2025-03-08"
 
 
-def log_to_samples_job(spark: SparkSession, tables: str, output: str | None = None, day: str = DEFAULT_DAY) -> DataFrame:
+def log_to_samples_job(
+    spark: SparkSession, tables: str, output: str | None = None, day: str = DEFAULT_DAY
+) -> DataFrame:
     """Write one day's labelled samples as text, and show each beside the impression that it came from."""
     samples = _export(Tables(spark, tables).log(), day, 1, output or new_folder(spark, "day-samples"))
     return samples.select("request_id", "pos", "label", "feature_ids", "value_sum")

@@ -57,9 +57,9 @@ def model_reconcile(spark: SparkSession, tables: str) -> DataFrame:
 
 def epoch_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish the saved model, then a second version with the shard states averaged, reconciled and merged in."""
-    data = Tables(spark, tables)
+    data, settings = Tables(spark, tables), replace(STANDARD_SETTINGS, reconcile=True)
     versions = _starting_with_saved(data, output or new_folder(spark, "merged-epoch"))
-    return jobs.merge_shard_reports(versions, data.read("shard_states"), replace(STANDARD_SETTINGS, reconcile=True)).rows
+    return jobs.merge_shard_reports(versions, data.read("shard_states"), settings).rows
 
 
 def model_diff(spark: SparkSession, tables: str) -> DataFrame:

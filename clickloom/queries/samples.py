@@ -24,7 +24,8 @@ def samples_read(spark: SparkSession, tables: str, output: str | None = None, st
     output = output or new_folder(spark, "typed-samples")
     lines = LineTable(Tables(spark, tables).read_for_parsing("train_lines"))
     samples = import_samples(spark, lines, f"{output}/samples", quarantine=None if strict else f"{output}/quarantine")
-    return with_feature_digest(samples).select("line_id", "file_name", "label", "n_features", "feature_ids", "value_sum")
+    digests = with_feature_digest(samples)
+    return digests.select("line_id", "file_name", "label", "n_features", "feature_ids", "value_sum")
 
 
 def sample_lines_validate(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -59,8 +59,8 @@ def metrics_by_position(spark: SparkSession, tables: str) -> DataFrame:
 def model_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """The saved and the candidate model on the held-out samples. The candidate must win outright to be ``best``."""
     data = Tables(spark, tables)
-    report = evaluation.compare_models(data.holdout_samples(), saved=data.saved_model(), candidate=data.candidate_model())
-    return report.select("model", *_QUALITY, "best")
+    models = {"saved": data.saved_model(), "candidate": data.candidate_model()}
+    return evaluation.compare_models(data.holdout_samples(), **models).select("model", *_QUALITY, "best")
 
 
 def auc_gain_interval(spark: SparkSession, tables: str) -> DataFrame:

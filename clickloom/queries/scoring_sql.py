@@ -119,7 +119,8 @@ METRICS_WITHOUT_EACH_SLOT = statement(
     """
 slots AS (SELECT feature_id >> 32 AS slot, count(DISTINCT line_id) AS affected FROM holdout_features GROUP BY slot),
 terms AS (
-    SELECT line_id, list({'slot': if(place > 0, feature_id >> 32, NULL), 'term': (w * x)::DOUBLE} ORDER BY place) AS terms
+    SELECT line_id,
+           list({'slot': if(place > 0, feature_id >> 32, NULL), 'term': (w * x)::DOUBLE} ORDER BY place) AS terms
     FROM (FROM holdout_features UNION ALL SELECT line_id, 0, 0, 1::FLOAT FROM holdout_samples)
     JOIN saved USING (feature_id) GROUP BY line_id
 ),

@@ -32,7 +32,7 @@ def shard_train_pass(spark: SparkSession, tables: str) -> DataFrame:
     data = Tables(spark, tables)
     with Scratch(spark) as scratch:
         batch = store_batch(data.train_samples(), scratch)
-        return durable(train_shards(batch, data.saved_model(), STANDARD_SETTINGS, IN_LINE_ORDER).drop("updates"))
+        return durable(train_shards(batch, data.saved_model(), STANDARD_SETTINGS, IN_LINE_ORDER))
 
 
 def progressive_validation(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,7 +80,7 @@ def train_by_day(spark: SparkSession, tables: str, output: str | None = None) ->
         start_model=data.saved_model(),
         quarantine=f"{output}/quarantine",
     )
-    return model.select(*MODEL_COLUMNS, F.col("last_batch").alias("last_day"))
+    return model.select(*MODEL_COLUMNS, "last_day")
 
 
 def daily_refresh_job(spark: SparkSession, tables: str, output: str | None = None, day: str = DEFAULT_DAY) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.feature_lists import parse_feature_list
@@ -31,11 +33,16 @@ def check_log(log: DataFrame) -> Checked:
     ``item_status`` and ``user_status`` are ``ok``, ``missing`` or ``malformed``. A row is valid if
     both are ``ok``, whatever its other columns hold.
     """
+    lists, verdicts = _log_checks()
+    rows = evaluate_once(log.withColumns(lists), *SIDES).withColumns(verdicts)
+    return Checked(rows, SIDES, ("item_feat", "user_feat", "item_status", "user_status"))
+
+
+@cache
+def _log_checks() -> tuple[dict[str, Column], dict[str, Column]]:
     lists = {side: parse_feature_list(F.col(f"{side}_feat")) for side in SIDES}
     statuses = {
         f"{side}_status": F.when(F.isnull(f"{side}_feat"), "missing").when(F.isnull(side), "malformed").otherwise("ok")
         for side in SIDES
     }
-    reason = F.when(F.isnull("item") | F.isnull("user"), "invalid features")
-    rows = evaluate_once(log.withColumns(lists), *SIDES).withColumns({**statuses, "reason": reason})
-    return Checked(rows, SIDES, ("item_feat", "user_feat", *statuses))
+    return lists, statuses | {"reason": F.when(F.isnull("item") | F.isnull("user"), "invalid features")}

@@ -11,7 +11,6 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +54,7 @@ class LineFolder:
         """Each ``line`` with the ``path``, ``split`` and ``position`` that together give its order."""
         paths = [_literally(f"{self.path}/{file.name}") for file in (self.files() if files is None else files)]
         return self.spark.read.text(paths).select(
-            F.col("_metadata.file_path").alias("path"),
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
@@ -73,7 +72,7 @@ class LineFolder:
         first_ids = {file.name: rank * LINE_IDS_PER_FILE + 1 for rank, file in enumerate(self.files())}
         earlier, shifts = Counter(), []
         for path, split, first_position, count in sorted(splits):
-            name = self._name_of(unquote(path))
+            name = self._name_of(path)
             shifts.append((path, split, name, first_ids[name] + earlier[name] - first_position))
             earlier[name] += count
         shifts = local_table(self.spark, shifts, "path string, split bigint, file_name string, shift bigint")

@@ -7,6 +7,8 @@ repeated ids and negative ids.
 
 from __future__ import annotations
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,24 +30,7 @@ def check_sample_lines(lines: DataFrame) -> Checked:
     An invalid line gets the reason ``blank``, ``label`` or ``feature``, and in ``bad_token`` the
     place of its first offending token, counted from 1.
     """
-    line, tokens, bad_token = F.col("line"), F.col("tokens"), F.col("bad_token")
-    features = F.slice(tokens, 2, F.size(tokens))
-    numbers = {
-        "label": (tokens[0] == "1").cast("int"),
-        "ids": F.transform(features, _id_of),
-        "vals": F.transform(features, _value_of),
-    }
-    valid = matches(line, _SAMPLE) & F.forall("ids", F.isnotnull) & F.forall("vals", is_finite)
-    blank = F.nvl(F.rtrim(line), F.lit("")) == ""
-    first_offender = F.array_position(F.transform(tokens, _is_valid_token), False).cast("int")
-
-    rows = (
-        lines.withColumn("tokens", F.split(F.rtrim(line), " "))
-        .withColumns(numbers)
-        .withColumn("bad_token", F.when(~valid & ~blank, first_offender))
-        .withColumn("reason", F.when(bad_token == 1, "label").when(bad_token > 1, "feature").when(blank, "blank"))
-        .drop("tokens")
-    )
+    rows = reduce(DataFrame.withColumns, _parsing_steps(), lines).drop("tokens")
     return Checked(evaluate_once(rows, *SAMPLE_COLUMNS, "reason", "bad_token"), SAMPLE_COLUMNS, ("line", "bad_token"))
 
 
@@ -60,6 +45,23 @@ def write_samples(samples: DataFrame, folder: str, replace: bool = False) -> Non
     samples.select(F.concat_ws(" ", "label", features)).write.mode(save_mode(replace)).text(folder)
 
 
+@cache
+def _parsing_steps() -> tuple[dict[str, Column], ...]:
+    line, tokens, bad_token = F.col("line"), F.col("tokens"), F.col("bad_token")
+    features = F.slice(tokens, 2, F.size(tokens))
+    ids, vals = F.transform(features, _id_of), F.transform(features, _value_of)
+    # One match of the whole line settles the valid ones; only the others are searched token by token.
+    valid = matches(line, _SAMPLE) & F.forall("ids", F.isnotnull) & F.forall("vals", is_finite)
+    blank = F.nvl(F.rtrim(line), F.lit("")) == ""
+    first_offender = F.array_position(F.transform(tokens, _is_valid_token), False).cast("int")
+    return (
+        {"tokens": F.split(F.rtrim(line), " ")},
+        {"label": (tokens[0] == "1").cast("int"), "ids": ids, "vals": vals},
+        {"bad_token": F.when(~valid & ~blank, first_offender)},
+        {"reason": F.when(bad_token == 1, "label").when(bad_token > 1, "feature").when(blank, "blank")},
+    )
+
+
 def _id_of(token: Column) -> Column:
     return F.substring_index(token, ":", 1).try_cast("bigint")
 

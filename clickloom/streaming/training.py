@@ -49,7 +49,7 @@ def stream_training(
         def continued(model: DataFrame | None) -> DataFrame:
             with to_samples(rows).cached() as checked:
                 samples = checked.set_aside(f"{root}/quarantine", by=[DELIVERY])
-                batch = store_batch(drop_slots(samples, training.blocked_slots), scratch, name=number)
+                batch = store_batch(drop_slots(samples, training.blocked_slots), scratch, number)
             return fit([batch], model, training.settings, training.sharding, scratch)
 
         with Scratch(spark) as scratch:

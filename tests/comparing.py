@@ -55,3 +55,7 @@ def assert_continues(trained: Iterable[Sequence], start: dict[int, tuple], squar
             assert 0 <= state[2] - start.get(feature_id, (0, 0, 0))[2] <= squares[feature_id] * (1 + 1e-9)
         else:
             assert state == start[feature_id]
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
