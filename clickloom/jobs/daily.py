@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -45,7 +46,7 @@ def refresh_day(
     replaces them and starts from the same untouched model, so a day is never learnt twice. The
     day is one batch, so that the number of files that Spark happens to write does not set the batches.
     """
-    spark, folder = log.sparkSession, f"{root}/{day}"
+    spark, folder = log.sparkSession, f"{root}/{date.fromisoformat(day)}"
     check_outputs(spark, [folder], replace=True, inputs=[folder_of(start_model), folder_of(test)])
     samples, quarantine = f"{folder}/samples", f"{folder}/quarantine"
 

@@ -67,9 +67,11 @@ def save_model(model: DataFrame, folder: str, *, quarantine: str | None = None,
     write_model(check_states(model).set_aside(quarantine, replace), folder, replace)
 
 
-def merge_updates(versions: VersionedTable, updates: DataFrame, *, quarantine: str | None = None) -> Version:
+def merge_updates(
+    versions: VersionedTable, updates: DataFrame, *, quarantine: str | None = None, replace: bool = False
+) -> Version:
     """Publish the latest model with newer states merged in. Each row records its ``outcome``."""
-    usable = check_states(updates).set_aside(quarantine, replace=True)
+    usable = check_states(updates).set_aside(quarantine, replace)
     return versions.publish(upsert(_latest_model(versions), usable))
 
 

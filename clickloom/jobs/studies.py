@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import day_number, day_of_number
-from clickloom.jobs.tuning import judge_variants
+from clickloom.jobs.tuning import assess_variants
 from clickloom.operators.batches import Batch, group_files, store_batch, store_batches, with_batch_ids
 from clickloom.operators.evaluation import evaluate_variants
 from clickloom.operators.metrics import metrics
@@ -39,7 +39,7 @@ def learning_curve(
         batches = store_batches(with_batch_ids(train, groups), "batch_id", scratch)
         test = scratch.store(holdout.select(*SAMPLE_COLUMNS))
         trials = chain.from_iterable(
-            judge_variants(test, as_variants(models), [training.settings.has_bias] * len(models))
+            assess_variants(test, as_variants(models), [training.settings.has_bias] * len(models))
             for models in batched(_model_after_each(batches, None, training, scratch), _MODELS_PER_JOB)
         )
         for number, (batch, trial) in enumerate(zip(batches, trials), start=1):
@@ -80,7 +80,7 @@ def shard_count_effect(
         counts = [factor * training.sharding.count(batch.size) for factor in factors]
         shardings = (replace(training.sharding, shards=count) for count in counts)
         models = [scratch.store(fit([batch], None, settings, sharding, scratch)) for sharding in shardings]
-        trials = judge_variants(holdout, as_variants(models), [settings.has_bias] * len(models))
+        trials = assess_variants(holdout, as_variants(models), [settings.has_bias] * len(models))
     rows = ((factor, count, *trial[1:]) for factor, count, trial in zip(factors, counts, trials))
     return local_table(spark, rows, "factor int, shards int, model_features bigint, nonzero bigint, auc double")
 

@@ -49,8 +49,10 @@ def train_model(
     source = line_source(spark, train)
     inputs = [source.path, folder_of(start_model)]
     check_outputs(spark, [model_folder, quarantine, versions and versions.root], True, inputs)
-    # A run that can be resumed will find the quarantine of its own earlier attempt.
-    check_outputs(spark, [model_folder, None if versions else quarantine], replace)
+    check_outputs(spark, [model_folder], replace)
+    # A run that can be resumed must expect the quarantine of its own earlier attempt.
+    reuse_quarantine = replace or versions is not None
+    check_outputs(spark, [quarantine], reuse_quarantine)
 
     groups = group_files(source.files(), training.files_per_batch, training.max_batch_bytes)
     with Scratch(spark) as scratch:
@@ -59,7 +61,7 @@ def train_model(
             groups = _unfinished(groups, resumed, training)
             model, batches_done, samples_done = resumed.rows, resumed.notes["batches"], resumed.notes["samples"]
         elif start_model is not None:
-            model = load_model(start_model, scratch, subfolder(quarantine, "model"), replace=True)
+            model = load_model(start_model, scratch, subfolder(quarantine, "model"), reuse_quarantine)
 
         batches = load_batches(source, groups, training, scratch, subfolder(quarantine, "samples"))
         while versions and batches:

@@ -105,7 +105,7 @@ def train_until_plateau(
         model = None
         for epoch in range(1, max_epochs + 1):
             model = scratch.store(train_epoch(batch, model, settings, sharding, epoch))
-            trials += judge_variants(test, as_variants([model]), [settings.has_bias])
+            trials += assess_variants(test, as_variants([model]), [settings.has_bias])
             if epoch > 1 and trials[-1].merit - trials[-2].merit < min_gain:
                 break
         kept = max(trials, key=lambda trial: trial.merit)
@@ -158,7 +158,7 @@ def search_blocklist(
     return local_table(spark, rows, "step int, slot bigint, model_features bigint, auc double")
 
 
-def judge_variants(test: DataFrame, models: DataFrame, has_bias: list[bool]) -> list[Trial]:
+def assess_variants(test: DataFrame, models: DataFrame, has_bias: list[bool]) -> list[Trial]:
     """One trial per variant, in order."""
     results = sorted(evaluate_variants(test, models, has_bias).collect(), key=lambda row: row.variant)
     return [Trial(one_variant(models, row.variant), row.model_features, row.nonzero, row.auc) for row in results]
@@ -167,10 +167,10 @@ def judge_variants(test: DataFrame, models: DataFrame, has_bias: list[bool]) ->
 def _run_trials(
     batch: Batch, test: DataFrame, variants: Iterable[Variant], sharding: Sharding, scratch: Scratch
 ) -> Iterator[Trial]:
-    """Train and judge variants on demand, as many at a time as a task can hold."""
+    """Train and assess variants on demand, as many at a time as a task can hold."""
     for group in batched(variants, LANES_PER_TASK):
         models = fit_variants(batch, group, sharding, scratch)
-        yield from judge_variants(test, models, [variant.settings.has_bias for variant in group])
+        yield from assess_variants(test, models, [variant.settings.has_bias for variant in group])
 
 
 def _settings_of(config: Row) -> Settings | None:

@@ -1,4 +1,4 @@
-"""Judging models on held-out samples."""
+"""Evaluating models on held-out samples."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.features import slot_of
+from clickloom.plans.lineage import durable
 from clickloom.plans.ordering import running_totals
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -59,6 +60,20 @@ def feature_growth(samples: DataFrame) -> DataFrame:
     return running_totals(days, ["dt"], {"total_ids": "new_ids"})[0]
 
 
+def slot_presence(samples: DataFrame) -> DataFrame:
+    """For each day and slot, the dated samples that hold the slot and their ``day_share``.
+
+    A share that drops from one day to the next betrays an outage of the service behind that slot.
+    """
+    # Every sample also counts under a null slot, which gives the day's total in the same pass.
+    slots = F.array_append(F.array_distinct(F.transform("ids", slot_of)), F.lit(None).cast("bigint"))
+    per_slot = samples.select("dt", F.explode(slots).alias("slot")).groupBy("dt", "slot")
+    counts = durable(per_slot.agg(F.count("*").alias("samples")))
+    totals = counts.where(F.isnull("slot")).select("dt", F.col("samples").alias("total"))
+    shares = counts.where(F.isnotnull("slot")).join(totals, "dt")
+    return shares.select("dt", "slot", "samples", (F.col("samples") / F.col("total")).alias("day_share"))
+
+
 def distinct_ids_estimate(samples: DataFrame) -> DataFrame:
     """For each slot, its exact occurrences and a HyperLogLog estimate of its distinct ids."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("feature_id", _DISTINCT_SKETCH_BITS))

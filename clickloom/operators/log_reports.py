@@ -7,11 +7,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.calendar import is_day
 from clickloom.functions.features import BIAS_ID, family_of, is_excluded
 from clickloom.operators.samples import assemble_samples, label_of, position_feature, sample_entries
 from clickloom.operators.scoring import score
 from clickloom.plans.lineage import durable
-from clickloom.plans.ordering import top_per_group
+from clickloom.plans.ordering import running_totals, top_per_group
 from clickloom.settings import STANDARD_RULES, SampleRules
 from clickloom.sources.impression_log import SIDES, check_log
 
@@ -90,6 +91,22 @@ def action_shares(log: DataFrame, rules: SampleRules = STANDARD_RULES) -> DataFr
     )
 
 
+def arrival_delays(log: DataFrame, rules: SampleRules = STANDARD_RULES) -> DataFrame:
+    """By the days between a row's ``dt`` and its landing: its rows, its positives, and the share of each landed so far.
+
+    Deep actions land later than impressions, so a day that is learnt too early looks less
+    successful than it was. This shows how long to wait. Rows without both times are left out.
+    """
+    timed = log.where(is_day(F.col("dt")) & F.isnotnull("loaded_at"))
+    days_late = F.datediff(F.col("loaded_at").cast("date"), F.col("dt").try_cast("date")).alias("days_late")
+    delays = timed.groupBy(days_late).agg(
+        F.count("*").alias("impressions"), F.sum(label_of(F.col("action_type"), rules)).alias("positives")
+    )
+    sums = {"impressions_landed": "impressions", "positives_landed": "positives"}
+    landed, totals = running_totals(delays, ["days_late"], sums)
+    return landed.withColumns({name: F.try_divide(name, F.lit(total)) for name, total in totals.items()})
+
+
 def feature_names(log: DataFrame, rules: SampleRules = STANDARD_RULES) -> DataFrame:
     """How often each ``feature_id`` reaches samples under each ``feature_key``, positions included."""
     entries = check_log(log).accepted().select(F.inline(sample_entries(rules)))

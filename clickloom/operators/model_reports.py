@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.features import BIAS_ID, slot_of
+from clickloom.functions.logistic import weight_from_sums
 from clickloom.operators.feature_reports import feature_sightings
 from clickloom.operators.models import serving_weights
 from clickloom.plans.lineage import durable
 from clickloom.plans.ordering import top_per_group
+from clickloom.settings import Settings
 
 
 def diff_by_slot(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -51,11 +53,9 @@ def strongest_weights(model: DataFrame, names: DataFrame, per_slot: int) -> Data
     """Each slot's largest weights, with the key under which ``names`` has their id most often."""
     strongest = top_per_group(serving_weights(model), "slot", [F.abs("w").desc(), F.asc("feature_id")], per_slot)
     usual_key = F.min_by("feature_key", F.struct(-F.col("occurrences"), "feature_key"))
-    return (
-        strongest.join(names, "feature_id", "left")
-        .groupBy("slot", "place", "feature_id", "w")
-        .agg(usual_key.alias("feature_key"), F.zeroifnull(F.sum("occurrences")).alias("occurrences"))
-    )
+    named = names.groupBy("feature_id").agg(usual_key.alias("feature_key"), F.sum("occurrences").alias("occurrences"))
+    report = strongest.join(named, "feature_id", "left").fillna(0, ["occurrences"])
+    return report.select("slot", "place", "feature_id", "w", "feature_key", "occurrences")
 
 
 def mark_stale(model: DataFrame, samples: DataFrame, window_days: int) -> DataFrame:
@@ -68,3 +68,42 @@ def mark_stale(model: DataFrame, samples: DataFrame, window_days: int) -> DataFr
     latest_day = sightings.agg(F.max("last_seen")).first()[0]
     recent = F.nvl(F.datediff(F.lit(latest_day), "last_seen") < window_days, F.lit(latest_day is None))
     return model.join(sightings, "feature_id", "left").withColumn("expired", ~recent & (F.col("feature_id") != BIAS_ID))
+
+
+def shard_disagreement_by_slot(states: DataFrame) -> DataFrame:
+    """For each slot, how far apart the shards' weights are before they are averaged.
+
+    Of the features that several shards touched, ``sign_conflicts`` counts those with both a positive
+    and a negative weight, and a feature's spread is its largest weight less its smallest. Averaging
+    throws that difference away, so a slot with many conflicts calls for fewer, larger shards.
+    """
+    w, low, high = F.col("w").cast("double"), F.col("low"), F.col("high")
+    features = states.groupBy("feature_id").agg(
+        F.count("*").alias("shards"), F.min(w).alias("low"), F.max(w).alias("high")
+    )
+    spread = F.when(F.col("shards") > 1, high - low)
+    return features.groupBy(slot_of("feature_id").alias("slot")).agg(
+        F.count("*").alias("features"),
+        F.count(spread).alias("shared_features"),
+        F.count_if((low < 0) & (high > 0)).alias("sign_conflicts"),
+        F.avg(spread).alias("mean_spread"),
+        F.max(spread).alias("max_spread"),
+    )
+
+
+def weight_jumps_by_slot(model: DataFrame, settings: Settings) -> DataFrame:
+    """For each slot, how far the weights would jump if training went on under these settings.
+
+    The next update of a feature replaces its stored weight by the one that its sums imply. The two
+    differ after averaging without reconciliation, and after a change of settings.
+    """
+    w, implied = F.col("w"), F.col("implied")
+    jump = F.abs(implied.cast("double") - w)
+    compared = model.withColumn("implied", weight_from_sums(F.col("z"), F.col("n"), settings))
+    return compared.groupBy(slot_of("feature_id").alias("slot")).agg(
+        F.count("*").alias("features"),
+        F.count_if((w != 0) & (implied == 0)).alias("would_vanish"),
+        F.count_if((w == 0) & (implied != 0)).alias("would_appear"),
+        F.avg(jump).alias("mean_jump"),
+        F.max(jump).alias("max_jump"),
+    )

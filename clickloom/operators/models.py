@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.features import BIAS_ID, slot_of
 from clickloom.functions.logistic import sum_from_weight, weight_from_sums
-from clickloom.plans.shaping import union_all
+from clickloom.plans.shaping import evaluate_once, union_all
 from clickloom.settings import Settings
 from clickloom.sources.model_text import STATE_COLUMNS, check_states
 
@@ -30,10 +30,12 @@ def model_slices(samples: DataFrame, group: str, model: DataFrame) -> DataFrame:
     """For each group of samples, the model rows that it can use, the bias included.
 
     Ids are made distinct within a group before the join, so a feature that is in every sample costs
-    one row per group. Spark broadcasts the model only if it finds it small enough.
+    one row per group. Spark broadcasts the model only if it finds it small enough. The join is an
+    outer one so that it never broadcasts the ids, whose number it underestimates after ``explode``.
     """
     ids = F.concat(F.array(F.lit(BIAS_ID).cast("bigint")), "ids")
-    return samples.select(group, F.explode(ids).alias("feature_id")).distinct().join(model, "feature_id")
+    wanted = samples.select(group, F.explode(ids).alias("feature_id")).distinct()
+    return evaluate_once(wanted.join(model, "feature_id", "left"), "w").where(F.isnotnull("w"))
 
 
 def touched_states(reports: DataFrame) -> DataFrame:

@@ -140,9 +140,10 @@ def _task_input(
     rows = sharded.select((F.col("shard") % tasks).alias("task"), "shard", "turn", *SAMPLE_COLUMNS, *carry)
     if models is not None:
         starts = models.where(F.col("variant") < variants).select("variant", *MODEL_COLUMNS)
+        # Gathering a task's samples first moves one row per sample rather than one per feature.
+        slices = model_slices(rows.repartitionById(tasks, "task"), "task", starts)
         # Empty arrays, because converting a long run of null ones to Arrow takes quadratic time.
-        slices = model_slices(rows, "task", starts).withColumns({"ids": F.array(), "vals": F.array()})
-        rows = rows.unionByName(slices, allowMissingColumns=True)
+        rows = rows.unionByName(slices.withColumns({"ids": F.array(), "vals": F.array()}), allowMissingColumns=True)
     return rows.repartitionById(tasks, "task").sortWithinPartitions(F.asc_nulls_first("turn")).drop("task", "turn")
 
 

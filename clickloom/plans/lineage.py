@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources.storage import Location, write_table
 
+# A row group is read by one task. Small ones let even a modest batch occupy every core.
+_FINE_ROW_GROUPS = {"parquet.block.size": str(2 * 2**20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
@@ -72,12 +75,12 @@ class Scratch:
 
     def store(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Write the rows and return them as read back."""
-        return write_table(frame, next(self._paths), *partition_by)
+        return write_table(frame, next(self._paths), *partition_by, options=_FINE_ROW_GROUPS)
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Store the next state of an iteration, and free the state that the last call stored."""
         previous, self._current = self._current, next(self._paths)
-        stored = write_table(frame, self._current)
+        stored = write_table(frame, self._current, options=_FINE_ROW_GROUPS)
         if previous:
             Location(self.spark, previous).remove()
         return stored

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.jobs.sample_table import SampleTable
 from clickloom.jobs.samples import export_samples
 from clickloom.operators import log_reports
-from clickloom.operators.feature_reports import feature_growth
+from clickloom.operators.feature_reports import feature_growth, slot_presence
 from clickloom.operators.samples import build_daily_samples
 from clickloom.plans.lineage import new_folder
 from clickloom.queries.display import with_feature_digest
@@ -78,6 +78,16 @@ def feature_growth_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return feature_growth(build_daily_samples(Tables(spark, tables).log()).accepted())
 
 
+def slot_presence_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The share of each day's samples that hold each slot, to catch features that stop being logged."""
+    return slot_presence(build_daily_samples(Tables(spark, tables).log()).accepted())
+
+
+def label_arrival_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """How many days impressions and positives take to land, and so how long to wait before learning a day."""
+    return log_reports.arrival_delays(Tables(spark, tables).read("impression_log"))
+
+
 def _export(log: DataFrame, day: str | None, factor: int, output: str) -> DataFrame:
     typed = f"{output}/typed"
     export_samples(log, day, f"{output}/samples", quarantine=f"{output}/quarantine", typed_table=typed, factor=factor)

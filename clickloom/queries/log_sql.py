@@ -82,3 +82,26 @@ SELECT dt,
        (SELECT count(*) FROM first_days WHERE first_day <= days.dt) AS total_ids
 FROM (SELECT DISTINCT dt FROM log_samples WHERE dated) AS days""",
 )
+
+SLOT_PRESENCE = statement(
+    LOG_SAMPLES,
+    """
+SELECT dt, slot, samples, samples / (SELECT count(*) FROM log_samples WHERE dt = present.dt) AS day_share
+FROM (
+    SELECT dt, feature_id >> 32 AS slot, count(DISTINCT line_id) AS samples
+    FROM log_features JOIN log_samples USING (line_id) WHERE dated GROUP BY dt, slot
+) AS present""",
+)
+
+ARRIVAL_DELAYS = statement(
+    LOG_SAMPLES,
+    f"""
+SELECT *, sum(impressions) OVER so_far / sum(impressions) OVER () AS impressions_landed,
+       sum(positives) OVER so_far / nullif(sum(positives) OVER (), 0) AS positives_landed
+FROM (
+    SELECT (loaded_at::DATE - TRY_CAST(dt AS DATE))::INT AS days_late, count(*) AS impressions,
+           sum({POSITIVE_ACTION})::BIGINT AS positives
+    FROM log_rows WHERE dated AND loaded_at IS NOT NULL GROUP BY days_late
+)
+WINDOW so_far AS (ORDER BY days_late)""",
+)

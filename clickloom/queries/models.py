@@ -12,7 +12,7 @@ from clickloom.operators.log_reports import feature_names
 from clickloom.operators.models import average_states, reconcile, touched_states
 from clickloom.operators.samples import build_daily_samples
 from clickloom.plans.lineage import new_folder
-from clickloom.settings import STANDARD_SETTINGS
+from clickloom.settings import STANDARD_SETTINGS, Settings
 from clickloom.sources.lines import LineTable
 from clickloom.sources.model_text import read_model
 from clickloom.sources.tables import Tables
@@ -87,6 +87,16 @@ def stale_feature_expiry(spark: SparkSession, tables: str, output: str | None =
     return jobs.expire_features(data.saved_model(), samples, output or new_folder(spark, "trimmed-model"))
 
 
+def shard_disagreement(spark: SparkSession, tables: str) -> DataFrame:
+    """Slot by slot, how much the reported shard states disagree, and so how much averaging loses."""
+    return model_reports.shard_disagreement_by_slot(touched_states(Tables(spark, tables).read("shard_states")))
+
+
+def warm_start_jumps(spark: SparkSession, tables: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
+    """Slot by slot, how far the saved weights would jump at their first update after a warm start."""
+    return model_reports.weight_jumps_by_slot(Tables(spark, tables).saved_model(), settings)
+
+
 def _starting_with_saved(data: Tables, root: str) -> VersionedTable:
     versions = VersionedTable(data.spark, root)
     if not versions.numbers():

@@ -104,3 +104,24 @@ SELECT feature_id, last_seen,
 FROM saved
 LEFT JOIN (SELECT feature_id, max(dt) AS last_seen FROM dated_features GROUP BY feature_id) USING (feature_id)""",
 )
+
+SHARD_DISAGREEMENT = f"""
+SELECT feature_id >> 32 AS slot, count(*) AS features, count(*) FILTER (shards > 1) AS shared_features,
+       count(*) FILTER (conflict) AS sign_conflicts, avg(spread) FILTER (shards > 1) AS mean_spread,
+       max(spread) FILTER (shards > 1) AS max_spread
+FROM (
+    SELECT feature_id, count(DISTINCT shard) AS shards, bool_or(w < 0) AND bool_or(w > 0) AS conflict,
+           max(w)::DOUBLE - min(w) AS spread
+    FROM shard_states WHERE cnt > 0 AND {USABLE_STATE} GROUP BY feature_id
+)
+GROUP BY slot"""
+
+WEIGHT_JUMPS = statement(
+    SAVED_MODEL,
+    """
+SELECT feature_id >> 32 AS slot, count(*) AS features, count(*) FILTER (w <> 0 AND implied = 0) AS would_vanish,
+       count(*) FILTER (w = 0 AND implied <> 0) AS would_appear,
+       avg(abs(implied::DOUBLE - w)) AS mean_jump, max(abs(implied::DOUBLE - w)) AS max_jump
+FROM (SELECT *, if(abs(z) <= 1, 0, (sign(z) - z) / ((1 + sqrt(n)) / 0.15::FLOAT + 1))::FLOAT AS implied FROM saved)
+GROUP BY slot""",
+)

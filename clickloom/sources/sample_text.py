@@ -21,7 +21,8 @@ from clickloom.sources.storage import save_mode
 SAMPLE_COLUMNS = ("label", "ids", "vals")
 
 _FEATURE = f"{INTEGER}:{DECIMAL}(?::[^ ]*+)?+"
-_SAMPLE = f"[01](?: {_FEATURE})*+ *+"
+# A line whose numbers are too short to overflow. Only other lines have to be checked token by token.
+_PLAINLY_VALID = r"[01](?: -?+[0-8]?[0-9]{1,18}+:-?+[0-9]{1,30}+(?:\.[0-9]++)?+)*+ *+"
 
 
 def check_sample_lines(lines: DataFrame) -> Checked:
@@ -30,7 +31,7 @@ def check_sample_lines(lines: DataFrame) -> Checked:
     An invalid line gets the reason ``blank``, ``label`` or ``feature``, and in ``bad_token`` the
     place of its first offending token, counted from 1.
     """
-    rows = reduce(DataFrame.withColumns, _parsing_steps(), lines).drop("tokens")
+    rows = reduce(DataFrame.withColumns, _parsing_steps(), lines).drop("features")
     return Checked(evaluate_once(rows, *SAMPLE_COLUMNS, "reason", "bad_token"), SAMPLE_COLUMNS, ("line", "bad_token"))
 
 
@@ -47,18 +48,20 @@ def write_samples(samples: DataFrame, folder: str, replace: bool = False) -> Non
 
 @cache
 def _parsing_steps() -> tuple[dict[str, Column], ...]:
-    line, tokens, bad_token = F.col("line"), F.col("tokens"), F.col("bad_token")
-    features = F.slice(tokens, 2, F.size(tokens))
-    ids, vals = F.transform(features, _id_of), F.transform(features, _value_of)
-    # One match of the whole line settles the valid ones; only the others are searched token by token.
-    valid = matches(line, _SAMPLE) & F.forall("ids", F.isnotnull) & F.forall("vals", is_finite)
-    blank = F.nvl(F.rtrim(line), F.lit("")) == ""
+    line, bad_token = F.col("line"), F.col("bad_token")
+    tokens, blank = F.split(F.rtrim(line), " "), F.nvl(F.rtrim(line), F.lit("")) == ""
     first_offender = F.array_position(F.transform(tokens, _is_valid_token), False).cast("int")
     return (
-        {"tokens": F.split(F.rtrim(line), " ")},
-        {"label": (tokens[0] == "1").cast("int"), "ids": ids, "vals": vals},
-        {"bad_token": F.when(~valid & ~blank, first_offender)},
-        {"reason": F.when(bad_token == 1, "label").when(bad_token > 1, "feature").when(blank, "blank")},
+        {
+            "features": F.slice(tokens, 2, F.octet_length(line)),
+            "bad_token": F.when(~matches(line, _PLAINLY_VALID) & ~blank, first_offender),
+        },
+        {
+            "label": line.startswith("1").cast("int"),
+            "ids": F.transform("features", _id_of),
+            "vals": F.transform("features", _value_of),
+            "reason": F.when(bad_token == 1, "label").when(bad_token > 1, "feature").when(blank, "blank"),
+        },
     )
 
 

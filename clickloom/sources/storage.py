@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +71,11 @@ def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(frame: DataFrame, path: str, *partition_by: str, replace: bool = False) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: str, *partition_by: str, replace: bool = False, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write the rows as Parquet and return them as read back, with their types even if there are none."""
-    frame.write.partitionBy(*partition_by).parquet(path, mode=save_mode(replace))
+    frame.write.options(**options or {}).partitionBy(*partition_by).parquet(path, mode=save_mode(replace))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

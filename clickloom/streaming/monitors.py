@@ -19,8 +19,9 @@ from clickloom.operators.samples import build_daily_samples
 from clickloom.plans.lineage import durable
 from clickloom.plans.shaping import local_table
 from clickloom.settings import STANDARD_RULES, SampleRules
+from clickloom.sources.storage import replace_partitions
 from clickloom.sources.versions import VersionedTable
-from clickloom.streaming.deliveries import for_each_delivery, publish_once
+from clickloom.streaming.deliveries import DELIVERY, for_each_delivery, publish_once
 
 # A running stream keeps this many of its versions, so that slow readers can finish.
 _KEPT_VERSIONS = 10
@@ -71,21 +72,16 @@ UNKNOWN_FEATURES = Summary(
 
 
 def watch_metrics(scores: DataFrame, root: str, *, interval: str | None = None) -> StreamingQuery:
-    """Keep ``SCORE_COUNTS`` up to date, and publish the exact metrics so far after each delivery."""
-    counts, published = SCORE_COUNTS.table(scores.sparkSession, root), metrics_history(scores.sparkSession, root)
+    """Keep ``SCORE_COUNTS`` up to date, and add the exact metrics so far to ``root/metrics`` after each delivery."""
+    table = SCORE_COUNTS.table(scores.sparkSession, root)
 
     def update(rows: DataFrame, number: int) -> None:
-        totals = SCORE_COUNTS.add(counts, score_counts(usable_scores(rows)), number)
-        publish_once(published, number, lambda _: metrics_from_counts(totals))
+        totals = SCORE_COUNTS.add(table, score_counts(usable_scores(rows)), number)
+        replace_partitions(metrics_from_counts(totals).withColumn(DELIVERY, F.lit(number)), f"{root}/metrics", DELIVERY)
 
     return for_each_delivery(scores, root, update, interval)
 
 
-def metrics_history(spark: SparkSession, root: str) -> VersionedTable:
-    """The one-row metrics that ``watch_metrics`` has published, a version per delivery."""
-    return VersionedTable(spark, f"{root}/metrics")
-
-
 def watch_calibration(scores: DataFrame, root: str, *, interval: str | None = None) -> StreamingQuery:
     """Keep ``HOURLY_OUTCOMES`` up to date. A row counts in its own hour however late it arrives."""
     table = HOURLY_OUTCOMES.table(scores.sparkSession, root)

@@ -188,7 +188,7 @@ def test_merging_updates_twice_changes_no_state(spark, tmp_path):
     usable = {0: (0.0, 0.0, 0.0), 5: (1.0, 1.0, 1.0)}
     updates = model_frame(spark, usable | {99: (float("nan"), 1.0, 1.0), 6: (1.0, 1.0, -1.0)})
     for _ in range(2):
-        merged = models.merge_updates(versions, updates, quarantine=f"{tmp_path}/quarantine")
+        merged = models.merge_updates(versions, updates, quarantine=f"{tmp_path}/quarantine", replace=True)
         assert plain.as_model(merged.rows.collect()) == START | usable
     assert plain.as_model(versions.version(1).rows.collect()) == START
 
@@ -211,5 +211,5 @@ def test_command_line_from_catalog_table_to_metrics(spark, tmp_path, test, capsy
     assert trained == {"batches": 1, "train_samples": 120, "model_features": len(model), "metrics": None}
     assert not {feature_id // SLOT for feature_id in model} & {0, 3}
     assert evaluated["auc"] == pytest.approx(plain.auc(plain.outcomes(HOLDOUT, model, has_bias=False)))
-    assert run("score shown {tmp}/model {tmp}/scores --day-column date --quarantine {tmp}/worse") == {"scored_rows": 361}
+    assert run("score shown {tmp}/model {tmp}/scores --day-column date --quarantine {tmp}/rest") == {"scored_rows": 361}
     assert run("sample-table shown {tmp}/table --day-column date") == {"days_written": list(DAYS)}

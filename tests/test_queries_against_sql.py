@@ -27,6 +27,8 @@ CASES = {
     log.samples_replicate: log_sql.REPLICATED_SAMPLES,
     log.feature_id_collisions: log_sql.COLLIDING_IDS,
     log.feature_growth_by_day: log_sql.FEATURE_GROWTH,
+    log.slot_presence_by_day: log_sql.SLOT_PRESENCE,
+    log.label_arrival_delays: log_sql.ARRIVAL_DELAYS,
     samples.samples_read: samples_sql.TYPED_SAMPLES,
     samples.sample_lines_validate: samples_sql.INVALID_LINES,
     samples.samples_block_slots: samples_sql.SAMPLES_WITHOUT_BLOCKED_SLOTS,
@@ -42,6 +44,8 @@ CASES = {
     models.model_coverage_by_slot: models_sql.COVERAGE_BY_SLOT,
     models.top_weights_named: models_sql.NAMED_STRONGEST_WEIGHTS,
     models.stale_feature_expiry: models_sql.EXPIRY_VERDICTS,
+    models.shard_disagreement: models_sql.SHARD_DISAGREEMENT,
+    models.warm_start_jumps: models_sql.WEIGHT_JUMPS,
     scoring.score_samples: scoring_sql.HOLDOUT_SCORES,
     scoring.score_log: scoring_sql.LOG_SCORES,
     scoring.request_top_items: scoring_sql.BEST_ITEMS_PER_REQUEST,

@@ -106,9 +106,8 @@ def test_training(spark, root, deliver_with_a_stop):
 def test_metrics(spark, root, deliver_with_a_stop):
     deliver_with_a_stop("served_scores", SCORE_DELIVERIES, lambda scores: monitors.watch_metrics(scores, root))
     assert sorted(monitors.SCORE_COUNTS.read(spark, root).collect()) == [(0.0, 2, 0), (0.25, 0, 1), (0.5, 1, 1)]
-    history = monitors.metrics_history(spark, root)
-    published = [history.version(number).rows.first() for number in history.numbers()]
-    assert_same_rows([(row.samples, row.auc, row.oe) for row in published], [(2, 1.0, 2.0), (5, 0.75, 1.6)])
+    published = spark.read.parquet(f"{root}/metrics").select("delivery", "samples", "auc", "oe")
+    assert_same_rows(published, [(0, 2, 1.0, 2.0), (1, 5, 0.75, 1.6)])
 
 
 def test_hourly_calibration(spark, root, deliver_with_a_stop):

@@ -129,14 +129,14 @@ def test_early_stopping(spark, tables, data, tmp_path):
 
 
 def test_blocklist_search(spark, tables, data, tmp_path):
-    def judge(slots):
+    def assess(slots):
         model = plain.fit([plain.without_slots(data.train, slots)], {})
         return len(model), data.holdout_auc(model)
 
     slots = {feature_id // 2**32 for sample in data.train for feature_id, _ in sample.features}
-    expected, blocked = [(0, None, *judge([]))], []
+    expected, blocked = [(0, None, *assess([]))], []
     for step in (1, 2, 3):
-        trials = [(step, slot, *judge([*blocked, slot])) for slot in sorted(slots - set(blocked))]
+        trials = [(step, slot, *assess([*blocked, slot])) for slot in sorted(slots - set(blocked))]
         expected.append(max(trials, key=lambda trial: trial[3]))
         blocked.append(expected[-1][1])
 
