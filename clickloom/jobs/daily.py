@@ -76,7 +76,8 @@ def catch_up(
 ) -> DataFrame:
     """Learn each day after the last published one, oldest first, and publish a version for each.
 
-    Returns the newest model, with the ``last_day`` that touched each feature.
+    Returns the newest model, with the ``last_day`` that touched each feature. A day is learnt only
+    once, so leave a day out of ``log`` for as long as its late rows are worth waiting for.
     """
     latest, dt = versions.latest(), F.col("dt")
     if latest:
@@ -84,9 +85,8 @@ def catch_up(
 
     with Scratch(log.sparkSession) as scratch:
         learn = partial(fit, settings=training.settings, sharding=training.sharding, scratch=scratch)
-        model = latest and latest.rows
-        if model is None and start_model is not None:
-            model = load_model(start_model, scratch, subfolder(quarantine, "model"), replace=True)
+        for_model = subfolder(quarantine, "model")
+        model = latest.rows if latest else load_model(start_model, scratch, for_model, replace=True)
         with build_daily_samples(log, rules).cached() as checked:
             samples = drop_slots(checked.set_aside(subfolder(quarantine, "log"), by=["day"]), training.blocked_slots)
             days = store_batches(samples.withColumn("day", day_number(dt)), "day", scratch)

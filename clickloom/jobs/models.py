@@ -34,9 +34,11 @@ def folder_of(source: ModelSource | None) -> str | None:
     return source if isinstance(source, str) else source.path
 
 
-def load_model(source: ModelSource, scratch: Scratch, quarantine: str | None, replace: bool = False) -> DataFrame:
-    """The model in a text folder or a line table, parsed once into ``scratch``. A typed model is taken as it is."""
-    if isinstance(source, DataFrame):
+def load_model(
+    source: ModelSource | None, scratch: Scratch, quarantine: str | None, replace: bool = False
+) -> DataFrame | None:
+    """The model in a text folder or a line table, parsed once into ``scratch``. Anything else is taken as it is."""
+    if source is None or isinstance(source, DataFrame):
         return source
     with line_source(scratch.spark, source, subfolders=True).checked(check_model_lines) as lines:
         return scratch.store(last_state_wins(lines.set_aside(quarantine, replace)))

@@ -7,7 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.operators.batches import FileGroups, with_batch_ids
 from clickloom.operators.samples import build_samples, replicate
+from clickloom.plans.lineage import durable
+from clickloom.plans.shaping import local_table
 from clickloom.settings import STANDARD_RULES, SampleRules
 from clickloom.sources.impression_log import LOG_COLUMNS, scan_day
 from clickloom.sources.lines import LineSource, line_source
@@ -54,3 +57,27 @@ def import_samples(
     check_outputs(spark, [table, quarantine], replace, inputs=[source.path])
     with source.checked(check_sample_lines) as lines:
         return write_table(lines.set_aside(quarantine, replace), table, replace=replace)
+
+
+def split_into_batches(
+    source: LineSource,
+    groups: FileGroups,
+    table: str,
+    *,
+    quarantine: str | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Parse grouped files into a typed table partitioned by ``batch_id``, so that each batch can be read alone.
+
+    Returns each file's batch, bytes, lines and valid samples.
+    """
+    check_outputs(source.spark, [table, quarantine], replace, inputs=[source.path])
+    files = [file for members in groups.values() for file in members]
+    with source.checked(check_sample_lines, files) as checked:
+        lines = checked.with_rows(with_batch_ids(checked.rows, groups))
+        write_table(lines.set_aside(quarantine, replace), table, "batch_id", replace=replace)
+        counts = lines.rows.groupBy("file_name", "batch_id").agg(
+            F.count("*").alias("line_count"), F.count_if(F.isnull("reason")).alias("samples")
+        )
+        report = counts.join(local_table(source.spark, files, "file_name string, bytes bigint"), "file_name")
+        return durable(report.select("file_name", "batch_id", "bytes", "line_count", "samples"))

@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.jobs.evaluation import evaluate_model
 from clickloom.jobs.models import ModelSource, folder_of, load_model
-from clickloom.operators.batches import Batch, group_files, store_batches, with_batch_ids
+from clickloom.operators.batches import Batch, FileGroups, group_files, store_batches, with_batch_ids
 from clickloom.operators.samples import drop_slots
 from clickloom.operators.training import fit
 from clickloom.plans.lineage import Scratch, durable
-from clickloom.plans.shaping import local_table
 from clickloom.settings import STANDARD_TRAINING, Training
 from clickloom.sources.lines import LineSource, TextFile, line_source
 from clickloom.sources.model_text import write_model
 from clickloom.sources.sample_text import check_sample_lines
-from clickloom.sources.storage import check_outputs, subfolder
+from clickloom.sources.storage import check_apart, check_outputs, subfolder
 from clickloom.sources.versions import Version, VersionedTable
 
+# Small batches are parsed together, which keeps the cluster busy, but only this far ahead of learning,
+# which bounds the cache and the scratch space.
+_BYTES_AHEAD_PER_CORE = 512 * 2**20
+_BATCHES_AHEAD = 256
+
 
 class TrainingReport(NamedTuple):
-    """The written model, and how many batches and samples it learnt from."""
+    """A model, and how many batches and samples it has learnt from."""
+
+    model: DataFrame | None
+    batches: int = 0
+    samples: int = 0
+
+    def after(self, batches: Sequence[Batch], training: Training, scratch: Scratch) -> TrainingReport:
+        """The report once these batches are learnt too. Its model must be written before ``scratch`` closes."""
+        model = fit(batches, self.model, training.settings, training.sharding, scratch)
+        return TrainingReport(model, self.batches + len(batches), self.samples + sum(batch.size for batch in batches))
 
-    model: DataFrame
-    batches: int
-    samples: int
+    def made_durable(self) -> TrainingReport:
+        return self._replace(model=durable(self.model))
 
 
 def train_model(
@@ -47,39 +59,33 @@ def train_model(
     after a stop, the job reads only the unfinished batches and ends with the model of an unbroken run.
     """
     source = line_source(spark, train)
-    inputs = [source.path, folder_of(start_model)]
-    check_outputs(spark, [model_folder, quarantine, versions and versions.root], True, inputs)
-    check_outputs(spark, [model_folder], replace)
+    check_apart(spark, [model_folder, quarantine, versions and versions.root], [source.path, folder_of(start_model)])
     # A run that can be resumed must expect the quarantine of its own earlier attempt.
-    reuse_quarantine = replace or versions is not None
-    check_outputs(spark, [quarantine], reuse_quarantine)
+    check_outputs(spark, [model_folder, None if versions else quarantine], replace)
+    renew_quarantine = replace or versions is not None
 
     groups = group_files(source.files(), training.files_per_batch, training.max_batch_bytes)
-    with Scratch(spark) as scratch:
-        model, batches_done, samples_done = None, 0, 0
+    with Scratch(spark) as for_start:
         if resumed := versions and versions.latest():
-            groups = _unfinished(groups, resumed, training)
-            model, batches_done, samples_done = resumed.rows, resumed.notes["batches"], resumed.notes["samples"]
-        elif start_model is not None:
-            model = load_model(start_model, scratch, subfolder(quarantine, "model"), reuse_quarantine)
-
-        batches = load_batches(source, groups, training, scratch, subfolder(quarantine, "samples"))
-        while versions and batches:
-            batch = batches.pop(0)
-            batches_done, samples_done = batches_done + 1, samples_done + batch.size
-            model = versions.publish(
-                fit([batch], model, training.settings, training.sharding, scratch),
-                batch_id=batch.number,
-                files=groups[batch.number],
-                batches=batches_done,
-                batches_left=len(batches),
-                samples=samples_done,
-                training=training.describe(),
-            ).rows
-        model = durable(fit(batches, model, training.settings, training.sharding, scratch))
-
-    write_model(model, model_folder, replace)
-    return TrainingReport(model, batches_done + len(batches), samples_done + sum(batch.size for batch in batches))
+            groups, report = _resume(resumed, groups, training)
+        else:
+            start = load_model(start_model, for_start, subfolder(quarantine, "model"), renew_quarantine)
+            report = TrainingReport(start)
+
+        for span in _spans(groups, _BYTES_AHEAD_PER_CORE * spark.sparkContext.defaultParallelism):
+            with Scratch(spark) as scratch:
+                afresh = renew_quarantine and 1 in span
+                batches = load_batches(source, span, training, scratch, subfolder(quarantine, "samples"), afresh)
+                if versions:
+                    for batch in batches:
+                        report = _publish(report.after([batch], training, scratch), batch, groups, training, versions)
+                else:
+                    report = report.after(batches, training, scratch).made_durable()
+        if not report.batches:
+            report = report.after([], training, for_start).made_durable()
+
+    write_model(report.model, model_folder, replace)
+    return report
 
 
 def train_and_evaluate(
@@ -99,7 +105,7 @@ def train_and_evaluate(
     if (test is None) != (result_folder is None):
         raise ValueError("evaluation needs both a test folder and a result folder")
     while_training, while_evaluating = subfolder(quarantine, "training"), subfolder(quarantine, "evaluation")
-    inputs = map(folder_of, (train, start_model, test))
+    inputs = [folder_of(source) for source in (train, start_model, test)]
     check_outputs(spark, [model_folder, result_folder, while_evaluating], replace, inputs)
 
     options = {"start_model": start_model, "versions": versions, "quarantine": while_training, "replace": replace}
@@ -111,31 +117,52 @@ def train_and_evaluate(
 
 
 def load_batches(
-    source: LineSource, groups: dict[int, list[TextFile]], training: Training, scratch: Scratch, quarantine: str | None
+    source: LineSource,
+    groups: FileGroups,
+    training: Training,
+    scratch: Scratch,
+    quarantine: str | None = None,
+    replace: bool = False,
 ) -> list[Batch]:
     """Parse the grouped files into stored batches without blocked slots. Groups without samples give none."""
-    if not groups:
-        return []
     with source.checked(check_sample_lines, [file for files in groups.values() for file in files]) as lines:
-        samples = lines.with_rows(with_batch_ids(lines.rows, groups)).set_aside(quarantine, by=["batch_id"])
+        samples = lines.with_rows(with_batch_ids(lines.rows, groups)).set_aside(quarantine, replace, by=["batch_id"])
         return store_batches(drop_slots(samples, training.blocked_slots), "batch_id", scratch)
 
 
-def describe_batches(source: LineSource, groups: dict[int, list[TextFile]]) -> DataFrame:
-    """What a run would learn in which order: each file's batch, bytes, lines and valid samples."""
-    files = ((file.name, number, file.size) for number, members in groups.items() for file in members)
-    plan = local_table(source.spark, files, "file_name string, batch_id int, bytes bigint")
-    with source.checked(check_sample_lines) as lines:
-        counts = lines.rows.groupBy("file_name").agg(
-            F.count("*").alias("line_count"), F.count_if(F.isnull("reason")).alias("samples")
-        )
-        return durable(plan.join(counts, "file_name"))
+def _spans(groups: FileGroups, max_bytes: int) -> Iterator[FileGroups]:
+    span, size = {}, 0
+    for number, files in groups.items():
+        span[number] = files
+        size += sum(file.size for file in files)
+        if size >= max_bytes or len(span) == _BATCHES_AHEAD:
+            yield span
+            span, size = {}, 0
+    if span:
+        yield span
 
 
-def _unfinished(groups: dict[int, list[TextFile]], resumed: Version, training: Training) -> dict[int, list[TextFile]]:
-    notes = resumed.notes
+def _publish(
+    report: TrainingReport, batch: Batch, groups: FileGroups, training: Training, versions: VersionedTable
+) -> TrainingReport:
+    version = versions.publish(
+        report.model,
+        batch_id=batch.number,
+        final_batch_id=max(groups),
+        files=groups[batch.number],
+        batches=report.batches,
+        samples=report.samples,
+        training=training.describe(),
+    )
+    return report._replace(model=version.rows)
+
+
+def _resume(version: Version, groups: FileGroups, training: Training) -> tuple[FileGroups, TrainingReport]:
+    """The groups that are still to be learnt, and what has been learnt so far."""
+    notes = version.notes
     if notes["training"] != training.describe():
         raise ValueError(f"the stored run was started with other options: {notes['training']}")
     if groups.get(notes["batch_id"]) != [TextFile(*file) for file in notes["files"]]:
         raise ValueError(f"the training files have changed since batch {notes['batch_id']} was learnt")
-    return {number: files for number, files in groups.items() if number > notes["batch_id"]}
+    unfinished = {number: files for number, files in groups.items() if number > notes["batch_id"]}
+    return unfinished, TrainingReport(version.rows, notes["batches"], notes["samples"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +15,9 @@ from clickloom.settings import Sharding
 from clickloom.sources.lines import TextFile
 from clickloom.sources.sample_text import SAMPLE_COLUMNS
 
+# The files of each batch, by its number.
+FileGroups = dict[int, list[TextFile]]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -27,14 +30,14 @@ class Batch:
 
 def group_files(
     files: Iterable[TextFile], files_per_batch: int | None = 1, max_bytes: float | None = None
-) -> dict[int, list[TextFile]]:
+) -> FileGroups:
     """Group files, in order of name, into batches numbered from 1. ``None`` lifts a limit.
 
     A batch closes once it has reached either limit, so the file that crosses ``max_bytes`` is still
     part of it and no file is split.
     """
     file_limit, byte_limit = (math.inf if limit is None else limit for limit in (files_per_batch, max_bytes))
-    batches: dict[int, list[TextFile]] = {}
+    batches: FileGroups = {}
     number, filled = 1, 0
     for file in sorted(files):
         batches.setdefault(number, []).append(file)
@@ -44,7 +47,7 @@ def group_files(
     return batches
 
 
-def with_batch_ids(lines: DataFrame, groups: Mapping[int, Sequence[TextFile]]) -> DataFrame:
+def with_batch_ids(lines: DataFrame, groups: FileGroups) -> DataFrame:
     """Add the ``batch_id`` of each row's ``file_name``."""
     members = [(file.name, number) for number, files in groups.items() for file in files]
     return lines.join(local_table(lines.sparkSession, members, "file_name string, batch_id int"), "file_name")

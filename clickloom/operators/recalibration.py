@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.logistic import clamp, logit, sigmoid, summed_log_loss
 from clickloom.operators.metrics import score_counts
-from clickloom.plans.lineage import durable
+from clickloom.plans.lineage import cached, durable
 
 LOWEST_SCORE, HIGHEST_SCORE = 0.000001, 0.999999
 
@@ -31,30 +31,12 @@ def recalibration_report(scored: DataFrame) -> DataFrame:
 
     The correction and the values after it are null where no single one is best.
     """
-    p, positives, negatives = F.col("p"), F.col("positives"), F.col("negatives")
-    counts = durable(score_counts(scored.withColumn("p", clamp(p, LOWEST_SCORE, HIGHEST_SCORE))))
-    correction = fit_correction(counts)
-    samples, unknown = F.sum(positives + negatives), F.lit(None).cast("double")
-
-    def oe(score: Column) -> Column:
-        return F.try_divide(F.sum(positives), F.sum(score * (positives + negatives)))
-
-    def log_loss(score: Column) -> Column:
-        return F.sum(summed_log_loss(score, positives, negatives)) / samples
-
-    return counts.agg(
-        F.zeroifnull(samples).alias("samples"),
-        (F.lit(correction.slope) if correction else unknown).alias("slope"),
-        (F.lit(correction.intercept) if correction else unknown).alias("intercept"),
-        oe(p).alias("oe_before"),
-        (oe(correction.apply(p)) if correction else unknown).alias("oe_after"),
-        log_loss(p).alias("log_loss_before"),
-        (log_loss(correction.apply(p)) if correction else unknown).alias("log_loss_after"),
-    )
+    with cached(score_counts(scored.withColumn("p", clamp(F.col("p"), LOWEST_SCORE, HIGHEST_SCORE)))) as counts:
+        return durable(counts.agg(*_before_and_after(fit_correction(counts))))
 
 
 def fit_correction(counts: DataFrame) -> Correction | None:
-    """Minimise the log loss over stored counts of clamped scores by Newton's method with step halving.
+    """Minimise the log loss over cached counts of clamped scores by Newton's method with step halving.
 
     Each pass is one aggregation that returns six numbers. There is no finite minimum, and so no
     result, unless the scores of the two classes overlap.
@@ -87,6 +69,27 @@ def fit_correction(counts: DataFrame) -> Correction | None:
     raise ArithmeticError(f"recalibration did not converge in {_MAX_PASSES} passes")
 
 
+def _before_and_after(correction: Correction | None) -> list[Column]:
+    p, positives, negatives = F.col("p"), F.col("positives"), F.col("negatives")
+    samples, unknown = F.sum(positives + negatives), F.lit(None).cast("double")
+
+    def oe(score: Column) -> Column:
+        return F.try_divide(F.sum(positives), F.sum(score * (positives + negatives)))
+
+    def log_loss(score: Column) -> Column:
+        return F.sum(summed_log_loss(score, positives, negatives)) / samples
+
+    return [
+        F.zeroifnull(samples).alias("samples"),
+        (F.lit(correction.slope) if correction else unknown).alias("slope"),
+        (F.lit(correction.intercept) if correction else unknown).alias("intercept"),
+        oe(p).alias("oe_before"),
+        (oe(correction.apply(p)) if correction else unknown).alias("oe_after"),
+        log_loss(p).alias("log_loss_before"),
+        (log_loss(correction.apply(p)) if correction else unknown).alias("log_loss_after"),
+    ]
+
+
 def _loss_and_derivatives() -> list[Column]:
     """The loss, its two first derivatives and its three second ones, by slope and then by offset."""
     x, margin, positives, negatives = map(F.col, ("x", "margin", "positives", "negatives"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.jobs import studies, tuning
 from clickloom.jobs.daily import catch_up, refresh_day
-from clickloom.operators.batches import Batch, group_files, store_batch, store_batches, with_batch_ids
+from clickloom.operators.batches import Batch, FileGroups, group_files, store_batch, store_batches, with_batch_ids
 from clickloom.operators.metrics import metrics
 from clickloom.operators.samples import build_daily_samples, build_samples, drop_slots
 from clickloom.operators.training import fit, progressive_scores, train_shards
@@ -148,7 +148,7 @@ def train_with_replication(spark: SparkSession, tables: str, factors: Sequence[i
     return studies.replication_effect(build_samples(data.log()).accepted(), data.holdout_samples(), factors)
 
 
-def balanced_file_groups(files: Sequence[TextFile]) -> dict[int, list[TextFile]]:
+def balanced_file_groups(files: Sequence[TextFile]) -> FileGroups:
     """Batches of at most three files that close once they hold a quarter of all bytes."""
     return group_files(files, files_per_batch=3, max_bytes=sum(file.size for file in files) / 4)
 

@@ -54,14 +54,14 @@ class Checked:
         """Write the invalid rows to a quarantine table and return the valid ones.
 
         Nothing is ever dropped silently: without a quarantine, an invalid row raises
-        ``InvalidInput``. With ``by``, the table is partitioned and only the partitions at hand are
-        replaced, so that a repeated step adds no copies.
+        ``InvalidInput``. With ``by``, the table is partitioned and grows: unless the whole of it is
+        to be replaced, only the partitions at hand are, so that a repeated step adds no copies.
         """
         if quarantine is None:
             if example := self.rejected().first():
                 raise InvalidInput(f"invalid input and no quarantine: {example.asDict()}")
-        elif by:
+        elif by and not replace:
             replace_partitions(self.rejected(), quarantine, *by)
         else:
-            self.rejected().hint("rebalance").write.parquet(quarantine, mode=save_mode(replace))
+            self.rejected().hint("rebalance", *by).write.partitionBy(*by).parquet(quarantine, mode=save_mode(replace))
         return self.accepted()

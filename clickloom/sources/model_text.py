@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.numbers import is_finite, parse_decimal, parse_integer
+from clickloom.functions.numbers import DECIMAL, INTEGER, is_finite, matches
 from clickloom.plans.shaping import evaluate_once
 from clickloom.sources.checked import Checked
 from clickloom.sources.lines import LineFolder
@@ -21,7 +21,8 @@ MODEL_COLUMNS = ("feature_id", *STATE_COLUMNS)
 MODEL_SCHEMA = "feature_id bigint, w float, z double, n double"
 MAX_MODEL_FILES = 100
 
-_PADDING = "".join(map(chr, range(ord(" ") + 1)))
+_PADDING = r"[\x00- ]*+"
+_STATE_LINE = rf"\A{_PADDING}({INTEGER} {DECIMAL} {DECIMAL} {DECIMAL})(?: |{_PADDING}\z)"
 
 
 def check_states(states: DataFrame) -> Checked:
@@ -34,16 +35,16 @@ def check_model_lines(lines: DataFrame) -> Checked:
 
     An invalid line gets the reason ``blank``, ``unreadable``, ``not finite`` or ``negative n``.
     """
-    trimmed = F.btrim("line", F.lit(_PADDING))
+    tokens = F.split(F.regexp_extract("line", _STATE_LINE, 1), " ")
     fields = {
-        "feature_id": parse_integer(F.get("tokens", 0)),
-        "w": parse_decimal(F.get("tokens", 1), "float"),
-        "z": parse_decimal(F.get("tokens", 2), "double"),
-        "n": parse_decimal(F.get("tokens", 3), "double"),
+        "feature_id": F.get("tokens", 0).try_cast("bigint"),
+        "w": F.get("tokens", 1).try_cast("float"),
+        "z": F.get("tokens", 2).try_cast("double"),
+        "n": F.get("tokens", 3).try_cast("double"),
     }
-    unreadable = F.isnull("feature_id") | F.isnull("w") | F.isnull("z") | F.isnull("n")
-    reason = F.when(unreadable, F.when(trimmed == "", "blank").otherwise("unreadable")).otherwise(_state_fault())
-    rows = lines.withColumn("tokens", F.split(trimmed, " ")).withColumns(fields).withColumn("reason", reason)
+    line_fault = F.when(matches(F.col("line"), _PADDING), "blank").otherwise("unreadable")
+    reason = F.when(F.isnull("feature_id"), line_fault).otherwise(_state_fault())
+    rows = lines.withColumn("tokens", tokens).withColumns(fields).withColumn("reason", reason)
     return Checked(evaluate_once(rows.drop("tokens"), *MODEL_COLUMNS, "reason"), MODEL_COLUMNS, ("line",))
 
 

@@ -31,7 +31,7 @@ def check_sample_lines(lines: DataFrame) -> Checked:
     An invalid line gets the reason ``blank``, ``label`` or ``feature``, and in ``bad_token`` the
     place of its first offending token, counted from 1.
     """
-    rows = reduce(DataFrame.withColumns, _parsing_steps(), lines).drop("features")
+    rows = reduce(DataFrame.withColumns, _parsing_steps(), lines).drop("tokens", "features")
     return Checked(evaluate_once(rows, *SAMPLE_COLUMNS, "reason", "bad_token"), SAMPLE_COLUMNS, ("line", "bad_token"))
 
 
@@ -48,12 +48,13 @@ def write_samples(samples: DataFrame, folder: str, replace: bool = False) -> Non
 
 @cache
 def _parsing_steps() -> tuple[dict[str, Column], ...]:
-    line, bad_token = F.col("line"), F.col("bad_token")
-    tokens, blank = F.split(F.rtrim(line), " "), F.nvl(F.rtrim(line), F.lit("")) == ""
+    line, tokens, bad_token = F.col("line"), F.col("tokens"), F.col("bad_token")
+    blank = F.nvl(F.rtrim(line), F.lit("")) == ""
     first_offender = F.array_position(F.transform(tokens, _is_valid_token), False).cast("int")
     return (
+        {"tokens": F.split(F.rtrim(line), " ")},
         {
-            "features": F.slice(tokens, 2, F.octet_length(line)),
+            "features": F.slice(tokens, 2, F.size(tokens)),
             "bad_token": F.when(~matches(line, _PLAINLY_VALID) & ~blank, first_offender),
         },
         {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,15 +89,23 @@ def replace_partitions(frame: DataFrame, path: str, *by: str) -> None:
 
 
 def check_outputs(
-    spark: SparkSession, outputs: Iterable[str | None], replace: bool, inputs: Iterable[str | None] = ()
+    spark: SparkSession, outputs: Sequence[str | None], replace: bool, inputs: Sequence[str | None] = ()
 ) -> None:
-    """Fail before any work is done if an output is taken, or would overwrite an input or another output."""
+    """Fail before any work is done if the paths do not pass ``check_apart``, or if an output is taken."""
+    check_apart(spark, outputs, inputs)
+    for path in filter(None, outputs):
+        if not replace and Location(spark, path).exists():
+            raise FileExistsError(f"{path} exists and replacing it was not asked for")
+
+
+def check_apart(spark: SparkSession, outputs: Sequence[str | None], inputs: Sequence[str | None]) -> None:
+    """Fail if an input is missing, or if writing an output could harm an input or another output."""
     targets = [Location(spark, path) for path in outputs if path]
     sources = [Location(spark, path) for path in inputs if path]
+    for source in sources:
+        if not source.exists():
+            raise FileNotFoundError(source.uri)
     for first, second in (*combinations(targets, 2), *product(targets, sources)):
-        outer, inner = sorted((first.uri + "/", second.uri + "/"), key=len)
+        outer, inner = sorted((first.uri.rstrip("/") + "/", second.uri.rstrip("/") + "/"), key=len)
         if inner.startswith(outer):
             raise ValueError(f"the output {first.uri} overlaps {second.uri}")
-    for target in targets:
-        if not replace and target.exists():
-            raise FileExistsError(f"{target.uri} exists and replacing it was not asked for")

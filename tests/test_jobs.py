@@ -67,7 +67,8 @@ def log_of(spark, days):
     return log_frame(spark, [*rows, impression(user="[{"), impression(item=feature_list(("A#", 77, 1)), dt="20250303")])
 
 
-def test_train_and_evaluate(spark, tmp_path, train, test, start):
+def test_train_and_evaluate(spark, tmp_path, train, test, start, monkeypatch):
+    monkeypatch.setattr("clickloom.jobs.training._BATCHES_AHEAD", 3)
     report, metrics = train_and_evaluate(
         spark,
         train,
@@ -97,6 +98,8 @@ def test_a_run_is_refused_before_it_can_do_harm(spark, tmp_path, train, test, st
         train_model(spark, train, start)
     with pytest.raises(FileExistsError):
         train_and_evaluate(spark, train, f"{tmp_path}/model", test=test, result_folder=start)
+    with pytest.raises(FileNotFoundError):
+        train_and_evaluate(spark, train, f"{tmp_path}/model", test=f"{test}s", result_folder=f"{tmp_path}/metrics")
     with pytest.raises(ValueError, match="overlaps"):
         train_model(spark, train, start, start_model=start, replace=True)
     with pytest.raises(InvalidInput, match="'file_name': 'b'"):
@@ -111,7 +114,7 @@ def test_an_empty_folder_gives_an_empty_model(spark, tmp_path):
     assert read_model(spark, f"{tmp_path}/model").isEmpty()
 
 
-def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, train, start, set_conf):
+def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, train, start, set_conf, monkeypatch):
     def run(name, versions, training=Training()):
         options = {"start_model": start, "versions": versions, "quarantine": f"{tmp_path}/{name}-quarantine"}
         return train_model(spark, train, f"{tmp_path}/{name}", training, **options)
@@ -123,6 +126,7 @@ def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, train, start,
         run("resumed", versions, Training(Settings()))
 
     set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    monkeypatch.setattr("clickloom.jobs.training._BATCHES_AHEAD", 1)
     resumed = run("resumed", versions)
     assert (versions.numbers(), resumed[1:]) == ([1, 2, 3], unbroken[1:])
     assert_same_rows(resumed.model, unbroken.model.collect(), 1e-6)
