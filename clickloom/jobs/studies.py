@@ -96,8 +96,9 @@ def replication_effect(
         for factor in factors:
             # Every copy gets an identity of its own, so that it is sharded and ordered independently.
             copies = replicate(originals, factor).withColumn("line_id", F.xxhash64("line_id", "copy_no"))
-            sizes.append(copies.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
-            batch = Batch(factor, copies, sizes[-1][0])
+            size, positives, occurrences = copies.agg(F.count("*"), F.sum("label"), F.sum("width")).fillna(0).first()
+            sizes.append((size, positives))
+            batch = Batch(factor, copies, size, occurrences)
             models.append(scratch.store(fit([batch], None, settings, training.sharding, scratch)))
         results = sorted(evaluate_variants(holdout, as_variants(models), [settings.has_bias] * len(models)).collect())
     rows = ((factor, *size, row.model_features, row.auc, row.oe) for factor, size, row in zip(factors, sizes, results))
@@ -109,6 +110,6 @@ def _model_after_each(
     batches: Iterable[Batch], model: DataFrame | None, training: Training, scratch: Scratch
 ) -> Iterator[DataFrame]:
     for batch in batches:
-        allowed = replace(batch, samples=drop_slots(batch.samples, training.blocked_slots))
+        allowed = batch.without_slots(training.blocked_slots)
         model = scratch.store(fit([allowed], model, training.settings, training.sharding, scratch))
         yield model

@@ -13,8 +13,7 @@ from clickloom.functions.features import slot_of
 from clickloom.operators.batches import Batch, store_batch
 from clickloom.operators.evaluation import evaluate_variants
 from clickloom.operators.models import as_variants, one_variant
-from clickloom.operators.samples import drop_slots
-from clickloom.operators.training import LANES_PER_TASK, Variant, fit_variants, train_epoch
+from clickloom.operators.training import Variant, fit_variants, train_epoch
 from clickloom.plans.lineage import Scratch
 from clickloom.plans.shaping import local_table
 from clickloom.settings import SHUFFLED, STANDARD_SETTINGS, Settings, Sharding
@@ -23,6 +22,9 @@ from clickloom.sources.sample_text import SAMPLE_COLUMNS
 from clickloom.sources.small_files import write_blocklist, write_settings
 from clickloom.sources.storage import check_outputs
 
+# Each variant in a pass adds one copy of a shard's states to the memory of its task.
+_VARIANTS_PER_PASS = 32
+
 # The columns of a table of configurations, with the field of Settings that each one sets.
 _CONFIG_COLUMNS = {
     "alpha": "alpha",
@@ -138,7 +140,7 @@ def search_blocklist(
         candidates = sorted(row.slot for row in slots.collect())
 
         def try_hiding(choices: list[int | None], blocked: list[int]) -> Iterator[Trial]:
-            narrowed = Batch(batch.number, drop_slots(batch.samples, blocked), batch.size)
+            narrowed = batch.without_slots(blocked)
             return _run_trials(narrowed, test, (Variant(settings, slot) for slot in choices), sharding, scratch)
 
         # The unblocked model is trained along with the first candidates.
@@ -167,8 +169,8 @@ def assess_variants(test: DataFrame, models: DataFrame, has_bias: list[bool]) ->
 def _run_trials(
     batch: Batch, test: DataFrame, variants: Iterable[Variant], sharding: Sharding, scratch: Scratch
 ) -> Iterator[Trial]:
-    """Train and assess variants on demand, as many at a time as a task can hold."""
-    for group in batched(variants, LANES_PER_TASK):
+    """Train and assess variants on demand, several at a time."""
+    for group in batched(variants, _VARIANTS_PER_PASS):
         models = fit_variants(batch, group, sharding, scratch)
         yield from assess_variants(test, models, [variant.settings.has_bias for variant in group])
 

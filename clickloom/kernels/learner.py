@@ -9,7 +9,7 @@ operations. A *cell* is the state of one feature in one shard under one variant.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from math import sqrt
 from operator import add
@@ -67,7 +67,7 @@ class Learner:
 
         Yields each chunk of samples with the score that every variant gave just before learning.
         """
-        for chunk in _chunks(batches, _UPDATES_PER_CHUNK // self._width):
+        for chunk in _chunks(batches, self._chunk_size):
             states = chunk["shard"].null_count
             if states:
                 self._load(chunk.slice(0, states))
@@ -85,6 +85,10 @@ class Learner:
         cells = {"w": self._w, "z": self._z, "n": self._n, "updates": self._updates}
         return pa.table(keys | {name: column[touched] for name, column in cells.items()})
 
+    def _chunk_size(self) -> int:
+        """Every chunk renumbers the known cells, so chunks grow with them to keep the total work linear."""
+        return max(_UPDATES_PER_CHUNK // self._width, len(self._ids), len(self._pairs))
+
     def _load(self, states: pa.RecordBatch) -> None:
         codes = self._code(states["feature_id"].to_numpy())
         self._starts[:, codes, states["variant"].to_numpy()] = [states[name].to_numpy() for name in "wzn"]
@@ -209,9 +213,9 @@ def score_then_learn(
         yield samples.select(columns).append_column("p", pa.array(scores[:, 0]))
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into chunks of about ``size`` features, which bounds the working memory."""
-    held, room = [], size
+def _chunks(batches: Iterable[pa.RecordBatch], size: Callable[[], int]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into chunks of about ``size()`` features, which bounds the working memory."""
+    held, room = [], size()
     for batch in batches:
         while len(batch):
             filled = np.cumsum(batch["ids"].value_lengths().to_numpy() + 1)
@@ -220,7 +224,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             batch, room = batch.slice(rows), room - filled[rows - 1]
             if room <= 0:
                 yield pa.concat_batches(held)
-                held, room = [], size
+                held, room = [], size()
     if held:
         yield pa.concat_batches(held)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.operators.samples import drop_slots
 from clickloom.plans.lineage import Scratch, durable
 from clickloom.plans.shaping import local_table, union_all
 from clickloom.settings import Sharding
@@ -21,11 +22,15 @@ FileGroups = dict[int, list[TextFile]]
 
 @dataclass(frozen=True)
 class Batch:
-    """Stored samples, which can be read once per epoch without being parsed again."""
+    """``size`` stored samples with ``occurrences`` features in all. Epochs read them without parsing again."""
 
     number: int
     samples: DataFrame
     size: int
+    occurrences: int
+
+    def without_slots(self, slots: Collection[int]) -> Batch:
+        return replace(self, samples=drop_slots(self.samples, slots))
 
 
 def group_files(
@@ -55,8 +60,9 @@ def with_batch_ids(lines: DataFrame, groups: FileGroups) -> DataFrame:
 
 def store_batch(samples: DataFrame, scratch: Scratch, number: int = 1, carry: Sequence[str] = ()) -> Batch:
     """Store all samples as one batch, along with the ``carry`` columns."""
-    stored = scratch.store(_identified(samples).select("line_id", *SAMPLE_COLUMNS, *carry))
-    return Batch(number, stored, stored.count())
+    stored = scratch.store(_for_storing(samples, *carry))
+    [sizes] = stored.agg(F.count("*"), F.zeroifnull(F.sum("width"))).collect()
+    return Batch(number, stored, *sizes)
 
 
 def store_batches(samples: DataFrame, by: str, scratch: Scratch) -> list[Batch]:
@@ -64,10 +70,9 @@ def store_batches(samples: DataFrame, by: str, scratch: Scratch) -> list[Batch]:
 
     All samples are parsed and stored in one parallel pass; afterwards a batch reads only its own files.
     """
-    columns = _identified(samples).select("line_id", *SAMPLE_COLUMNS, by)
-    stored = scratch.store(columns.hint("rebalance", by), by)
-    sizes = sorted(stored.groupBy(by).count().collect())
-    return [Batch(number, stored.where(F.col(by) == number), size) for number, size in sizes]
+    stored = scratch.store(_for_storing(samples, by).hint("rebalance", by), by)
+    batches = sorted(stored.groupBy(by).agg(F.count("*"), F.sum("width")).collect())
+    return [Batch(number, stored.where(F.col(by) == number), *sizes) for number, *sizes in batches]
 
 
 def shard_samples(samples: DataFrame, shards: int, seed: int | None, epoch: int) -> DataFrame:
@@ -95,6 +100,7 @@ def learning_order(samples: DataFrame, sharding: Sharding, epochs: int) -> DataF
     return union_all(rows.toDF("line_id", "epoch", "shard", "place") for rows in epochs_apart)
 
 
-def _identified(samples: DataFrame) -> DataFrame:
+def _for_storing(samples: DataFrame, *carry: str) -> DataFrame:
     """Samples that come from no line get an id here; storing them makes it permanent."""
-    return samples if "line_id" in samples.columns else samples.withColumn("line_id", F.monotonically_increasing_id())
+    line_id = "line_id" if "line_id" in samples.columns else F.monotonically_increasing_id().alias("line_id")
+    return samples.select(line_id, *SAMPLE_COLUMNS, F.size("ids").alias("width"), *carry)

@@ -32,7 +32,8 @@ from clickloom.plans.shaping import evaluate_once
 BROADCAST_LIMIT_SETTING = "spark.clickloom.maxBroadcastWeights"
 DEFAULT_BROADCAST_LIMIT = 4_000_000
 
-_BLOCK_BITS = 15
+# A block of 2^14 samples shares most of its common ids, and still fits in any task.
+_BLOCK_BITS = 14
 
 _Kernel = Callable[[Weights, pa.ListArray, pa.ListArray], pa.Array]
 

@@ -27,8 +27,8 @@ from clickloom.settings import Settings, Sharding
 from clickloom.sources.model_text import MODEL_COLUMNS, MODEL_SCHEMA
 from clickloom.sources.sample_text import SAMPLE_COLUMNS
 
-# The most pairs of shard and variant that one task advances together; it bounds the task's memory.
-LANES_PER_TASK = 32
+# Shards learn faster together, so a task takes as many as add up to this much work. That bounds its memory.
+_UPDATES_PER_TASK = 6_000_000
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def _task_input(
     """
     shards = sharding.count(batch.size)
     cores = batch.samples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shards, max(cores, math.ceil(shards * variants / LANES_PER_TASK)))
+    tasks = min(shards, max(cores, math.ceil((batch.size + batch.occurrences) * variants / _UPDATES_PER_TASK)))
 
     sharded = shard_samples(batch.samples, shards, sharding.seed, epoch)
     rows = sharded.select((F.col("shard") % tasks).alias("task"), "shard", "turn", *SAMPLE_COLUMNS, *carry)

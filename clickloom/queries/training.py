@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.jobs import studies, tuning
 from clickloom.jobs.daily import catch_up, refresh_day
+from clickloom.jobs.recovery import rehearse_recovery
 from clickloom.operators.batches import Batch, FileGroups, group_files, store_batch, store_batches, with_batch_ids
 from clickloom.operators.metrics import metrics
 from clickloom.operators.samples import build_daily_samples, build_samples, drop_slots
@@ -22,7 +23,7 @@ from clickloom.plans.shaping import local_table
 from clickloom.queries.log import DEFAULT_DAY
 from clickloom.settings import IN_LINE_ORDER, STANDARD_SETTINGS, Settings, Training
 from clickloom.sources.lines import LineTable, TextFile
-from clickloom.sources.model_text import MODEL_COLUMNS
+from clickloom.sources.model_text import MODEL_COLUMNS, read_model
 from clickloom.sources.tables import Tables
 from clickloom.sources.versions import VersionedTable
 
@@ -70,6 +71,15 @@ def train_warm_start(spark: SparkSession, tables: str, epochs: int = 2) -> DataF
     return model.select(*MODEL_COLUMNS, F.col("last_batch").cast("int"))
 
 
+def train_resume_job(spark: SparkSession, tables: str, output: str | None = None, stop_at: int = 4) -> DataFrame:
+    """The saved model, continued file by file in a run that is stopped once and resumed from what it had stored."""
+    data, output = Tables(spark, tables), output or new_folder(spark, "resumed-run")
+    training = Training(sharding=IN_LINE_ORDER, blocked_slots=data.blocked_slots())
+    lines = LineTable(data.read_for_parsing("train_lines"))
+    rehearse_recovery(spark, lines, output, stop_at, training, start_model=data.saved_model())
+    return read_model(spark, f"{output}/model")
+
+
 def train_by_day(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The saved model, caught up with the log day by day. With the same ``output``, a rerun learns only new days."""
     data, output = Tables(spark, tables), output or new_folder(spark, "daily-models")

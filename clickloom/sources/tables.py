@@ -45,7 +45,7 @@ class Tables:
         """A table of text, spread over all cores if its files are too small to occupy them."""
         table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         splits = Location(self.spark, self._path(name)).size() / _SMALLEST_SPLIT_BYTES
-        return table.repartition(cores, *table.columns[:2]) if splits < cores else table
+        return table.repartition(cores, "_metadata.row_index") if splits < cores else table
 
     def log(self) -> DataFrame:
         return self.read_for_parsing("impression_log")

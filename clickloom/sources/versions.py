@@ -52,12 +52,18 @@ class VersionedTable:
         numbers = self.numbers()
         return self.version(numbers[-1]) if numbers else None
 
+    def write_draft(self, rows: DataFrame) -> str:
+        """Write rows where no reader will look, and return that folder's path below the root."""
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        return folder
+
     def publish(self, rows: DataFrame, **notes: Any) -> Version:
         """Write the rows as the next version, counted from 1. They may derive from an earlier version."""
         number = max(self.numbers(), default=0) + 1
-        folder = f"data/{number:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        self._commit(number, {"folder": folder, "schema": rows.schema.jsonValue(), "notes": notes})
+        folder = self.write_draft(rows)
+        record = {"folder": folder, "schema": rows.schema.jsonValue(), "notes": notes}
+        Location(self.spark, self._record_path(number)).create_text(json.dumps(record))
 
         self._own.append((self._record_path(number), f"{self.root}/{folder}"))
         if self._keep and len(self._own) > self._keep:
@@ -65,8 +71,5 @@ class VersionedTable:
                 Location(self.spark, path).remove()
         return self.version(number)
 
-    def _commit(self, number: int, record: dict[str, Any]) -> None:
-        Location(self.spark, self._record_path(number)).create_text(json.dumps(record))
-
     def _record_path(self, number: int) -> str:
         return f"{self.root}/published/{number:08d}"

@@ -11,6 +11,7 @@ from clickloom.settings import STANDARD_SETTINGS, Settings
 from clickloom.sources.lines import TextFile
 from clickloom.sources.model_text import read_model
 from clickloom.sources.small_files import read_blocklist, read_settings
+from clickloom.sources.versions import VersionedTable
 from tests import plain
 from tests.comparing import assert_continues, assert_same_rows
 
@@ -61,6 +62,14 @@ def test_warm_start(spark, tables, data):
     assert_same_rows(training.train_warm_start(spark, tables), expected, SINGLE_PRECISION)
 
 
+def test_a_stopped_run_loses_and_repeats_no_batch(spark, tables, data, tmp_path):
+    files = plain.by_group(plain.without_slots(data.train, data.blocked))
+    expected = plain.model_rows(plain.fit(files.values(), data.saved))
+    assert_same_rows(training.train_resume_job(spark, tables, str(tmp_path)), expected, SINGLE_PRECISION)
+    published, written = VersionedTable(spark, f"{tmp_path}/versions").numbers(), (tmp_path / "versions/data").iterdir()
+    assert (len(published), len(list(written))) == (len(files), len(files) + 1)
+
+
 def test_training_by_day(spark, tables, data):
     samples = plain.without_slots(data.log_by_day, data.blocked)
     days = plain.by_group(samples)
