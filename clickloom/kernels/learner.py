@@ -56,8 +56,10 @@ class Learner:
         self._rates = rates
         self._shared_rates = [np.array(rate) for rate in rates[:, 0]] if (rates == rates[:, :1]).all() else None
 
+        # A feature's place in _ids is its code. _starts holds its w, z and n before the pass, per variant.
         self._ids = np.empty(0, np.int64)
         self._starts = np.empty((3, 0, self._width))
+        # Each pair of code and shard, packed into one number, owns one run of cells: one per variant.
         self._pairs = np.empty(0, np.int64)
         self._w, self._z, self._n = np.empty(0, np.float32), np.empty(0), np.empty(0)
         self._updates = np.empty(0, np.int64)

@@ -55,20 +55,20 @@ def ablate_slots(samples: DataFrame, model: DataFrame) -> DataFrame:
 
     Dropping a slot only *moves* the samples that hold it: each leaves its full score and enters at
     another. The number of rightly ordered pairs is bilinear in the outcome counts, so it splits
-    into pairs among the full scores, pairs among the moves, and pairs with one of each. The work
-    thus grows with the number of features, not with samples times slots.
+    into pairs among the full scores, pairs among the moves, and pairs with one of each. The rows
+    to sort thus grow with the number of features, not with samples times slots.
     """
     moves = durable(_slot_moves(samples, model))
     full, changes = moves.where(F.isnull("slot")), moves.where(F.isnotnull("slot"))
     base = metric_sums(full).select("positives", "negatives", "half_wins", "loss").fillna(0).first()
 
-    mixed_half_wins = pair_count(F.col("negatives"), F.col("half_positives_above")) - pair_count(
-        F.col("positives"), F.col("half_negatives_above")
-    )
+    # A moved positive beats all negatives but those above it, and the "all" cancels between leaving and entering.
+    of_negatives = pair_count(F.col("negatives"), F.col("half_positives_above"))
+    of_positives = pair_count(-F.col("positives"), F.col("half_negatives_above"))
     against_full = (
         with_outcomes_above(changes, full, spread_by=["slot"])
         .groupBy("slot")
-        .agg(F.sum("affected").alias("affected_samples"), F.sum(mixed_half_wins).alias("mixed_half_wins"))
+        .agg(F.sum("affected").alias("affected_samples"), F.sum(of_negatives + of_positives).alias("mixed_half_wins"))
     )
     half_wins, loss, size = F.lit(base.half_wins), F.lit(base.loss), F.lit(base.positives + base.negatives)
     half_wins_without = half_wins + F.col("mixed_half_wins") + F.col("half_wins")
@@ -142,8 +142,7 @@ def _slot_moves(samples: DataFrame, model: DataFrame) -> DataFrame:
     rescored = (
         with_products(add_bias(samples.select("label", "ids", "vals")), model)
         .withColumn("slots", slots_of_ids)
-        .select("label", probability(products).alias("left"), F.transform(F.array_distinct(slots), score_without))
-        .toDF("label", "left", "options")
+        .withColumns({"left": probability(products), "options": F.transform(F.array_distinct(slots), score_without)})
         .select("label", "left", F.inline_outer("options"))
     )
     sign, label = F.col("sign"), F.col("label")

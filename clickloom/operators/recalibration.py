@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.logistic import clamp, logit, sigmoid, summed_log_loss
 from clickloom.operators.metrics import score_counts
-from clickloom.plans.lineage import cached, durable
+from clickloom.plans.lineage import Scratch, durable
 
 LOWEST_SCORE, HIGHEST_SCORE = 0.000001, 0.999999
 
@@ -31,12 +31,13 @@ def recalibration_report(scored: DataFrame) -> DataFrame:
 
     The correction and the values after it are null where no single one is best.
     """
-    with cached(score_counts(scored.withColumn("p", clamp(F.col("p"), LOWEST_SCORE, HIGHEST_SCORE)))) as counts:
+    with Scratch(scored.sparkSession) as scratch:
+        counts = scratch.store(score_counts(scored.withColumn("p", clamp(F.col("p"), LOWEST_SCORE, HIGHEST_SCORE))))
         return durable(counts.agg(*_before_and_after(fit_correction(counts))))
 
 
 def fit_correction(counts: DataFrame) -> Correction | None:
-    """Minimise the log loss over cached counts of clamped scores by Newton's method with step halving.
+    """Minimise the log loss over stored counts of clamped scores by Newton's method with step halving.
 
     Each pass is one aggregation that returns six numbers. There is no finite minimum, and so no
     result, unless the scores of the two classes overlap.

@@ -28,7 +28,7 @@ from clickloom.sources.model_text import MODEL_COLUMNS, MODEL_SCHEMA
 from clickloom.sources.sample_text import SAMPLE_COLUMNS
 
 # Shards learn faster together, so a task takes as many as add up to this much work. That bounds its memory.
-_UPDATES_PER_TASK = 6_000_000
+_UPDATES_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -21,10 +21,11 @@ RECOMMENDED = {
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    conf = SparkConf().setAll(list((options or {}).items()))
-    for key, value in {"spark.app.name": "clickloom", **RECOMMENDED}.items():
+    """Start or reuse a session. ``options`` and ``spark-submit`` can override the recommended settings."""
+    chosen = [*(options or {}).items(), *([("spark.master", master)] if master else [])]
+    # The settings of spark-submit and spark-defaults.conf become visible only once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for key, value in RECOMMENDED.items():
         conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from clickloom.sources.versions import Version, VersionedTable
 
@@ -22,10 +22,12 @@ DELIVERY = "delivery"
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_delivery: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere in a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(folder)
+    return _reader(spark, files_per_delivery).schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def arriving_lines(spark: SparkSession, folder: str, files_per_delivery: int | None = None) -> DataFrame:
+    """Each ``line``, with its ``file_name``, of the text files that land directly in a folder, as a stream."""
+    return _reader(spark, files_per_delivery).text(folder).select("_metadata.file_name", F.col("value").alias("line"))
 
 
 def for_each_delivery(
@@ -52,3 +54,7 @@ def publish_once(table: VersionedTable, number: int, advance: Callable[[DataFram
     if latest and latest.notes[DELIVERY] == number:
         return latest
     return table.publish(advance(latest and latest.rows), **{DELIVERY: number})
+
+
+def _reader(spark: SparkSession, files_per_delivery: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_delivery) if files_per_delivery else spark.readStream

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is compared with DuckDB on the standard tables."""
+"""Every query whose result SQL can state is compared with DuckDB on the standard tables, and on odd ones."""
 
 import pytest
 
@@ -15,6 +15,7 @@ from clickloom.queries import (
     served_sql,
 )
 from tests.comparing import assert_matches_sql
+from tests.odd_tables import odd_rows, write_tables
 
 CASES = {
     log.log_to_samples_job: log_sql.SAMPLES_OF_ONE_DAY,
@@ -64,7 +65,45 @@ CASES = {
     served.operating_points: served_sql.THRESHOLDS_PER_BUDGET,
 }
 
+# The reports whose treatment of odd rows no test of an operator covers.
+ON_ODD_ROWS = [
+    log.feature_exclusion_report,
+    log.action_label_counts,
+    log.feature_id_collisions,
+    log.feature_growth_by_day,
+    log.slot_presence_by_day,
+    log.label_arrival_delays,
+    samples.feature_stats,
+    models.epoch_merge,
+    models.model_diff,
+    models.model_coverage_by_slot,
+    models.top_weights_named,
+    models.stale_feature_expiry,
+    scoring.request_top_items,
+    scoring.auc_gain_interval,
+    served.request_auc,
+]
+
+# The reports that have rows even when the tables have none.
+ON_NO_ROWS = [scoring.model_comparison, scoring.auc_gain_interval, served.request_auc, served.operating_points]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
 
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables), CASES[query], tables)
+
+
+@pytest.mark.parametrize("query", ON_ODD_ROWS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, many_partitions, query):
+    assert_matches_sql(query(spark, odd_tables), CASES[query], odd_tables)
+
+
+@pytest.mark.parametrize("query", ON_NO_ROWS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_on_empty_tables(spark, tmp_path, query):
+    empty = write_tables(tmp_path, {})
+    assert_matches_sql(query(spark, empty), CASES[query], empty)

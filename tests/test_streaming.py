@@ -13,11 +13,11 @@ from clickloom.settings import IN_LINE_ORDER, Training
 from clickloom.sources.model_text import MODEL_COLUMNS
 from clickloom.sources.tables import SCHEMAS
 from clickloom.streaming import monitors, scoring
-from clickloom.streaming.deliveries import arriving_files
+from clickloom.streaming.deliveries import arriving_files, arriving_lines
 from clickloom.streaming.samples import stream_samples, streamed_samples
 from clickloom.streaming.training import model_versions, stream_training
 from tests import plain
-from tests.building import feature_list, impression, line_of, model_frame, random_samples
+from tests.building import feature_list, impression, line_of, model_frame, random_samples, write_files
 from tests.comparing import assert_same_rows
 
 START = {0: (-0.5, 3.0, 2.0), 1: (0.25, 0.1, 4.0), 2: (0.0, 0.0, 1.0)}
@@ -103,6 +103,14 @@ def test_training(spark, root, deliver_with_a_stop):
     assert [row.line_id for row in spark.read.parquet(f"{root}/quarantine").collect()] == [900]
 
 
+def test_training_on_text_files_one_at_a_time(spark, root, tmp_path):
+    files = {"a": map(line_of, SAMPLES[:50]), "b": map(line_of, SAMPLES[50:]), "old/a": ["1 77:1"]}
+    stream_training(arriving_lines(spark, write_files(tmp_path / "inbox", files), 1), root).awaitTermination()
+    latest = model_versions(spark, root).latest()
+    assert latest.number == 3
+    assert {row.feature_id: row.updates for row in latest.rows.collect()} == plain.occurrences(SAMPLES)
+
+
 def test_metrics(spark, root, deliver_with_a_stop):
     deliver_with_a_stop("served_scores", SCORE_DELIVERIES, lambda scores: monitors.watch_metrics(scores, root))
     assert sorted(monitors.SCORE_COUNTS.read(spark, root).collect()) == [(0.0, 2, 0), (0.25, 0, 1), (0.5, 1, 1)]
