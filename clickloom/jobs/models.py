@@ -54,13 +54,9 @@ def import_model(
     source = line_source(spark, source, subfolders=True)
     check_outputs(spark, [table, quarantine], replace, inputs=[source.path])
     with source.checked(check_model_lines) as lines:
-        states = lines.accepted()
-        winners = states.groupBy("feature_id").agg(F.max("line_id").alias("line_id"))
-        overridden = states.join(winners, "line_id", "anti").withColumns(
-            {"line": F.concat_ws(" ", *MODEL_COLUMNS), "reason": F.lit("overridden")}
-        )
-        (lines.with_rows(lines.rows.unionByName(overridden)) if quarantine else lines).set_aside(quarantine, replace)
-        return write_table(last_state_wins(states), table, replace=replace)
+        noteworthy = lines.with_rows(lines.rows.unionByName(_overridden(lines.accepted()))) if quarantine else lines
+        noteworthy.set_aside(quarantine, replace)
+        return write_table(last_state_wins(lines.accepted()), table, replace=replace)
 
 
 def save_model(model: DataFrame, folder: str, *, quarantine: str | None = None, replace: bool = False) -> None:
@@ -111,3 +107,10 @@ def expire_features(
 def _latest_model(versions: VersionedTable) -> DataFrame:
     latest = versions.latest()
     return latest.rows.select(*MODEL_COLUMNS) if latest else local_table(versions.spark, [], MODEL_SCHEMA)
+
+
+def _overridden(states: DataFrame) -> DataFrame:
+    """The losing lines, spelt out again. Matching on ``line_id`` keeps an often repeated id from causing skew."""
+    winners = states.groupBy("feature_id").agg(F.max("line_id").alias("line_id"))
+    losers = states.join(winners, "line_id", "anti")
+    return losers.withColumns({"line": F.concat_ws(" ", *MODEL_COLUMNS), "reason": F.lit("overridden")})

@@ -96,7 +96,8 @@ class SampleTable:
             found = {day: DayProgress(day) for day in days or ()} | {row.day: DayProgress(*row) for row in counts}
             before = {day: known.get(day, DayProgress(day)) for day in found}
 
-            due = [day for day in found if found[day].samples != (before[day].samples if only_changed else 0)]
+            changed = [day for day in found if found[day].samples != before[day].samples]
+            due = [day for day in (changed if only_changed else found) if found[day].samples]
             samples = checked.set_aside(self.quarantine_path, by=["day"]).select("request_id", *SAMPLE_COLUMNS, "dt")
             replace_partitions(samples.where(F.col("dt").isin(due)), self.samples_path, "dt")
 

@@ -64,7 +64,7 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._root = new_folder(spark, "scratch")
-        self._paths = (f"{self._root}/{number}" for number in count())
+        self._numbers = count()
         self._current: str | None = None
 
     def __enter__(self) -> Scratch:
@@ -73,13 +73,16 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         Location(self.spark, self._root).remove()
 
+    def new_path(self) -> str:
+        return f"{self._root}/{next(self._numbers)}"
+
     def store(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Write the rows and return them as read back."""
-        return write_table(frame, next(self._paths), *partition_by, options=_FINE_ROW_GROUPS)
+        return write_table(frame, self.new_path(), *partition_by, options=_FINE_ROW_GROUPS)
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Store the next state of an iteration, and free the state that the last call stored."""
-        previous, self._current = self._current, next(self._paths)
+        previous, self._current = self._current, self.new_path()
         stored = write_table(frame, self._current, options=_FINE_ROW_GROUPS)
         if previous:
             Location(self.spark, previous).remove()

@@ -1,6 +1,7 @@
 """Folders of lines, versioned tables, scratch space and the rules for outputs."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -88,6 +89,13 @@ def test_scratch_space_is_shared_and_cleans_up_after_itself(spark):
     assert not stored()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_outputs_must_be_free_and_apart(spark, tmp_path):
     taken = write_files(tmp_path / "model", {"a": ["0"]})
     check_outputs(spark, [f"{taken}2", None], replace=False, inputs=[taken, None])
