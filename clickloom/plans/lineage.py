@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources.storage import Location, write_table
 
-# A row group is read by one task. Small ones let even a modest batch occupy every core.
-_FINE_ROW_GROUPS = {"parquet.block.size": str(2 * 2**20)}
+_SCRATCH_OPTIONS = {
+    # A row group is read by one task. Small ones let even a modest batch occupy every core.
+    "parquet.block.size": str(2 * 2**20),
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,12 +81,12 @@ class Scratch:
 
     def store(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Write the rows and return them as read back."""
-        return write_table(frame, self.new_path(), *partition_by, options=_FINE_ROW_GROUPS)
+        return write_table(frame, self.new_path(), *partition_by, options=_SCRATCH_OPTIONS)
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Store the next state of an iteration, and free the state that the last call stored."""
         previous, self._current = self._current, self.new_path()
-        stored = write_table(frame, self._current, options=_FINE_ROW_GROUPS)
+        stored = write_table(frame, self._current, options=_SCRATCH_OPTIONS)
         if previous:
             Location(self.spark, previous).remove()
         return stored
