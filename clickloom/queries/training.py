@@ -22,6 +22,7 @@ from clickloom.plans.lineage import Scratch, durable, new_folder
 from clickloom.plans.shaping import local_table
 from clickloom.queries.log import DEFAULT_DAY
 from clickloom.settings import IN_LINE_ORDER, STANDARD_SETTINGS, Settings, Training
+from clickloom.sources.impression_log import with_row_ids
 from clickloom.sources.lines import LineTable, TextFile
 from clickloom.sources.model_text import MODEL_COLUMNS, read_model
 from clickloom.sources.tables import Tables
@@ -84,7 +85,7 @@ def train_by_day(spark: SparkSession, tables: str, output: str | None = None) ->
     """The saved model, caught up with the log day by day. With the same ``output``, a rerun learns only new days."""
     data, output = Tables(spark, tables), output or new_folder(spark, "daily-models")
     model = catch_up(
-        data.log(),
+        with_row_ids(data.log()),
         VersionedTable(spark, f"{output}/models"),
         Training(blocked_slots=data.blocked_slots()),
         start_model=data.saved_model(),
@@ -142,7 +143,7 @@ def batch_learning_curve(spark: SparkSession, tables: str) -> DataFrame:
 def next_day_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Daily retraining replayed over the log, each day tested before it is learnt, against never retraining."""
     data = Tables(spark, tables)
-    samples = build_daily_samples(data.log()).accepted()
+    samples = build_daily_samples(with_row_ids(data.log())).accepted()
     return studies.backtest(samples, data.saved_model(), Training(blocked_slots=data.blocked_slots()))
 
 
@@ -155,7 +156,8 @@ def shard_count_study(spark: SparkSession, tables: str, factors: Sequence[int] =
 def train_with_replication(spark: SparkSession, tables: str, factors: Sequence[int] = (1, 3)) -> DataFrame:
     """How repeating the samples of deep actions changes ranking and calibration."""
     data = Tables(spark, tables)
-    return studies.replication_effect(build_samples(data.log()).accepted(), data.holdout_samples(), factors)
+    samples = build_samples(with_row_ids(data.log())).accepted()
+    return studies.replication_effect(samples, data.holdout_samples(), factors)
 
 
 def balanced_file_groups(files: Sequence[TextFile]) -> FileGroups:

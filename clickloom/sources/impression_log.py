@@ -18,10 +18,18 @@ SIDES = ("item", "user")
 
 def read_log(spark: SparkSession, source: str, day_column: str = "dt") -> DataFrame:
     """The log from a Parquet path or, if ``source`` has no slash, from a catalog table."""
-    log = spark.read.parquet(source) if "/" in source else spark.table(source)
+    log = with_row_ids(spark.read.parquet(source)) if "/" in source else spark.table(source)
     return log.withColumnRenamed(day_column, "dt").withColumns({c: F.col(c).cast("string") for c in LOG_COLUMNS})
 
 
+def with_row_ids(log: DataFrame) -> DataFrame:
+    """Give each row of a log in Parquet files a ``line_id``, from its file's path and its place there.
+
+    Log rows have no key. With these ids, a seed gives the same shards however the log is partitioned.
+    """
+    return log.withColumn("line_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def scan_day(log: DataFrame, day: str) -> DataFrame:
     """The six columns that samples need, for one day. Both the filter and the projection reach the scan."""
     return log.where(F.col("dt") == day).select(*LOG_COLUMNS)

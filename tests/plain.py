@@ -1,6 +1,6 @@
 """The definitions of training, scoring and the metrics as plain loops over Python values.
 
-They are slow and obviously right, and share no code with the library that is tested against them.
+They are slow and obviously right, and share no logic with the library that is tested against them.
 """
 
 import math
