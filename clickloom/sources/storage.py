@@ -50,6 +50,13 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
+    def move_to(self, path: str) -> None:
+        """Rename the file or folder to a path that is still free."""
+        target = Location(self._spark, path)
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self.uri} cannot be moved to {target.uri}")
+
     def remove(self) -> None:
         """Delete the file or folder. Only for paths that the caller named and wrote in this run."""
         self._fs.delete(self._path, True)
