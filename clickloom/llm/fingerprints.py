@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.binding import let
 from clickloom.llm.corpus import whole_text
-from clickloom.llm.groups import shuffle_partitions
+from clickloom.plans.shaping import shuffle_partitions
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 _POSITION_BITS = 31

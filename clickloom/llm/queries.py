@@ -71,7 +71,7 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     """Archive the pages, storing each payload once, and list the captures that the archives hold."""
     output = output or new_folder(spark, "crawl")
     warc.write_archives(read_table(spark, folder, "pages"), f"{output}/archives")
-    return warc.captures(warc.read_archives(spark, f"{output}/archives", f"{output}/gaps")).drop("payload")
+    return warc.captures(warc.read_archives(spark, f"{output}/archives", f"{output}/gaps")).drop("url", "payload")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
