@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from clickloom.functions.binding import let
 from clickloom.functions.numbers import is_finite, parse_decimal, parse_integer
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARKER = "clickloom: end of list"
+# Random, so that no input can hold it.
+_END_MARKER = secrets.token_hex(8)
 
 
 def parse_feature_list(text: Column) -> Column:

@@ -97,6 +97,7 @@ def test_unusable_feature_lists(apply):
     whole = [None, "", " ", "null", "oops", "7", '"[]"', entry, f"[{entry}", f"[{entry}] x", f"[{entry}]]", "[][]"]
     whole += ["[],[]", "[],null]", f"[{entry},]", f"[{entry},null]", f"[[{entry}]]", "[1]", '[""]', "[{}]"]
     whole += [f"[{entry}]".replace('"', "'"), f"[{entry}]".replace("key", "Key"), '[{"key":"a","id":1}]']
+    whole += ['[],"clickloom: end of list":null} junk', '[],"":null}']
     keys = ("12", "-1.5", "true", "null", "[]", "{}", '"\t"', "1e999")
     ids = ("1.0", "1e3", '"1.0"', '" 1"', '""', "true", "null", "01", "[1]", "9223372036854775808")
     values = ("NaN", '"NaN"', '"Infinity"', "1e39", '"1e39"', '"1f"', '""', "true", "null", "{}")
