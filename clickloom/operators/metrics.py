@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.logistic import summed_log_loss
-from clickloom.plans.ordering import STRETCH, in_stretches, running_totals
+from clickloom.plans.ordering import STRETCH, in_stretches, one_task_each, running_totals
 
 # Numbers of pairs outgrow a bigint, and as doubles they would depend on the order of addition.
 _PAIR_COUNT = "decimal(38, 0)"
@@ -62,7 +62,8 @@ def metric_sums(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     falling = F.desc("p")
     so_far = Window.partitionBy(*by, STRETCH).orderBy(falling).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = in_stretches(counts, [*by, falling]).withColumn("positives_so_far", F.sum("positives").over(so_far))
+    stretches = one_task_each(in_stretches(counts, [*by, falling]))
+    ranked = stretches.withColumn("positives_so_far", F.sum("positives").over(so_far))
     per_stretch, per_group = _sums()
     return ranked.groupBy(*by, STRETCH).agg(*per_stretch).groupBy(*by).agg(*per_group)
 

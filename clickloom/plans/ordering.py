@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.plans.lineage import durable
-from clickloom.plans.shaping import local_table
+from clickloom.plans.shaping import local_table, shuffle_partitions
 
 STRETCH = "stretch"
 
@@ -27,6 +27,11 @@ def in_stretches(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(STRETCH, F.spark_partition_id())
 
 
+def one_task_each(stretched: DataFrame) -> DataFrame:
+    """Give every stretch a task of its own for a window. Hashing would leave some tasks idle and crowd others."""
+    return stretched.repartitionById(shuffle_partitions(stretched.sparkSession), STRETCH)
+
+
 def running_totals(
     frame: DataFrame, order: Sequence[Column | str], sums: Mapping[str, str]
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -45,7 +50,8 @@ def running_totals(
         shifts.append((row[STRETCH], list(totals.values())))
         totals = {name: total + row[name] for name, total in totals.items()}
 
-    shifted = stretched.join(local_table(frame.sparkSession, shifts, f"{STRETCH} int, shifts array<bigint>"), STRETCH)
+    shifts = local_table(frame.sparkSession, shifts, f"{STRETCH} int, shifts array<bigint>")
+    shifted = one_task_each(stretched).join(F.broadcast(shifts), STRETCH)
     so_far = Window.partitionBy(STRETCH).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.col("shifts")[at] + F.sum(sums[name]).over(so_far) for at, name in enumerate(sums)}
     return shifted.withColumns(running).drop(STRETCH, "shifts"), totals
