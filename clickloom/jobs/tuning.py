@@ -25,6 +25,8 @@ from clickloom.sources.storage import check_outputs
 # Each variant in a pass adds one copy of a shard's states to the memory of its task.
 _VARIANTS_PER_PASS = 32
 
+_MOST_CANDIDATES = 100_000
+
 # The columns of a table of configurations, with the field of Settings that each one sets.
 _CONFIG_COLUMNS = {
     "alpha": "alpha",
@@ -137,6 +139,9 @@ def search_blocklist(
     with Scratch(spark) as scratch:
         batch, test = store_batch(train, scratch), scratch.store(holdout.select(*SAMPLE_COLUMNS))
         slots = batch.samples.select(F.explode("ids").alias("id")).select(slot_of("id").alias("slot")).distinct()
+        slots = scratch.store(slots)
+        if (count := slots.count()) > _MOST_CANDIDATES:
+            raise ValueError(f"{count} slots are too many to retrain without each; are ids hashed over all 64 bits?")
         candidates = sorted(row.slot for row in slots.collect())
 
         def try_hiding(choices: list[int | None], blocked: list[int]) -> Iterator[Trial]:

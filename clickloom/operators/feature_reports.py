@@ -14,6 +14,8 @@ from clickloom.plans.ordering import running_totals
 # 2^14 registers give a standard error of 0.8 percent.
 _DISTINCT_SKETCH_BITS = 14
 
+_SKETCH_LANES = 512
+
 
 def feature_support(samples: DataFrame) -> DataFrame:
     """For each id, its occurrences, the samples and positives that hold it, and the range of its values."""
@@ -88,13 +90,19 @@ def frequent_ids_estimate(samples: DataFrame, share: float) -> DataFrame:
     """Every id with at least ``share`` of all occurrences, and none with less than half of that.
 
     A mergeable frequent-items sketch keeps a fixed number of counters, enough for its counts to be
-    off by less than a quarter of ``share``; the cut then lies at three quarters.
+    off by less than a quarter of ``share``; the cut then lies at three quarters. The tasks'
+    sketches are merged in two levels, so that no task receives one from every input split.
     """
     counters, reported = math.ceil(14 / share), math.ceil(2 / share)
-    leaders = F.call_function("approx_top_k", F.col("feature_id"), F.lit(reported), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("feature_id"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
     return (
-        samples.select(F.explode("ids").alias("feature_id"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
+        samples.select((F.spark_partition_id() % _SKETCH_LANES).alias("lane"), F.explode("ids").alias("feature_id"))
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("total").alias("total"))
         .select(F.inline("leaders").alias("feature_id", "occurrences"), "total")
         .where(F.col("occurrences") >= 0.75 * share * F.col("total"))
     )
