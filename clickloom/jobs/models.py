@@ -21,17 +21,17 @@ from clickloom.sources.model_text import (
     last_state_wins,
     write_model,
 )
-from clickloom.sources.storage import check_outputs, write_table
+from clickloom.sources.storage import Paths, check_outputs, write_table
 from clickloom.sources.versions import Version, VersionedTable
 
 ModelSource = DataFrame | LineSource | str
 
 
-def folder_of(source: ModelSource | None) -> str | None:
-    """The folder that a source is read from, if it is one."""
+def folder_of(source: ModelSource | Paths | None) -> Paths | None:
+    """The folders that a source is read from, if it has any."""
     if source is None or isinstance(source, DataFrame):
         return None
-    return source if isinstance(source, str) else source.path
+    return source.path if isinstance(source, LineSource) else source
 
 
 def load_model(

@@ -17,7 +17,7 @@ from clickloom.settings import STANDARD_TRAINING, Training
 from clickloom.sources.lines import LineSource, TextFile, line_source
 from clickloom.sources.model_text import write_model
 from clickloom.sources.sample_text import check_sample_lines
-from clickloom.sources.storage import check_apart, check_outputs, subfolder
+from clickloom.sources.storage import Paths, check_apart, check_outputs, subfolder
 from clickloom.sources.versions import Version, VersionedTable
 
 # Small batches are parsed together, which keeps the cluster busy, but only this far ahead of learning,
@@ -44,7 +44,7 @@ class TrainingReport(NamedTuple):
 
 def train_model(
     spark: SparkSession,
-    train: LineSource | str,
+    train: LineSource | Paths,
     model_folder: str,
     training: Training = STANDARD_TRAINING,
     *,
@@ -90,12 +90,12 @@ def train_model(
 
 def train_and_evaluate(
     spark: SparkSession,
-    train: LineSource | str,
+    train: LineSource | Paths,
     model_folder: str,
     training: Training = STANDARD_TRAINING,
     *,
     start_model: ModelSource | None = None,
-    test: LineSource | str | None = None,
+    test: LineSource | Paths | None = None,
     result_folder: str | None = None,
     versions: VersionedTable | None = None,
     quarantine: str | None = None,

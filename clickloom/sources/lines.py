@@ -6,9 +6,10 @@ name and then within the file. Jobs take either.
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 
 from clickloom.plans.shaping import local_table
 from clickloom.sources.checked import Checked
-from clickloom.sources.storage import Location
+from clickloom.sources.storage import SCHEME_AND_HOST, Location, Paths, literally, resolve
 
 LINE_IDS_PER_FILE = 10**12
 
+# What writers and file systems leave beside the data: commit markers, work folders and checksums.
+_BOOKKEEPING = re.compile(r"_(SUCCESS|temporary|logs|(common_|spark_)?metadata|(started|committed)_.*)|\..*\.crc")
+
 LineCheck = Callable[[DataFrame], Checked]
 
 
@@ -34,26 +38,34 @@ def outside_subfolders(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("file_name").contains("/"))
 
 
-class LineFolder:
-    """A folder of text files. The last twelve digits of a ``line_id`` are the line's number in its file."""
+def list_files(spark: SparkSession, folders: Sequence[str]) -> list[TextFile]:
+    """The full path and the size of every visible, non-empty file at any depth, in order."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load(list(map(literally, folders))).select("path", "length").collect()
+    return sorted({TextFile(path, size) for path, size in listing if size})
+
+
+class LineFiles:
+    """Text files that a manifest names. The last twelve digits of a ``line_id`` are the line's number in its file.
+
+    The manifest lists each file's stored parts in order, so a file may have been written by many
+    tasks. Lines end at ``line_end``; without one, at a line feed, a carriage return or both.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, subfolders: bool = False) -> None:
-        self.spark, self.path, self._subfolders = spark, Location(spark, path).uri, subfolders
-        self._files: list[TextFile] | None = None
+    def __init__(
+        self, spark: SparkSession, path: Paths, manifest: Mapping[str, Sequence[TextFile]], line_end: str | None = None
+    ) -> None:
+        self.spark, self.path, self._manifest, self._line_end = spark, path, manifest, line_end
 
     def files(self) -> list[TextFile]:
-        """The files that are neither empty nor hidden, in code-point order. The folder is listed once."""
-        if self._files is None:
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            listing = reader.load(_literally(self.path)).select("path", "length").collect()
-            files = (TextFile(self._name_of(path), size) for path, size in listing if size)
-            self._files = sorted(file for file in files if self._subfolders or "/" not in file.name)
-        return self._files
+        """The files in code-point order."""
+        return sorted(TextFile(name, sum(part.size for part in parts)) for name, parts in self._manifest.items())
 
     def read(self, files: Sequence[TextFile] | None = None) -> DataFrame:
         """Each ``line`` with the ``path``, ``split`` and ``position`` that together give its order."""
-        paths = [_literally(f"{self.path}/{file.name}") for file in (self.files() if files is None else files)]
-        return self.spark.read.text(paths).select(
+        chosen = self.files() if files is None else files
+        paths = [literally(part.name) for file in chosen for part in self._manifest[file.name]]
+        return self.spark.read.text(paths, lineSep=self._line_end).select(
             F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
@@ -68,19 +80,45 @@ class LineFolder:
 
     def _numbered(self, lines: DataFrame) -> DataFrame:
         """Number lines exactly, however Spark split the files, from one collected row per split."""
+        places = {
+            _without_host(part.name): (name, number)
+            for name, parts in self._manifest.items()
+            for number, part in enumerate(parts)
+        }
         splits = lines.groupBy("path", "split").agg(F.min("position"), F.count("*")).collect()
+        splits.sort(key=lambda row: (places[_without_host(row["path"])], row["split"]))
         first_ids = {file.name: rank * LINE_IDS_PER_FILE + 1 for rank, file in enumerate(self.files())}
         earlier, shifts = Counter(), []
-        for path, split, first_position, count in sorted(splits):
-            name = self._name_of(path)
+        for path, split, first_position, count in splits:
+            name, _ = places[_without_host(path)]
             shifts.append((path, split, name, first_ids[name] + earlier[name] - first_position))
             earlier[name] += count
         shifts = local_table(self.spark, shifts, "path string, split bigint, file_name string, shift bigint")
         numbered = lines.join(shifts, ["path", "split"]).withColumn("line_id", F.col("position") + F.col("shift"))
         return numbered.drop("path", "split", "position", "shift")
 
-    def _name_of(self, uri: str) -> str:
-        return _without_host(uri).removeprefix(_without_host(self.path)).lstrip("/")
+
+class LineFolder(LineFiles):
+    """The non-empty text files of a folder, or of several folders or glob patterns, read where they lie.
+
+    Files are named by their path below the folders' common parent. Spark cannot read a file whose
+    name starts with ``_`` or ``.``, so one that holds data is an error.
+    """
+
+    def __init__(self, spark: SparkSession, path: Paths, subfolders: bool = False, line_end: str | None = None) -> None:
+        folders = resolve(spark, path)
+        roots = set(map(_without_host, folders))
+        if len(roots) < len(folders):
+            raise ValueError(f"folders on different hosts must differ in their paths too: {folders}")
+        parent, manifest = posixpath.commonpath(roots), {}
+        for file in list_files(spark, folders):
+            place = _without_host(file.name)
+            if subfolders or roots & {place, posixpath.dirname(place)}:
+                manifest[place.removeprefix(parent).lstrip("/")] = [file]
+        for folder in {*folders, *(posixpath.dirname(file.name) for [file] in manifest.values())}:
+            if any(f"{_without_host(folder)}/".startswith(f"{root}/") for root in roots):
+                _refuse_hidden_data(spark, folder, subfolders)
+        super().__init__(spark, folders, manifest, line_end)
 
 
 class LineTable:
@@ -107,18 +145,20 @@ class LineTable:
             yield checked
 
 
-LineSource = LineFolder | LineTable
+LineSource = LineFiles | LineTable
 
 
-def line_source(spark: SparkSession, source: LineSource | str, subfolders: bool = False) -> LineSource:
-    """Take a path to mean a folder of text files."""
-    return LineFolder(spark, source, subfolders) if isinstance(source, str) else source
+def line_source(spark: SparkSession, source: LineSource | Paths, subfolders: bool = False) -> LineSource:
+    """Take paths to mean folders of text files."""
+    return source if isinstance(source, LineSource) else LineFolder(spark, source, subfolders)
 
 
-def _literally(path: str) -> str:
-    """Keep Spark from reading characters of a file name as a glob pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def _refuse_hidden_data(spark: SparkSession, folder: str, subfolders: bool) -> None:
+    for path in Location(spark, f"{literally(folder)}/[_.]*").matches():
+        hidden = Location(spark, path)
+        if not _BOOKKEEPING.fullmatch(posixpath.basename(path)) and (subfolders or hidden.is_file()) and hidden.size():
+            raise ValueError(f"{path} holds data, but Spark reads no name that starts with '_' or '.'")
 
 
 def _without_host(uri: str) -> str:
-    return re.sub(r"^[^/]*:(//[^/]*)?", "", uri)
+    return re.sub(SCHEME_AND_HOST, "", uri)

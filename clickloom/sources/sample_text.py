@@ -7,6 +7,7 @@ repeated ids and negative ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from clickloom.functions.numbers import DECIMAL, INTEGER, is_finite, matches
 from clickloom.plans.shaping import evaluate_once
 from clickloom.sources.checked import Checked
 from clickloom.sources.lines import LineFolder
-from clickloom.sources.storage import save_mode
+from clickloom.sources.storage import Paths, save_mode
 
 SAMPLE_COLUMNS = ("label", "ids", "vals")
 
@@ -35,15 +36,16 @@ def check_sample_lines(lines: DataFrame) -> Checked:
     return Checked(evaluate_once(rows, *SAMPLE_COLUMNS, "reason", "bad_token"), SAMPLE_COLUMNS, ("line", "bad_token"))
 
 
-def read_samples(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
-    """The samples of the files directly in a folder. Unless ``strict``, invalid lines give no row."""
+def read_samples(spark: SparkSession, folder: Paths, strict: bool = True) -> DataFrame:
+    """The samples of the files directly in the folders. Unless ``strict``, invalid lines give no row."""
     return check_sample_lines(LineFolder(spark, folder).read().select("line")).accepted(strict)
 
 
-def write_samples(samples: DataFrame, folder: str, replace: bool = False) -> None:
-    """Write one line per sample. Reading the lines gives back exactly the same numbers."""
+def write_samples(samples: DataFrame, folder: str, replace: bool = False, by: Sequence[str] = ()) -> None:
+    """Write one line per sample, in a subfolder per value of ``by``. The lines read back as the same numbers."""
     features = F.zip_with("ids", "vals", lambda feature_id, value: F.concat_ws(":", feature_id, value))
-    samples.select(F.concat_ws(" ", "label", features)).write.mode(save_mode(replace)).text(folder)
+    lines = samples.select(*by, F.concat_ws(" ", "label", features))
+    lines.write.partitionBy(*by).mode(save_mode(replace)).text(folder)
 
 
 @cache

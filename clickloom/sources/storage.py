@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from itertools import combinations, product
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans.shaping import local_table
 
+# A path or a glob pattern, or several of them.
+Paths = str | Sequence[str]
+
+SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API."""
@@ -24,6 +30,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def size(self) -> int:
         """The bytes of the file, or of everything in the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -32,6 +41,10 @@ class Location:
         """The names directly inside the folder; none if it is absent."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def matches(self) -> list[str]:
+        """The paths that this one stands for when it is read as a glob pattern."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path) or ()]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -62,6 +75,23 @@ class Location:
         self._fs.delete(self._path, True)
 
 
+def literally(path: str) -> str:
+    """Keep the characters of a path from being read as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def resolve(spark: SparkSession, paths: Paths) -> list[str]:
+    """The distinct files and folders that the paths name, in order. A path that does not exist is a pattern."""
+    found = set()
+    for path in [paths] if isinstance(paths, str) else paths:
+        location = Location(spark, path)
+        matches = [location.uri] if location.exists() else location.matches()
+        if not matches:
+            raise FileNotFoundError(location.uri)
+        found.update(matches)
+    return sorted(found)
+
+
 def save_mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 
@@ -96,7 +126,7 @@ def replace_partitions(frame: DataFrame, path: str, *by: str) -> None:
 
 
 def check_outputs(
-    spark: SparkSession, outputs: Sequence[str | None], replace: bool, inputs: Sequence[str | None] = ()
+    spark: SparkSession, outputs: Sequence[str | None], replace: bool, inputs: Sequence[Paths | None] = ()
 ) -> None:
     """Fail before any work is done if the paths do not pass ``check_apart``, or if an output is taken."""
     check_apart(spark, outputs, inputs)
@@ -105,13 +135,10 @@ def check_outputs(
             raise FileExistsError(f"{path} exists and replacing it was not asked for")
 
 
-def check_apart(spark: SparkSession, outputs: Sequence[str | None], inputs: Sequence[str | None]) -> None:
+def check_apart(spark: SparkSession, outputs: Sequence[str | None], inputs: Sequence[Paths | None]) -> None:
     """Fail if an input is missing, or if writing an output could harm an input or another output."""
     targets = [Location(spark, path) for path in outputs if path]
-    sources = [Location(spark, path) for path in inputs if path]
-    for source in sources:
-        if not source.exists():
-            raise FileNotFoundError(source.uri)
+    sources = [Location(spark, path) for paths in inputs if paths for path in resolve(spark, paths)]
     for first, second in (*combinations(targets, 2), *product(targets, sources)):
         outer, inner = sorted((first.uri.rstrip("/") + "/", second.uri.rstrip("/") + "/"), key=len)
         if inner.startswith(outer):
