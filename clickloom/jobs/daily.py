@@ -20,9 +20,11 @@ from clickloom.operators.training import fit
 from clickloom.plans.lineage import Scratch, durable
 from clickloom.settings import STANDARD_RULES, STANDARD_TRAINING, SampleRules, Training
 from clickloom.sources.lines import LineSource
-from clickloom.sources.storage import check_outputs, subfolder
+from clickloom.sources.storage import Paths, check_outputs, subfolder
 from clickloom.sources.versions import VersionedTable
 
+_SAMPLES_PER_FILE = 500_000
+
 
 class DailyReport(NamedTuple):
     export: ExportReport
@@ -34,7 +36,7 @@ def refresh_day(
     log: DataFrame,
     day: str,
     start_model: ModelSource | None,
-    test: LineSource | str,
+    test: LineSource | Paths,
     root: str,
     training: Training = STANDARD_TRAINING,
     *,
@@ -44,13 +46,15 @@ def refresh_day(
 
     It writes ``samples``, ``model``, ``metrics`` and ``quarantine`` under ``root/day``. A rerun
     replaces them and starts from the same untouched model, so a day is never learnt twice. The
-    day is one batch, so that the number of files that Spark happens to write does not set the batches.
+    day is one batch. The same log and seed give the same model on any cluster.
     """
     spark, folder = log.sparkSession, f"{root}/{date.fromisoformat(day)}"
     check_outputs(spark, [folder], replace=True, inputs=[folder_of(start_model), folder_of(test)])
     samples, quarantine = f"{folder}/samples", f"{folder}/quarantine"
 
-    export = export_samples(log, day, samples, quarantine=f"{quarantine}/log", rules=rules, replace=True)
+    export = export_samples(
+        log, day, samples, quarantine=f"{quarantine}/log", samples_per_file=_SAMPLES_PER_FILE, rules=rules, replace=True
+    )
     report, metrics = train_and_evaluate(
         spark,
         samples,

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.batches import FileGroups, with_batch_ids
-from clickloom.operators.samples import build_samples, replicate
+from clickloom.operators.batches import FileGroups, identified, with_batch_ids
+from clickloom.operators.samples import build_daily_samples, build_samples, replicate
 from clickloom.plans.lineage import durable
 from clickloom.plans.shaping import local_table
 from clickloom.settings import STANDARD_RULES, SampleRules
-from clickloom.sources.impression_log import LOG_COLUMNS, scan_day
+from clickloom.sources.impression_log import scan_day
 from clickloom.sources.lines import LineSource, line_source
-from clickloom.sources.sample_text import check_sample_lines, write_samples
-from clickloom.sources.storage import check_outputs, write_table
+from clickloom.sources.sample_text import SAMPLE_COLUMNS, check_sample_lines, write_samples
+from clickloom.sources.storage import Location, check_outputs, write_table
 
 
 class ExportReport(NamedTuple):
@@ -31,24 +33,42 @@ def export_samples(
     quarantine: str | None = None,
     typed_table: str | None = None,
     factor: int = 1,
+    samples_per_file: int | None = None,
     rules: SampleRules = STANDARD_RULES,
     replace: bool = False,
 ) -> ExportReport:
     """Write the samples of one day, or with ``None`` of the whole log, as a folder of text.
 
     Deep actions are written ``factor`` times. Text lines have no key, so ``typed_table`` can keep
-    the same samples together with the request, position and action that they came from.
+    the same samples together with the request, position and action that they came from. With
+    ``samples_per_file``, the files and the order of their lines depend on the log's rows alone,
+    not on how Spark partitions them.
     """
     check_outputs(log.sparkSession, [folder, quarantine, typed_table], replace)
-    rows = log.select(*LOG_COLUMNS) if day is None else scan_day(log, day)
-    with build_samples(rows, rules).cached() as checked:
+    with build_samples(scan_day(log, day), rules).cached() as checked:
         samples = replicate(checked.set_aside(quarantine, replace), factor, rules)
-        write_samples(samples, folder, replace)
+        write_samples(_in_fixed_files(samples, samples_per_file) if samples_per_file else samples, folder, replace)
         if typed_table:
             write_table(samples, typed_table, replace=replace)
         return ExportReport(*checked.rows.agg(F.count("*"), F.count("reason")).first())
 
 
+def export_daily_samples(
+    log: DataFrame,
+    folder: str,
+    *,
+    quarantine: str | None = None,
+    rules: SampleRules = STANDARD_RULES,
+    replace: bool = False,
+) -> dict[date, str]:
+    """Write a subfolder of sample text for every day with samples, in one pass, and return them by day."""
+    check_outputs(log.sparkSession, [folder, quarantine], replace)
+    with build_daily_samples(scan_day(log, None), rules).cached() as checked:
+        write_samples(checked.set_aside(quarantine, replace).hint("rebalance", "day"), folder, replace, by=["day"])
+    names = sorted(name for name in Location(log.sparkSession, folder).names() if name.startswith("day="))
+    return {date.fromisoformat(name.removeprefix("day=")): f"{folder}/{name}" for name in names}
+
+
 def import_samples(
     spark: SparkSession, source: LineSource | str, table: str, *, quarantine: str | None = None, replace: bool = False
 ) -> DataFrame:
@@ -81,3 +101,9 @@ def split_into_batches(
         )
         report = counts.join(local_table(source.spark, files, "file_name string, bytes bigint"), "file_name")
         return durable(report.select("file_name", "batch_id", "bytes", "line_count", "samples"))
+
+
+def _in_fixed_files(samples: DataFrame, samples_per_file: int) -> DataFrame:
+    files, place = max(math.ceil(samples.count() / samples_per_file), 1), F.xxhash64("line_id", "copy_no")
+    rows = identified(samples, *SAMPLE_COLUMNS, "copy_no")
+    return rows.repartitionById(files, F.pmod(place, F.lit(files)).cast("int")).sortWithinPartitions(place)

@@ -19,6 +19,9 @@ from clickloom.sources.sample_text import SAMPLE_COLUMNS
 # The files of each batch, by its number.
 FileGroups = dict[int, list[TextFile]]
 
+# The copies of a very frequent sample are numbered in runs of this length, which spread over all tasks.
+_RUN = 10_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -29,6 +32,12 @@ class Batch:
     size: int
     occurrences: int
 
+    @classmethod
+    def of(cls, samples: DataFrame, number: int = 1) -> Batch:
+        """A batch of samples that are stored already."""
+        [sizes] = samples.agg(F.count("*"), F.zeroifnull(F.sum(F.size("ids")))).collect()
+        return cls(number, samples, *sizes)
+
     def without_slots(self, slots: Collection[int]) -> Batch:
         return replace(self, samples=drop_slots(self.samples, slots))
 
@@ -100,7 +109,22 @@ def learning_order(samples: DataFrame, sharding: Sharding, epochs: int) -> DataF
     return union_all(rows.toDF("line_id", "epoch", "shard", "place") for rows in epochs_apart)
 
 
+def identified(samples: DataFrame, *columns: str) -> DataFrame:
+    """Each sample's ``line_id`` and the named columns.
+
+    Samples that have no id get a hash of their content and of their number among equal samples.
+    Equal samples are interchangeable, so these ids do not depend on how the input is laid out.
+    """
+    if "line_id" in samples.columns:
+        return samples.select("line_id", *columns)
+    first, count = F.col("first"), F.col("count")
+    runs = samples.groupBy(*columns).count().withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(_RUN))))
+    copies = runs.repartition(F.xxhash64(*columns, first)).withColumn(
+        "copy", F.explode(F.sequence(first, F.least(first + _RUN - 1, count)))
+    )
+    return copies.select(F.xxhash64(*columns, "copy").alias("line_id"), *columns)
+
+
 def _for_storing(samples: DataFrame, *carry: str) -> DataFrame:
-    """Samples that come from no line get an id here; storing them makes it permanent."""
-    line_id = "line_id" if "line_id" in samples.columns else F.monotonically_increasing_id().alias("line_id")
-    return samples.select(line_id, *SAMPLE_COLUMNS, F.size("ids").alias("width"), *carry)
+    rows = identified(samples, *SAMPLE_COLUMNS, *carry)
+    return rows.select("line_id", *SAMPLE_COLUMNS, F.size("ids").alias("width"), *carry)

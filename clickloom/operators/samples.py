@@ -57,13 +57,18 @@ def assemble_samples(log: Checked, rules: SampleRules = STANDARD_RULES) -> Check
 
 
 def build_daily_samples(log: DataFrame, rules: SampleRules = STANDARD_RULES) -> Checked:
-    """Like ``build_samples``, but also rejects rows whose ``dt`` is no proper day.
+    """Like ``build_samples``, but only ``with_proper_days``."""
+    return with_proper_days(build_samples(log, rules))
+
+
+def with_proper_days(log: Checked) -> Checked:
+    """Also reject the rows whose ``dt`` is no proper day.
 
     The added ``day`` column equals ``dt`` where that is proper and is ``undated`` elsewhere.
     """
-    samples, dt = build_samples(log, rules), F.col("dt")
+    dt = F.col("dt")
     reason = F.when(is_day(dt), F.col("reason")).otherwise("no proper day")
-    return samples.with_rows(samples.rows.withColumns({"day": day_or_undated(dt), "reason": reason}))
+    return log.with_rows(log.rows.withColumns({"day": day_or_undated(dt), "reason": reason}))
 
 
 def replicate(samples: DataFrame, factor: int, rules: SampleRules = STANDARD_RULES) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.jobs import studies, tuning
+from clickloom.jobs import studies, tuning, validation
 from clickloom.jobs.daily import catch_up, refresh_day
 from clickloom.jobs.recovery import rehearse_recovery
 from clickloom.operators.batches import Batch, FileGroups, group_files, store_batch, store_batches, with_batch_ids
@@ -22,7 +22,6 @@ from clickloom.plans.lineage import Scratch, durable, new_folder
 from clickloom.plans.shaping import local_table
 from clickloom.queries.log import DEFAULT_DAY
 from clickloom.settings import IN_LINE_ORDER, STANDARD_SETTINGS, Settings, Training
-from clickloom.sources.impression_log import with_row_ids
 from clickloom.sources.lines import LineTable, TextFile
 from clickloom.sources.model_text import MODEL_COLUMNS, read_model
 from clickloom.sources.tables import Tables
@@ -85,7 +84,7 @@ def train_by_day(spark: SparkSession, tables: str, output: str | None = None) ->
     """The saved model, caught up with the log day by day. With the same ``output``, a rerun learns only new days."""
     data, output = Tables(spark, tables), output or new_folder(spark, "daily-models")
     model = catch_up(
-        with_row_ids(data.log()),
+        data.log_with_ids(),
         VersionedTable(spark, f"{output}/models"),
         Training(blocked_slots=data.blocked_slots()),
         start_model=data.saved_model(),
@@ -98,7 +97,7 @@ def daily_refresh_job(spark: SparkSession, tables: str, output: str | None = Non
     """The daily run from log to metrics, summed up in one row."""
     data = Tables(spark, tables)
     export, trained, result = refresh_day(
-        data.log(),
+        data.log_with_ids(),
         day,
         LineTable(data.read("model_lines"), subfolders=True),
         LineTable(data.read_for_parsing("holdout_lines")),
@@ -143,7 +142,7 @@ def batch_learning_curve(spark: SparkSession, tables: str) -> DataFrame:
 def next_day_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Daily retraining replayed over the log, each day tested before it is learnt, against never retraining."""
     data = Tables(spark, tables)
-    samples = build_daily_samples(with_row_ids(data.log())).accepted()
+    samples = build_daily_samples(data.log_with_ids()).accepted()
     return studies.backtest(samples, data.saved_model(), Training(blocked_slots=data.blocked_slots()))
 
 
@@ -156,10 +155,28 @@ def shard_count_study(spark: SparkSession, tables: str, factors: Sequence[int] =
 def train_with_replication(spark: SparkSession, tables: str, factors: Sequence[int] = (1, 3)) -> DataFrame:
     """How repeating the samples of deep actions changes ranking and calibration."""
     data = Tables(spark, tables)
-    samples = build_samples(with_row_ids(data.log())).accepted()
+    samples = build_samples(data.log_with_ids()).accepted()
     return studies.replication_effect(samples, data.holdout_samples(), factors)
 
 
+def cross_validation_job(
+    spark: SparkSession, tables: str, output: str | None = None, settings: Settings = STANDARD_SETTINGS, folds: int = 5
+) -> DataFrame:
+    """Model quality and its spread from the training files alone; every sample's out-of-fold score is written."""
+    output, training = output or new_folder(spark, "cross-validation"), Training(settings, IN_LINE_ORDER)
+    lines, quarantine = LineTable(Tables(spark, tables).read_for_parsing("train_lines")), f"{output}/quarantine"
+    return validation.cross_validate(spark, lines, f"{output}/scores", folds, training, quarantine=quarantine)
+
+
+def exclusion_rules_study(
+    spark: SparkSession, tables: str, output: str | None = None, split: str = "2025-03-12"
+) -> DataFrame:
+    """What each feature exclusion gains or costs on the days from ``split`` on, after training on those before."""
+    data, output = Tables(spark, tables), output or new_folder(spark, "exclusion-study")
+    training = Training(blocked_slots=data.blocked_slots())
+    return validation.exclusion_effect(data.log_with_ids(), split, training, quarantine=f"{output}/quarantine")
+
+
 def balanced_file_groups(files: Sequence[TextFile]) -> FileGroups:
     """Batches of at most three files that close once they hold a quarter of all bytes."""
     return group_files(files, files_per_batch=3, max_bytes=sum(file.size for file in files) / 4)

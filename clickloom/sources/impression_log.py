@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.feature_lists import parse_feature_list
 from clickloom.plans.shaping import evaluate_once
 from clickloom.sources.checked import Checked
+from clickloom.sources.storage import SCHEME_AND_HOST, Location
 
 LOG_COLUMNS = ("request_id", "pos", "item_feat", "user_feat", "action_type", "dt")
 LOG_SCHEMA = ", ".join(f"{name} string" for name in LOG_COLUMNS) + ", loaded_at timestamp_ntz"
@@ -18,21 +20,28 @@ SIDES = ("item", "user")
 
 def read_log(spark: SparkSession, source: str, day_column: str = "dt") -> DataFrame:
     """The log from a Parquet path or, if ``source`` has no slash, from a catalog table."""
-    log = with_row_ids(spark.read.parquet(source)) if "/" in source else spark.table(source)
+    log = with_row_ids(spark.read.parquet(source), source) if "/" in source else spark.table(source)
     return log.withColumnRenamed(day_column, "dt").withColumns({c: F.col(c).cast("string") for c in LOG_COLUMNS})
 
 
-def with_row_ids(log: DataFrame) -> DataFrame:
-    """Give each row of a log in Parquet files a ``line_id``, from its file's path and its place there.
+def with_row_ids(log: DataFrame, root: str) -> DataFrame:
+    """Give each row of the Parquet log at ``root`` a ``line_id``, from its file's path below that and its place there.
 
-    Log rows have no key. With these ids, a seed gives the same shards however the log is partitioned.
+    Log rows have no key. With these ids, a seed gives the same shards wherever the log lies and
+    however it is partitioned.
     """
-    return log.withColumn("line_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    fixed = re.sub(rf"{SCHEME_AND_HOST}|/[^/]*[*?\[{{].*", "", Location(log.sparkSession, root).uri)
+    inside = F.regexp_replace("_metadata.file_path", f"{SCHEME_AND_HOST}(/[^/]*){{{fixed.count('/')}}}", "")
+    return log.withColumn("line_id", F.xxhash64(inside, "_metadata.row_index"))
 
 
-def scan_day(log: DataFrame, day: str) -> DataFrame:
-    """The six columns that samples need, for one day. Both the filter and the projection reach the scan."""
-    return log.where(F.col("dt") == day).select(*LOG_COLUMNS)
+def scan_day(log: DataFrame, day: str | None) -> DataFrame:
+    """The six columns that samples need, and any ``line_id``, for one day or with ``None`` for all.
+
+    Both the filter and the projection reach the scan.
+    """
+    rows = log if day is None else log.where(F.col("dt") == day)
+    return rows.select(*LOG_COLUMNS, *({"line_id"} & set(log.columns)))
 
 
 def check_log(log: DataFrame) -> Checked:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.impression_log import LOG_SCHEMA
+from clickloom.sources.impression_log import LOG_SCHEMA, with_row_ids
 from clickloom.sources.lines import outside_subfolders
 from clickloom.sources.model_text import MODEL_SCHEMA, check_model_lines, check_states, last_state_wins
 from clickloom.sources.sample_text import check_sample_lines
@@ -42,7 +42,10 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def read_for_parsing(self, name: str) -> DataFrame:
-        """A table of text, spread over all cores if its files are too small to occupy them."""
+        """A table of text, spread over all cores if its files are too small to occupy them.
+
+        No result depends on this: shards and orders follow from ids, never from the partitioning.
+        """
         table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         splits = Location(self.spark, self._path(name)).size() / _SMALLEST_SPLIT_BYTES
         return table.repartition(cores, "_metadata.row_index") if splits < cores else table
@@ -50,6 +53,9 @@ class Tables:
     def log(self) -> DataFrame:
         return self.read_for_parsing("impression_log")
 
+    def log_with_ids(self) -> DataFrame:
+        return with_row_ids(self.log(), self._path("impression_log"))
+
     def train_samples(self) -> DataFrame:
         return self._samples("train_lines")
 
