@@ -11,26 +11,29 @@ from clickloom.functions.calendar import day_or_undated
 from clickloom.jobs.models import ModelSource, folder_of, load_model
 from clickloom.operators.evaluation import evaluate
 from clickloom.operators.samples import build_samples
-from clickloom.operators.scoring import score
+from clickloom.operators.scoring import Scorer
 from clickloom.plans.lineage import Scratch
 from clickloom.settings import STANDARD_RULES, SampleRules
 from clickloom.sources.lines import LineSource, line_source
 from clickloom.sources.sample_text import check_sample_lines
 from clickloom.sources.small_files import write_metrics
-from clickloom.sources.storage import check_outputs, subfolder, write_table
+from clickloom.sources.storage import Paths, check_outputs, subfolder, write_table
 
 
 def evaluate_model(
     spark: SparkSession,
     model: ModelSource,
-    test: LineSource | str,
+    test: LineSource | Paths,
     result_folder: str,
     *,
     has_bias: bool = True,
     quarantine: str | None = None,
     replace: bool = False,
 ) -> Row:
-    """Score held-out samples, write the three-line metrics file and return all metrics."""
+    """Score held-out samples, write the three-line metrics file and return all metrics.
+
+    Several test folders, or a glob pattern, give what one folder with all their lines would give.
+    """
     check_outputs(spark, [result_folder, quarantine], replace, inputs=[folder_of(model), folder_of(test)])
     with Scratch(spark) as scratch, line_source(spark, test).checked(check_sample_lines) as lines:
         weights = load_model(model, scratch, subfolder(quarantine, "model"), replace)
@@ -53,12 +56,12 @@ def score_impressions(
     """Score every valid log row into a table that is partitioned by ``day``, and return that table."""
     check_outputs(log.sparkSession, [table, quarantine], replace, inputs=[folder_of(model)])
     with Scratch(log.sparkSession) as scratch, build_samples(log, rules).cached() as checked:
-        weights = load_model(model, scratch, subfolder(quarantine, "model"), replace)
-        predictions = predictions_by_day(checked.set_aside(subfolder(quarantine, "log"), replace), weights, has_bias)
+        scorer = Scorer.of(load_model(model, scratch, subfolder(quarantine, "model"), replace), has_bias)
+        predictions = predictions_by_day(checked.set_aside(subfolder(quarantine, "log"), replace), scorer)
         return write_table(predictions.hint("rebalance", "day"), table, "day", replace=replace)
 
 
-def predictions_by_day(samples: DataFrame, model: DataFrame, has_bias: bool, carry: Sequence[str] = ()) -> DataFrame:
+def predictions_by_day(samples: DataFrame, scorer: Scorer, carry: Sequence[str] = ()) -> DataFrame:
     """The score of each sample from the log, with what identifies its impression."""
-    scored = score(samples, model, has_bias).select("request_id", "pos", "dt", "label", "p", *carry)
+    scored = scorer.score(samples).select("request_id", "pos", "dt", "label", "p", *carry)
     return scored.withColumn("day", day_or_undated(F.col("dt")))

@@ -26,16 +26,19 @@ def one_variant(models: DataFrame, number: int) -> DataFrame:
     return models.where(F.col("variant") == number).drop("variant")
 
 
-def model_slices(samples: DataFrame, group: str, model: DataFrame) -> DataFrame:
-    """For each group of samples, the model rows that it can use, the bias included.
+def used_ids(samples: DataFrame, *group: str) -> DataFrame:
+    """Each ``feature_id`` that a group of samples uses, the bias included. One in every sample is one row per group."""
+    ids = F.concat(F.array(F.lit(BIAS_ID).cast("bigint")), "ids")
+    return samples.select(*group, F.explode(ids).alias("feature_id")).distinct()
+
 
-    Ids are made distinct within a group before the join, so a feature that is in every sample costs
-    one row per group. Spark broadcasts the model only if it finds it small enough. The join is an
-    outer one so that it never broadcasts the ids, whose number it underestimates after ``explode``.
+def model_slices(used: DataFrame, model: DataFrame) -> DataFrame:
+    """The model rows for each group's ``used_ids``.
+
+    Spark broadcasts the model only if it finds it small enough. The join is an outer one so that
+    it never broadcasts the ids, whose number it underestimates after ``explode``.
     """
-    ids = F.concat(F.array(F.lit(BIAS_ID).cast("bigint")), "ids")
-    wanted = samples.select(group, F.explode(ids).alias("feature_id")).distinct()
-    return evaluate_once(wanted.join(model, "feature_id", "left"), "w").where(F.isnotnull("w"))
+    return evaluate_once(used.join(model, "feature_id", "left"), "w").where(F.isnotnull("w"))
 
 
 def touched_states(reports: DataFrame) -> DataFrame:

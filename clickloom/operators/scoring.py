@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.features import BIAS_ID
 from clickloom.functions.logistic import clamp_margin, sigmoid
 from clickloom.kernels.weights import Weights, index_weights, margins, products
-from clickloom.operators.models import as_variants, model_slices
-from clickloom.plans.lineage import durable
+from clickloom.operators.models import as_variants, model_slices, used_ids
+from clickloom.plans.lineage import cached, durable
 from clickloom.plans.ordering import top_per_group
 from clickloom.plans.shaping import evaluate_once
 
@@ -38,22 +38,82 @@ _BLOCK_BITS = 14
 _Kernel = Callable[[Weights, pa.ListArray, pa.ListArray], pa.Array]
 
 
+class Scorer:
+    """The weights of one or several variants, prepared once and then applied to any number of tables.
+
+    They are counted where they lie, and leave the executors only if they are within the broadcast
+    bound. ``has_bias`` has an entry per variant.
+    """
+
+    def __init__(self, models: DataFrame, has_bias: Sequence[bool]) -> None:
+        spark, self._has_bias = models.sparkSession, list(has_bias)
+        self._shared = self._stored = None
+        with cached(models.where(F.col("w") != 0).select("variant", "feature_id", "w")) as weights:
+            if weights.count() <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+                self._shared = spark.sparkContext.broadcast(index_weights(weights.toArrow(), len(has_bias)))
+            else:
+                self._stored = durable(weights)
+
+    @classmethod
+    def of(cls, model: DataFrame, has_bias: bool = True) -> Scorer:
+        return cls(as_variants([model]), [has_bias])
+
+    def score(self, samples: DataFrame) -> DataFrame:
+        """Add each sample's clamped ``margin`` and its probability ``p`` under the first variant."""
+        scored = self._with_margins(samples).withColumn("margin", clamp_margin(F.col("margins")[0]))
+        return scored.drop("margins").withColumn("p", sigmoid(F.col("margin")))
+
+    def score_variants(self, samples: DataFrame) -> DataFrame:
+        """Add ``scores``, the probability under each variant, in one pass."""
+        scores = F.transform("margins", lambda margin: sigmoid(clamp_margin(margin)))
+        return self._with_margins(samples).withColumn("scores", scores).drop("margins")
+
+    def with_products(self, samples: DataFrame) -> DataFrame:
+        """Add ``products``: the first variant's weight times the value, for each of a sample's features."""
+        return self._with_weighted(samples, products, "products", "array<float>")
+
+    def release(self) -> None:
+        """Free the broadcast weights. Tables that were scored with them can no longer be computed."""
+        if self._shared:
+            self._shared.destroy()
+
+    def _with_margins(self, samples: DataFrame) -> DataFrame:
+        return self._with_weighted(samples, partial(margins, has_bias=self._has_bias), "margins", "array<double>")
+
+    def _with_weighted(self, samples: DataFrame, kernel: _Kernel, name: str, sql_type: str) -> DataFrame:
+        """Add the column that ``kernel`` computes from the weights and the samples' ids and values."""
+        shared, variants = self._shared, len(self._has_bias)
+
+        def on_batch(ids: pa.Array, vals: pa.Array) -> pa.Array:
+            return kernel(shared.value, ids, vals)
+
+        def on_block(block: pa.Table, needed: pa.Table) -> pa.Table:
+            ids, vals = block["ids"].combine_chunks(), block["vals"].combine_chunks()
+            return block.append_column(name, kernel(index_weights(needed, variants), ids, vals))
+
+        if shared:
+            return evaluate_once(samples.withColumn(name, F.arrow_udf(on_batch, sql_type)("ids", "vals")), name)
+
+        # Blocks go by position, so copies of one sample cannot pile up; the checkpoint fixes them.
+        blocks = durable(samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
+        slices = model_slices(used_ids(blocks.withColumnRenamed("block", "for_block"), "for_block"), self._stored)
+        schema = blocks.withColumn(name, F.lit(None).cast(sql_type)).schema
+        return blocks.groupBy("block").cogroup(slices.groupBy("for_block")).applyInArrow(on_block, schema).drop("block")
+
+
 def score(samples: DataFrame, model: DataFrame, has_bias: bool = True) -> DataFrame:
     """Add each sample's clamped ``margin`` and its probability ``p``. Unknown ids weigh nothing."""
-    scored = _with_margins(samples, as_variants([model]), [has_bias])
-    scored = scored.withColumn("margin", clamp_margin(F.col("margins")[0])).drop("margins")
-    return scored.withColumn("p", sigmoid(F.col("margin")))
+    return Scorer.of(model, has_bias).score(samples)
 
 
 def score_variants(samples: DataFrame, models: DataFrame, has_bias: Sequence[bool]) -> DataFrame:
     """Add ``scores``, the probability under each variant, in one pass. ``has_bias`` has an entry per variant."""
-    scores = F.transform("margins", lambda margin: sigmoid(clamp_margin(margin)))
-    return _with_margins(samples, models, has_bias).withColumn("scores", scores).drop("margins")
+    return Scorer(models, has_bias).score_variants(samples)
 
 
 def with_products(samples: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``products``: weight times value for each of a sample's features."""
-    return _with_weighted(samples, as_variants([model]), 1, products, "products", "array<float>")
+    return Scorer.of(model).with_products(samples)
 
 
 def explain_scores(samples: DataFrame, model: DataFrame, features: int) -> DataFrame:
@@ -74,36 +134,3 @@ def explain_scores(samples: DataFrame, model: DataFrame, features: int) -> DataF
     )
     strongest = top_per_group(contributions, "line_id", [F.abs("contribution").desc(), F.asc("feature_id")], features)
     return strongest.select("line_id", "place", "feature_id", "contribution")
-
-
-def _with_margins(samples: DataFrame, models: DataFrame, has_bias: Sequence[bool]) -> DataFrame:
-    kernel = partial(margins, has_bias=list(has_bias))
-    return _with_weighted(samples, models, len(has_bias), kernel, "margins", "array<double>")
-
-
-def _with_weighted(
-    samples: DataFrame, models: DataFrame, variants: int, kernel: _Kernel, name: str, sql_type: str
-) -> DataFrame:
-    """Add the column that ``kernel`` computes from the weights and the samples' ids and values."""
-    spark = samples.sparkSession
-    weights = models.where(F.col("w") != 0).select("variant", "feature_id", "w")
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-    within_reach = weights.limit(limit + 1).toArrow()
-    if len(within_reach) <= limit:
-        shared = spark.sparkContext.broadcast(index_weights(within_reach, variants))
-
-        def on_batch(ids: pa.Array, vals: pa.Array) -> pa.Array:
-            return kernel(shared.value, ids, vals)
-
-        return evaluate_once(samples.withColumn(name, F.arrow_udf(on_batch, sql_type)("ids", "vals")), name)
-
-    def on_block(block: pa.Table, needed: pa.Table) -> pa.Table:
-        ids, vals = block["ids"].combine_chunks(), block["vals"].combine_chunks()
-        return block.append_column(name, kernel(index_weights(needed, variants), ids, vals))
-
-    # Blocks go by position, so copies of one sample cannot pile up; the checkpoint fixes them.
-    blocks = durable(samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
-    slices = model_slices(blocks.withColumnRenamed("block", "for_block"), "for_block", weights)
-    schema = blocks.withColumn(name, F.lit(None).cast(sql_type)).schema
-    return blocks.groupBy("block").cogroup(slices.groupBy("for_block")).applyInArrow(on_block, schema).drop("block")

@@ -14,15 +14,16 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.kernels.learner import Recipe, learn_states, score_then_learn
 from clickloom.operators.batches import Batch, shard_samples
-from clickloom.operators.models import as_variants, average_states, model_slices, reconcile
+from clickloom.operators.models import as_variants, average_states, model_slices, reconcile, used_ids
 from clickloom.plans.lineage import Scratch
-from clickloom.plans.shaping import local_table
+from clickloom.plans.shaping import local_table, union_all
 from clickloom.settings import Settings, Sharding
 from clickloom.sources.model_text import MODEL_COLUMNS, MODEL_SCHEMA
 from clickloom.sources.sample_text import SAMPLE_COLUMNS
@@ -44,15 +45,26 @@ def fit(
 ) -> DataFrame:
     """Continue ``start``, or an empty model, on the batches in turn, all epochs of one before the next.
 
-    The model is stored in ``scratch`` between epochs. The last epoch is returned unevaluated, so
-    that the caller writes it just once, wherever it belongs, before ``scratch`` closes.
+    The features that the batches use are split off once, and only they are stored in ``scratch``
+    between epochs. The last epoch and the untouched rest are returned unevaluated, so that the
+    caller writes them just once, wherever they belong, before ``scratch`` closes.
     """
-    model = start
-    for batch in batches:
-        for epoch in range(1, settings.epochs + 1):
-            stored = model if model is start else scratch.advance(model)
-            model = train_epoch(batch, stored, settings, sharding, epoch)
-    return with_history(local_table(scratch.spark, [], MODEL_SCHEMA) if model is None else model)
+    batches = list(batches)
+    if not batches:
+        return with_history(local_table(scratch.spark, [], MODEL_SCHEMA) if start is None else start)
+    if len(batches) * settings.epochs == 1:
+        return train_epoch(batches[0], start, settings, sharding)
+
+    needs, model, untouched = scratch.store(_needs_of_tasks(batches, sharding), "place"), None, []
+    if start is not None:
+        start, used = with_history(start), needs.select("feature_id").distinct()
+        model = scratch.advance(start.join(used, "feature_id", "left_semi"))
+        untouched.append(start.join(used, "feature_id", "left_anti"))
+    for step, (place, epoch) in enumerate(product(range(len(batches)), range(1, settings.epochs + 1))):
+        stored = _as_variant(scratch.advance(model) if step else model)
+        needed = needs.where(F.col("place") == place).drop("place")
+        model = _train_variants_epoch(batches[place], stored, [Variant(settings)], sharding, epoch, needed)
+    return union_all([model.drop("variant"), *untouched])
 
 
 def fit_variants(batch: Batch, variants: Sequence[Variant], sharding: Sharding, scratch: Scratch) -> DataFrame:
@@ -82,7 +94,8 @@ def train_shards(
     batch: Batch, model: DataFrame | None, settings: Settings, sharding: Sharding, epoch: int = 1
 ) -> DataFrame:
     """Each ``shard``'s state of every feature that it touched in one pass, before any averaging."""
-    return _learn(batch, _as_variant(model), [Variant(settings)], sharding, epoch).select("shard", *MODEL_COLUMNS)
+    tasks = _task_input(batch, _as_variant(model), 1, sharding, epoch)
+    return _learn(batch, tasks, [Variant(settings)], sharding).select("shard", *MODEL_COLUMNS)
 
 
 def progressive_scores(
@@ -90,7 +103,7 @@ def progressive_scores(
 ) -> DataFrame:
     """The ``carry`` columns and label of each sample, with the ``p`` that its shard gave just before learning it."""
     shards, columns = sharding.count(batch.size), [*carry, "label"]
-    tasks = _task_input(batch, _as_variant(model), 1, sharding, 1, carry)
+    tasks = _task_input(batch, _as_variant(model), 1, sharding, 1, carry=carry)
     kernel = partial(score_then_learn, recipe=_recipe(Variant(settings)), shard_count=shards, columns=columns)
     return tasks.mapInArrow(kernel, tasks.select(*columns, F.lit(None).cast("double").alias("p")).schema)
 
@@ -104,9 +117,14 @@ def with_history(model: DataFrame) -> DataFrame:
 
 
 def _train_variants_epoch(
-    batch: Batch, models: DataFrame | None, variants: Sequence[Variant], sharding: Sharding, epoch: int
+    batch: Batch,
+    models: DataFrame | None,
+    variants: Sequence[Variant],
+    sharding: Sharding,
+    epoch: int,
+    needed: DataFrame | None = None,
 ) -> DataFrame:
-    states = _learn(batch, models, variants, sharding, epoch)
+    states = _learn(batch, _task_input(batch, models, len(variants), sharding, epoch, needed), variants, sharding)
     history = [F.sum("updates").alias("updates"), F.max_by("last_batch", F.isnotnull("shard")).alias("last_batch")]
     merged = average_states(states, models, by=["variant"], extra=history)
     for number, variant in enumerate(variants):
@@ -115,33 +133,49 @@ def _train_variants_epoch(
     return merged.drop("shards")
 
 
-def _learn(
-    batch: Batch, models: DataFrame | None, variants: Sequence[Variant], sharding: Sharding, epoch: int
-) -> DataFrame:
+def _learn(batch: Batch, tasks: DataFrame, variants: Sequence[Variant], sharding: Sharding) -> DataFrame:
     recipes, shards = list(map(_recipe, variants)), sharding.count(batch.size)
     kernel = partial(learn_states, recipes=recipes, shard_count=shards, stamp=batch.number)
-    tasks = _task_input(batch, models, len(variants), sharding, epoch)
     return tasks.mapInArrow(kernel, f"variant int, shard int, {MODEL_SCHEMA}, updates bigint, last_batch bigint")
 
 
+def _in_tasks(batch: Batch, variants: int, sharding: Sharding, epoch: int) -> tuple[DataFrame, int]:
+    """The samples with their ``shard``, ``turn`` and ``task``, and the number of tasks, which affects only speed."""
+    shards = sharding.count(batch.size)
+    cores = batch.samples.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, max(cores, math.ceil((batch.size + batch.occurrences) * variants / _UPDATES_PER_TASK)))
+    return shard_samples(batch.samples, shards, sharding.seed, epoch).withColumn("task", F.col("shard") % tasks), tasks
+
+
+def _needs_of_tasks(batches: Sequence[Batch], sharding: Sharding) -> DataFrame:
+    """Each ``feature_id`` that a ``task`` needs in every epoch of the batch at a ``place``."""
+    samples = union_all(
+        _in_tasks(batch, 1, sharding, 1)[0].select(F.lit(place).alias("place"), "task", "ids")
+        for place, batch in enumerate(batches)
+    )
+    return used_ids(samples.repartition("place", "task"), "place", "task")
+
+
 def _task_input(
-    batch: Batch, models: DataFrame | None, variants: int, sharding: Sharding, epoch: int, carry: Sequence[str] = ()
+    batch: Batch,
+    models: DataFrame | None,
+    variants: int,
+    sharding: Sharding,
+    epoch: int,
+    needed: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One partition per task: the starting states that it needs, then its shards' samples in order.
 
-    Spark's sort spills and the learner streams, so no shard has to fit in memory. Which task a
-    shard runs in affects only the speed.
+    Spark's sort spills and the learner streams, so no shard has to fit in memory.
     """
-    shards = sharding.count(batch.size)
-    cores = batch.samples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shards, max(cores, math.ceil((batch.size + batch.occurrences) * variants / _UPDATES_PER_TASK)))
-
-    sharded = shard_samples(batch.samples, shards, sharding.seed, epoch)
-    rows = sharded.select((F.col("shard") % tasks).alias("task"), "shard", "turn", *SAMPLE_COLUMNS, *carry)
+    sharded, tasks = _in_tasks(batch, variants, sharding, epoch)
+    rows = sharded.select("task", "shard", "turn", *SAMPLE_COLUMNS, *carry)
     if models is not None:
-        starts = models.where(F.col("variant") < variants).select("variant", *MODEL_COLUMNS)
-        # Gathering a task's samples first moves one row per sample rather than one per feature.
-        slices = model_slices(rows.repartitionById(tasks, "task"), "task", starts)
+        if needed is None:
+            # Gathering a task's samples first moves one row per sample rather than one per feature.
+            needed = used_ids(rows.repartitionById(tasks, "task"), "task")
+        slices = model_slices(needed, models.where(F.col("variant") < variants).select("variant", *MODEL_COLUMNS))
         # Empty arrays, because converting a long run of null ones to Arrow takes quadratic time.
         rows = rows.unionByName(slices.withColumns({"ids": F.array(), "vals": F.array()}), allowMissingColumns=True)
     return rows.repartitionById(tasks, "task").sortWithinPartitions(F.asc_nulls_first("turn")).drop("task", "turn")

@@ -1,10 +1,12 @@
 """Scoring, once with broadcast weights and once with the join that takes over for large models."""
 
+from unittest import mock
+
 import pytest
 
 from clickloom.operators.evaluation import ablate_slots, compare_models
 from clickloom.operators.models import as_variants, serving_weights
-from clickloom.operators.scoring import BROADCAST_LIMIT_SETTING, explain_scores, score, score_variants
+from clickloom.operators.scoring import BROADCAST_LIMIT_SETTING, Scorer, explain_scores, score, score_variants
 from tests import plain
 from tests.building import SLOT, model_frame, random_samples, sample_frame
 from tests.comparing import assert_same_rows, plan_of
@@ -78,3 +80,13 @@ def test_a_later_model_must_win_outright(spark):
     rows = compare_models(sample_frame(spark, SAMPLES), empty=empty, first=trained, second=trained).collect()
     assert {row.model: row.best for row in rows} == {"empty": False, "first": True, "second": False}
     assert [(row.model_features, row.nonzero, row.auc) for row in rows if row.model == "empty"] == [(0, 0, 0.5)]
+
+
+def test_weights_are_collected_only_within_the_bound(spark, way):
+    model, samples = model_frame(spark, TRAINED).repartition(4), sample_frame(spark, SAMPLES)
+    with mock.patch.object(type(model), "toArrow", autospec=True, side_effect=type(model).toArrow) as collect:
+        scorer = Scorer.of(model)
+        first, second = (scorer.score(samples) for _ in range(2))
+    assert collect.call_count == (way == "broadcast") and "SinglePartition" not in plan_of(first)
+    assert sorted(first.collect()) == sorted(second.collect())
+    scorer.release()

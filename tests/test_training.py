@@ -1,6 +1,7 @@
 """The training operators on small, worked and generated cases."""
 
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from clickloom.operators.batches import store_batch, store_batches
 from clickloom.operators.models import average_states, one_variant
 from clickloom.operators.training import Variant, fit, fit_variants, train_shards
+from clickloom.plans import lineage
 from clickloom.plans.lineage import Scratch
 from clickloom.plans.shaping import local_table
 from clickloom.settings import IN_LINE_ORDER, SHUFFLED, STANDARD_SETTINGS, Settings, Sharding
 from clickloom.sources.model_text import MODEL_COLUMNS, MODEL_SCHEMA, read_model, write_model
+from clickloom.sources.storage import write_table
 from tests import plain
 from tests.building import model_frame, random_samples, sample_frame
 from tests.comparing import assert_continues, assert_same_rows
@@ -110,3 +113,19 @@ def test_a_planted_signal_is_learnt(spark, scratch):
     batch = store_batch(sample_frame(spark, samples[:4000]), scratch)
     model = plain.as_model(fit([batch], None, STANDARD_SETTINGS, SHUFFLED, scratch).collect())
     assert plain.auc(plain.outcomes(samples[4000:], model)) > 0.8
+
+
+def test_features_that_no_batch_touches_are_not_rewritten_between_epochs(spark, scratch):
+    start, settings = START | dict.fromkeys(range(1000, 21_000), (0.5, -3.0, 1.0)), replace(SETTINGS, epochs=2)
+    parts, written = [random_samples(30, seed) for seed in range(3)], []
+    batches = [store_batch(sample_frame(spark, part), scratch) for part in parts]
+
+    def counting(*arguments, **options):
+        table = write_table(*arguments, **options)
+        written.append(table.count())
+        return table
+
+    with mock.patch.object(lineage, "write_table", counting):
+        trained = fit(batches, model_frame(spark, start), settings, IN_LINE_ORDER, scratch)
+    assert_model(trained, plain.fit(parts, start, settings))
+    assert sum(written) < 1000
