@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import deque
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +14,12 @@ from pyspark.sql.types import StructType
 
 from clickloom.sources.storage import Location
 
+# Appended parts are merged this many at a time, and so are the merged ones.
+_FAN_IN = 8
+
+# By table, the folders that writers with ``keep`` have published in this process, and their version numbers.
+_PUBLISHED_HERE: defaultdict[str, dict[str, int]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -29,14 +36,14 @@ class VersionedTable:
     The rows are written first, to a new folder, and then a small record names them. Progress notes
     are in the same record, so data and progress cannot disagree. There is one writer at a time.
 
-    With ``keep``, the writer frees all but that many of the versions that it has published itself.
+    With ``keep``, older versions are freed if this process has published them, also before it
+    opened the table anew. What other processes left is never deleted; ``superseded`` lists it.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int | None = None) -> None:
         if keep is not None and keep < 1:
             raise ValueError(f"keep must be at least 1, not {keep}")
         self.spark, self.root, self._keep = spark, root, keep
-        self._own: deque[tuple[str, str]] = deque()
 
     def numbers(self) -> list[int]:
         """The published versions, oldest first."""
@@ -44,9 +51,8 @@ class VersionedTable:
         return sorted(int(name) for name in names if name.isdigit())
 
     def version(self, number: int) -> Version:
-        record = json.loads(Location(self.spark, self._record_path(number)).read_text())
-        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
-        return Version(number, reader.parquet(f"{self.root}/{record['folder']}"), record["notes"])
+        record = self._record(number)
+        return Version(number, self._read(_folders(record), StructType.fromJson(record["schema"])), record["notes"])
 
     def latest(self) -> Version | None:
         numbers = self.numbers()
@@ -60,16 +66,61 @@ class VersionedTable:
 
     def publish(self, rows: DataFrame, **notes: Any) -> Version:
         """Write the rows as the next version, counted from 1. They may derive from an earlier version."""
+        return self._commit(max(self.numbers(), default=0) + 1, [], rows, notes)
+
+    def append(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], **notes: Any) -> Version:
+        """Publish a version that holds the latest one's parts and these rows, and write only the rows.
+
+        Every eighth time, the last eight parts are rewritten as one through ``merge``, and so on
+        upwards. The number of parts, and of times that a row is written, grow only logarithmically.
+        """
         number = max(self.numbers(), default=0) + 1
+        earlier, due, merged = _folders(self._record(number - 1)) if number > 1 else [], number, []
+        while due % _FAN_IN == 0:
+            earlier, merged, due = earlier[: 1 - _FAN_IN], earlier[1 - _FAN_IN :] + merged, due // _FAN_IN
+        if merged:
+            rows = merge(self._read(merged, rows.schema).unionByName(rows))
+        return self._commit(number, earlier, rows, notes)
+
+    def superseded(self, keep: int) -> list[str]:
+        """The records and folders that none of the last ``keep`` versions needs, for a clean-up job to delete."""
+        numbers = self.numbers()
+        old = numbers[: -max(keep, 1)]
+        needed = {folder for number in numbers[len(old) :] for folder in _folders(self._record(number))}
+        folders = {folder for number in old for folder in _folders(self._record(number))} - needed
+        return [*map(self._record_path, old), *(f"{self.root}/{folder}" for folder in sorted(folders))]
+
+    def _commit(self, number: int, earlier: Sequence[str], rows: DataFrame, notes: dict[str, Any]) -> Version:
         folder = self.write_draft(rows)
-        record = {"folder": folder, "schema": rows.schema.jsonValue(), "notes": notes}
+        record = {"folder": folder, "earlier": earlier, "schema": rows.schema.jsonValue(), "notes": notes}
         Location(self.spark, self._record_path(number)).create_text(json.dumps(record))
-
-        self._own.append((self._record_path(number), f"{self.root}/{folder}"))
-        if self._keep and len(self._own) > self._keep:
-            for path in self._own.popleft():
-                Location(self.spark, path).remove()
+        if self._keep:
+            _PUBLISHED_HERE[self.root][folder] = number
+            self._free_before(number - self._keep + 1)
         return self.version(number)
 
+    def _free_before(self, first_kept: int) -> None:
+        own, numbers = _PUBLISHED_HERE[self.root], self.numbers()
+        for folder, number in own.items():
+            if number < first_kept and number in numbers and self._record(number)["folder"] == folder:
+                Location(self.spark, self._record_path(number)).remove()
+                numbers.remove(number)
+        for folder, number in list(own.items()):
+            # A part stays in every version until it is merged, so the next remaining version decides.
+            heir = min((other for other in numbers if other >= number), default=None)
+            if number < first_kept and folder not in _folders(self._record(heir)):
+                Location(self.spark, f"{self.root}/{folder}").remove()
+                del own[folder]
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _record(self, number: int) -> dict[str, Any]:
+        return json.loads(Location(self.spark, self._record_path(number)).read_text())
+
     def _record_path(self, number: int) -> str:
         return f"{self.root}/published/{number:08d}"
+
+
+def _folders(record: dict[str, Any]) -> list[str]:
+    return [*record.get("earlier", ()), record["folder"]]

@@ -15,14 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from clickloom.sources.versions import Version, VersionedTable
+from clickloom.sources.versions import Version
 
 DELIVERY = "delivery"
+# A whole number that rises with the time at which a row became available to the stream.
+ARRIVAL = "arrival"
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_delivery: int | None = None) -> DataFrame:
-    """The Parquet files that land anywhere in a folder, as a stream."""
-    return _reader(spark, files_per_delivery).schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    """The Parquet files that land anywhere in a folder, as a stream.
+
+    Unless the rows have their own ``arrival``, it is their file's modification time.
+    """
+    rows = _reader(spark, files_per_delivery).schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return rows if ARRIVAL in rows.columns else rows.withColumn(ARRIVAL, modified)
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_delivery: int | None = None) -> DataFrame:
@@ -46,14 +53,11 @@ def for_each_delivery(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def publish_once(table: VersionedTable, number: int, advance: Callable[[DataFrame | None], DataFrame]) -> Version:
-    """Publish ``advance`` of the table's latest rows, unless the table already includes this delivery."""
-    latest = table.latest()
+def includes_delivery(latest: Version | None, number: int) -> bool:
+    """Whether a table's latest version has taken in this delivery already, which is then a replay."""
     if latest and latest.notes[DELIVERY] > number:
-        raise RuntimeError(f"{table.root} is ahead of the stream; has the stream's checkpoint been lost?")
-    if latest and latest.notes[DELIVERY] == number:
-        return latest
-    return table.publish(advance(latest and latest.rows), **{DELIVERY: number})
+        raise RuntimeError("the published table is ahead of the stream; has the stream's checkpoint been lost?")
+    return latest is not None and latest.notes[DELIVERY] == number
 
 
 def _reader(spark: SparkSession, files_per_delivery: int | None) -> DataStreamReader:

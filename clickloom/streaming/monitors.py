@@ -1,7 +1,7 @@
-"""Running summaries of a live system, kept as tables that each delivery is merged into.
+"""Running summaries of a live system, kept as tables to which each delivery appends its own totals.
 
 Their keys never expire and late rows must still count, so the totals live in published tables that
-other jobs can read, and not in a state store.
+other jobs can read, and not in a state store. The parts are merged on reading, and on disk now and then.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from clickloom.plans.shaping import local_table
 from clickloom.settings import STANDARD_RULES, SampleRules
 from clickloom.sources.storage import replace_partitions
 from clickloom.sources.versions import VersionedTable
-from clickloom.streaming.deliveries import DELIVERY, for_each_delivery, publish_once
+from clickloom.streaming.deliveries import DELIVERY, for_each_delivery, includes_delivery
 
 # A running stream keeps this many of its versions, so that slow readers can finish.
 _KEPT_VERSIONS = 10
@@ -42,16 +42,18 @@ class Summary:
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The current rows."""
         latest = self.table(spark, root).latest()
-        return latest.rows if latest else local_table(spark, [], self.schema)
+        return self._merged(latest.rows) if latest else local_table(spark, [], self.schema)
 
     def add(self, table: VersionedTable, part: DataFrame, number: int) -> DataFrame:
-        """Merge one delivery's rows into the table, exactly once, and return the new rows."""
-
-        def merged(stored: DataFrame | None) -> DataFrame:
-            combined = (F.call_function(function, name).alias(name) for name, function in self.merge.items())
-            return part if stored is None else stored.unionByName(part).groupBy(self.key).agg(*combined)
-
-        return publish_once(table, number, merged).rows
+        """Append one delivery's rows to the table, exactly once, and return the current rows."""
+        latest = table.latest()
+        if not includes_delivery(latest, number):
+            latest = table.append(part, self._merged, **{DELIVERY: number})
+        return self._merged(latest.rows)
+
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        combined = (F.call_function(function, name).alias(name) for name, function in self.merge.items())
+        return parts.groupBy(self.key).agg(*combined)
 
 
 SCORE_COUNTS = Summary(

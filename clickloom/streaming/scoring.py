@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.jobs.evaluation import predictions_by_day
-from clickloom.operators.models import serving_weights
 from clickloom.operators.samples import build_samples
-from clickloom.operators.scoring import score
-from clickloom.plans.lineage import durable
+from clickloom.operators.scoring import Scorer
 from clickloom.settings import STANDARD_RULES, SampleRules
 from clickloom.sources.storage import read_if_written, replace_partitions
-from clickloom.sources.versions import VersionedTable
-from clickloom.streaming.deliveries import DELIVERY, for_each_delivery
+from clickloom.sources.versions import Version, VersionedTable
+from clickloom.streaming.deliveries import ARRIVAL, DELIVERY, for_each_delivery
 from clickloom.streaming.training import samples_of_lines
 
 _LINE_SCORES_SCHEMA = "line_id bigint, valid boolean, label int, p double, delivery bigint"
@@ -27,13 +25,13 @@ def stream_line_scores(
     lines: DataFrame, model: DataFrame, root: str, *, has_bias: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Append one row per arriving line to ``root/scores``; an invalid line has a null label and score."""
-    weights = durable(serving_weights(model))
+    scorer = Scorer.of(model, has_bias)
 
     def append(rows: DataFrame, _: int) -> None:
         valid = F.isnull("reason")
         # Invalid lines go through scoring as empty samples, so that a delivery is read only once.
         features = {name: F.when(valid, F.col(name)).otherwise(F.array()) for name in ("ids", "vals")}
-        scored = score(samples_of_lines(rows).rows.drop("line").withColumns(features), weights, has_bias)
+        scored = scorer.score(samples_of_lines(rows).rows.drop("line").withColumns(features))
         outcome = (F.when(valid, F.col(name)).alias(name) for name in ("label", "p"))
         columns = scored.select("line_id", valid.alias("valid"), *outcome, DELIVERY)
         replace_partitions(columns, f"{root}/scores", DELIVERY)
@@ -58,17 +56,25 @@ def stream_predictions(
     """Score each delivery of a log stream with the newest of the models that another job publishes.
 
     A delivery sees one whole version, which its rows in ``root/predictions`` record as
-    ``model_version``. Invalid rows go to ``root/quarantine``.
+    ``model_version``. Versions that have learnt from rows as late as the delivery's first
+    ``arrival`` are passed over, so no row is scored by a model that knows its label, even if the
+    trainer is ahead. Invalid rows go to ``root/quarantine``.
     """
     if not models.numbers():
         raise FileNotFoundError(f"no model has been published in {models.root}")
+    scorers: dict[int, Scorer] = {}
 
     def append(rows: DataFrame, _: int) -> None:
-        newest = models.latest()
         with build_samples(rows, rules).cached() as checked:
             samples = checked.set_aside(f"{root}/quarantine", by=[DELIVERY])
-            predictions = predictions_by_day(samples, newest.rows, has_bias, carry=[DELIVERY])
-            stamped = predictions.withColumn("model_version", F.lit(newest.number))
+            arrived = samples.agg(F.min(ARRIVAL)).first()[0] if ARRIVAL in samples.columns else None
+            version = _newest_before(models, arrived)
+            if version.number not in scorers:
+                while scorers:
+                    scorers.popitem()[1].release()
+                scorers[version.number] = Scorer.of(version.rows, has_bias)
+            predictions = predictions_by_day(samples, scorers[version.number], carry=[DELIVERY])
+            stamped = predictions.withColumn("model_version", F.lit(version.number))
             replace_partitions(stamped, f"{root}/predictions", "day", DELIVERY)
 
     return for_each_delivery(log, root, append, interval)
@@ -77,3 +83,11 @@ def stream_predictions(
 def streamed_predictions(spark: SparkSession, root: str) -> DataFrame:
     """What ``stream_predictions`` has written so far."""
     return read_if_written(spark, f"{root}/predictions", _PREDICTIONS_SCHEMA)
+
+
+def _newest_before(models: VersionedTable, arrival: int | None) -> Version:
+    for version in map(models.version, reversed(models.numbers())):
+        learnt_until = version.notes.get(ARRIVAL)
+        if arrival is None or learnt_until is None or learnt_until < arrival:
+            return version
+    raise RuntimeError(f"every model in {models.root} may have learnt the rows to score; keep more versions")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.operators.batches import store_batch
@@ -16,7 +17,7 @@ from clickloom.sources.checked import Checked
 from clickloom.sources.lines import outside_subfolders
 from clickloom.sources.sample_text import check_sample_lines
 from clickloom.sources.versions import VersionedTable
-from clickloom.streaming.deliveries import DELIVERY, for_each_delivery, publish_once
+from clickloom.streaming.deliveries import ARRIVAL, DELIVERY, for_each_delivery, includes_delivery
 
 
 def samples_of_lines(lines: DataFrame) -> Checked:
@@ -36,8 +37,8 @@ def stream_training(
     """Learn each delivery as one batch and publish the whole model after it in ``model_versions``.
 
     The stream holds sample lines; for a log stream, pass ``build_samples`` as ``to_samples``. The
-    starting model is published as the first version, so readers always find one. Invalid rows go
-    to ``root/quarantine``.
+    starting model is published as the first version, so readers always find one. Each version
+    notes the latest ``arrival`` that it has learnt from. Invalid rows go to ``root/quarantine``.
     """
     spark = stream.sparkSession
     versions = model_versions(spark, root, keep_versions)
@@ -46,14 +47,17 @@ def stream_training(
             versions.publish(fit([], start, training.settings, training.sharding, scratch), **{DELIVERY: -1})
 
     def learn(rows: DataFrame, number: int) -> None:
-        def continued(model: DataFrame | None) -> DataFrame:
+        latest = versions.latest()
+        if includes_delivery(latest, number):
+            return
+        with Scratch(spark) as scratch:
             with to_samples(rows).cached() as checked:
                 samples = checked.set_aside(f"{root}/quarantine", by=[DELIVERY])
                 batch = store_batch(drop_slots(samples, training.blocked_slots), scratch, number)
-            return fit([batch], model, training.settings, training.sharding, scratch)
-
-        with Scratch(spark) as scratch:
-            publish_once(versions, number, continued)
+                arrived = samples.agg(F.max(ARRIVAL)).first()[0] if ARRIVAL in samples.columns else None
+            learnt_until = max({arrived, latest.notes.get(ARRIVAL)} - {None}, default=None)
+            model = fit([batch], latest.rows, training.settings, training.sharding, scratch)
+            versions.publish(model, **{DELIVERY: number, ARRIVAL: learnt_until})
 
     return for_each_delivery(stream, root, learn, interval)
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -13,16 +14,30 @@ from clickloom.sources.lines import LINE_IDS_PER_FILE, LineFolder, TextFile
 from clickloom.sources.sample_text import check_sample_lines
 from clickloom.sources.storage import check_outputs
 from clickloom.sources.versions import VersionedTable
-from tests.building import write_files
+from tests.building import part_files, write_files
 
 
 def test_listing_skips_empty_and_hidden_files_and_subfolders(spark, tmp_path):
-    files = {"b": ["0"], "B": ["1 1:1"], "empty": [], "_SUCCESS": ["0"], ".b": ["0"], "old/a": ["0"], "dt=1/a": ["0"]}
-    folder = write_files(tmp_path, files)
+    files = {"b": ["0"], "B": ["1 1:1"], "empty": [], "_SUCCESS": ["0"], "old/a": ["0"], "dt=1/a": ["0"]}
+    folder = write_files(tmp_path, files | {".gone.crc": ["0"], "_temporary/0/a": ["0"], ".keep": []})
     assert LineFolder(spark, folder).files() == [("B", 6), ("b", 2)]
     assert [file.name for file in LineFolder(spark, folder, subfolders=True).files()] == ["B", "b", "dt=1/a", "old/a"]
 
 
+@pytest.mark.parametrize(("name", "subfolders"), [("_a", False), (".a", False), ("old/_a", True), ("_old/a", True)])
+def test_data_that_spark_would_hide_is_refused_by_name(spark, tmp_path, name, subfolders):
+    folder = write_files(tmp_path, {"b": ["0"], "old/b": ["0"], name: ["1 5:1"]})
+    with pytest.raises(ValueError, match=f"{name.removesuffix('/a')} holds data"):
+        LineFolder(spark, folder, subfolders)
+
+
+def test_carriage_returns_end_lines_unless_a_line_end_is_given(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": ["1 5:1\r", "0 6:1\r1 8:1", "0 9:1"]})
+    for line_end, counts in ((None, (4, 4)), ("\n", (3, 1))):
+        with LineFolder(spark, folder, line_end=line_end).checked(check_sample_lines) as lines:
+            assert (lines.rows.count(), lines.accepted().count()) == counts
+
+
 @pytest.mark.parametrize("split_bytes", [97, 10**6])
 def test_lines_are_numbered_however_files_are_split(spark, tmp_path, set_conf, split_bytes):
     set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
@@ -77,6 +92,32 @@ def test_a_writer_frees_only_its_own_old_versions(spark, tmp_path):
     assert len(list((tmp_path / "data").iterdir())) == 3
 
 
+def test_keep_holds_when_a_table_is_opened_anew_and_the_rest_is_listed(spark, tmp_path):
+    left_by_another = VersionedTable(spark, str(tmp_path)).publish(spark.range(1))
+    for _ in range(4):
+        table = VersionedTable(spark, str(tmp_path), keep=2)
+        table.publish(spark.range(1))
+    assert table.numbers() == [1, 4, 5]
+    record, folder = table.superseded(2)
+    assert record.endswith("00000001") and folder in left_by_another.rows.inputFiles()[0]
+
+
+def test_appending_writes_only_the_new_rows_until_parts_are_merged(spark, tmp_path):
+    def total(parts):
+        return parts.groupBy("id").agg(F.sum("n").alias("n"))
+
+    def stored_rows():
+        return sum(pq.read_metadata(path).num_rows for path in part_files(tmp_path))
+
+    stored = []
+    for size in (1000, *[2] * 8):
+        part = spark.range(size, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
+        latest = VersionedTable(spark, str(tmp_path), keep=2).append(part, total)
+        stored.append(stored_rows())
+    assert stored == [*range(1000, 1013, 2), 2012, 1002]
+    assert dict(total(latest.rows).collect()) == dict.fromkeys(range(1000), 1) | {0: 9, 1: 9}
+
+
 def test_scratch_space_is_shared_and_cleans_up_after_itself(spark):
     def stored():
         return list(Path(shared_folder(spark)).glob("clickloom-scratch-*/*"))

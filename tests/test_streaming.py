@@ -2,8 +2,10 @@
 
 from collections import Counter
 from datetime import datetime
+from unittest import mock
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -151,3 +153,24 @@ def test_a_running_scorer_picks_up_what_a_running_trainer_publishes(spark, root,
         features = [] if row.request_id == "bare" else [(1, 2.0), (2, 1.0), (8, 0.0), (8, 1.0)]
         assert row.p == pytest.approx(plain.predict(model, [(0, 1.0), *features]))
         assert row.request_id != "late" or model != START
+
+
+def test_a_scorer_that_lags_behind_passes_over_models_that_know_its_labels(spark, root, land):
+    models = model_versions(spark, f"{root}/trainer")
+    for rows in LOG_DELIVERIES:
+        log = land("impression_log", rows)
+        stream_training(log, f"{root}/trainer", model_frame(spark, START), to_samples=build_samples).awaitTermination()
+        scoring.stream_predictions(log, models, f"{root}/scorer").awaitTermination()
+    used = scoring.streamed_predictions(spark, f"{root}/scorer").select("delivery", "model_version").collect()
+    assert set(used) == {(0, 1), (1, 2)} and models.numbers() == [1, 2, 3]
+
+
+def test_three_deliveries_on_one_model_broadcast_it_once(spark, root, tmp_path):
+    inbox, schema = f"{tmp_path}/inbox", SCHEMAS["impression_log"]
+    local_table(spark, LOG_DELIVERIES[0] * 3, schema).coalesce(3).write.parquet(inbox)
+    models = model_versions(spark, f"{root}/trainer")
+    models.publish(model_frame(spark, START))
+    with mock.patch.object(SparkContext, "broadcast", autospec=True, side_effect=SparkContext.broadcast) as broadcast:
+        scoring.stream_predictions(arriving_files(spark, inbox, schema, 1), models, root).awaitTermination()
+    assert {row.delivery for row in scoring.streamed_predictions(spark, root).collect()} == {0, 1, 2}
+    assert broadcast.call_count == 1
