@@ -13,7 +13,8 @@ from clickloom.jobs.evaluation import evaluate_model, score_impressions
 from clickloom.jobs.sample_table import SampleTable
 from clickloom.jobs.samples import export_samples
 from clickloom.jobs.training import TrainingReport, train_and_evaluate
-from clickloom.session import build_session
+from clickloom.jobs.validation import cross_validate, evaluate_by_week
+from clickloom.session import HIVE_CATALOG, build_session
 from clickloom.settings import STANDARD_SETTINGS, Sharding, Training
 from clickloom.sources.impression_log import read_log
 from clickloom.sources.small_files import read_blocklist, read_settings
@@ -27,12 +28,14 @@ _ARGUMENTS = {
     "log": {"help": "the impression log: a Parquet path or a catalog table"},
     "day": {"help": "a day, written yyyy-MM-dd"},
     "train": {"help": "folder of training sample files"},
-    "test": {"help": "folder of held-out sample files"},
+    "test": {"nargs": "+", "help": "folders of held-out sample files, or glob patterns for them"},
     "model": {"help": "folder of a saved model"},
     "output": {"help": "folder to write"},
     "--day-column": {"default": "dt", "help": "the log's column that holds the day (default: dt)"},
+    "--hive": {"action": "store_true", "help": "look the log's table up in the Hive metastore of hive-site.xml"},
     "--days": {"nargs": "+", "help": "rebuild these days, whether or not they have new rows"},
     "--factor": {"type": int, "default": 1, "help": "copies of each deep action's sample (default: 1)"},
+    "--folds": {"type": int, "default": 5, "help": "number of folds that the files are dealt to (default: 5)"},
     "--settings": {"help": "file of key=value learning settings (default: the standard settings)"},
     "--blocklist": {"help": "file of slots to leave out of training, one per line"},
     "--start-model": {"help": "folder of a model to continue (default: start empty)"},
@@ -41,20 +44,23 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "default": 1, "help": "most files in a batch (default: 1)"},
     "--max-batch-bytes": {"type": int, "help": "close a batch once it holds this many bytes"},
     "--versions": {"help": "folder for a model version per batch, from which a stopped run resumes"},
-    "--test": {"help": "folder of held-out sample files (default: no evaluation)"},
+    "--test": {"nargs": "+", "help": "folders or glob patterns of held-out sample files (default: no evaluation)"},
     "--metrics": {"help": "folder for the metrics file; goes with --test"},
     "--no-bias": {"action": "store_true", "help": "the model was trained without the bias feature"},
     "--quarantine": {"help": "folder for invalid input (default: fail on it)"},
     "--replace": {"action": "store_true", "help": "replace existing outputs instead of refusing them"},
 }
-_LEARNING = ("--settings", "--blocklist", "--start-model", "--seed", "--samples-per-shard")
+_READING = ("--day-column", "--hive")
+_FROM_SCRATCH = ("--settings", "--blocklist", "--seed", "--samples-per-shard")
+_LEARNING = (*_FROM_SCRATCH, "--start-model")
 _WRITING = ("--quarantine", "--replace")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its report as JSON."""
     options = _parser().parse_args(arguments)
-    print(json.dumps(options.job(SparkSession.getActiveSession() or build_session(), options)))
+    catalog = HIVE_CATALOG if getattr(options, "hive", False) else None
+    print(json.dumps(options.job(SparkSession.getActiveSession() or build_session(options=catalog), options)))
 
 
 def _parser() -> ArgumentParser:
@@ -68,13 +74,15 @@ def _parser() -> ArgumentParser:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
     batching = ("--files-per-batch", "--max-batch-bytes", "--versions")
-    add("samples", _samples, "log", "day", "output", "--day-column", "--factor", *_WRITING)
-    add("sample-table", _sample_table, "log", "output", "--day-column", "--days")
+    add("samples", _samples, "log", "day", "output", *_READING, "--factor", *_WRITING)
+    add("sample-table", _sample_table, "log", "output", *_READING, "--days")
     add("train", _train, "train", "output", *_LEARNING, *batching, "--test", "--metrics", *_WRITING)
     add("evaluate", _evaluate, "model", "test", "output", "--no-bias", *_WRITING)
-    add("score", _score, "log", "model", "output", "--day-column", "--no-bias", *_WRITING)
-    add("daily", _daily, "log", "day", "test", "output", "--day-column", *_LEARNING)
-    add("catch-up", _catch_up, "log", "output", "--day-column", *_LEARNING, "--quarantine")
+    add("evaluate-weeks", _evaluate_weeks, "log", "model", "output", *_READING, "--no-bias", *_WRITING)
+    add("cross-validate", _cross_validate, "train", "output", "--folds", *_FROM_SCRATCH, *_WRITING)
+    add("score", _score, "log", "model", "output", *_READING, "--no-bias", *_WRITING)
+    add("daily", _daily, "log", "day", "test", "output", *_READING, *_LEARNING)
+    add("catch-up", _catch_up, "log", "output", *_READING, *_LEARNING, "--quarantine")
     return parser
 
 
@@ -112,6 +120,20 @@ def _evaluate(spark: SparkSession, options: Namespace) -> Report:
     return evaluate_model(spark, *folders, has_bias=not options.no_bias, **_writing(options)).asDict()
 
 
+def _evaluate_weeks(spark: SparkSession, options: Namespace) -> Report:
+    """Write a sample folder for each day of the log, and evaluate a saved model on each week and on all days."""
+    reading = {"has_bias": not options.no_bias, "day_column": options.day_column}
+    results = evaluate_by_week(spark, options.log, options.model, options.output, **reading, **_writing(options))
+    return {"test_sets": [row.asDict() for row in results.collect()]}
+
+
+def _cross_validate(spark: SparkSession, options: Namespace) -> Report:
+    """Test each fold of the training files with a model trained on the others, and write all scores."""
+    training = _training(spark, options)
+    results = cross_validate(spark, options.train, options.output, options.folds, training, **_writing(options))
+    return {"folds": [row.asDict() for row in results.collect()]}
+
+
 def _score(spark: SparkSession, options: Namespace) -> Report:
     """Score the whole log with a saved model, into a table divided by day."""
     log, has_bias = _log(spark, options), not options.no_bias

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 
 from clickloom.jobs.evaluation import score_impressions
 from clickloom.jobs.models import purge_model
+from clickloom.jobs.validation import evaluate_by_week
 from clickloom.operators import evaluation
 from clickloom.operators.log_reports import rerank_requests
 from clickloom.operators.models import rederive_weights
+from clickloom.operators.ranking import replay_requests
 from clickloom.operators.samples import build_samples
 from clickloom.operators.scoring import explain_scores, score
 from clickloom.plans.lineage import durable, new_folder
 from clickloom.settings import STANDARD_SETTINGS
+from clickloom.sources.lines import LineTable
 from clickloom.sources.storage import write_table
 from clickloom.sources.tables import Tables
 
@@ -43,6 +47,23 @@ def request_top_items(spark: SparkSession, tables: str, items: int = 3) -> DataF
     return rerank_requests(data.log(), data.saved_model(), items)
 
 
+def rerank_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the saved model would put the positives of the logged requests nearer the top than they were shown."""
+    data = Tables(spark, tables)
+    return replay_requests(data.log(), data.saved_model())
+
+
+def evaluate_folders_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The saved model on daily sample folders, week by week and on all days, with the log in the session's catalog."""
+    data, output = Tables(spark, tables), output or new_folder(spark, "weekly-evaluation")
+    name, model = f"impression_log_{uuid.uuid4().hex}", LineTable(data.read("model_lines"), subfolders=True)
+    data.log().createTempView(name)
+    try:
+        return evaluate_by_week(spark, name, model, output, quarantine=f"{output}/quarantine")
+    finally:
+        spark.catalog.dropTempView(name)
+
+
 def score_explanations(spark: SparkSession, tables: str, features: int = 3) -> DataFrame:
     """The features that move each held-out prediction most."""
     data = Tables(spark, tables)

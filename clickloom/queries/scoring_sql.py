@@ -51,6 +51,52 @@ SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY p DESC, i
 FROM (SELECT request_id, item_key, max(p) AS p FROM scored GROUP BY ALL) QUALIFY place <= 3""",
 )
 
+SHOWN_AGAINST_MODEL_ORDER = statement(
+    LOG_SAMPLES,
+    SAVED_WEIGHTS,
+    """
+listed_samples AS (
+    FROM log_samples WHERE request_id IS NOT NULL AND regexp_full_match(pos, '[0-9]{1,9}')
+    QUALIFY count(DISTINCT label) OVER (PARTITION BY request_id) = 2
+),
+listed_features AS (SELECT * FROM log_features WHERE place >> 32 < 3)""",
+    scores_of("listed"),
+    """
+orderings AS (SELECT unnest(['shown', 'model']) AS ordering),
+ranked AS (
+    SELECT *, 1 / log2(1 + row_number() OVER (request ORDER BY sort_key)) AS worth,
+           1 / log2(1 + row_number() OVER (request ORDER BY label DESC)) AS best_worth,
+           sort_key = min(sort_key) OVER request AS on_top
+    FROM (SELECT *, if(ordering = 'shown', pos::DOUBLE, -p) AS sort_key FROM scored, orderings)
+    WINDOW request AS (PARTITION BY ordering, request_id)
+),
+requests AS (
+    SELECT ordering, request_id, count(*) AS size, sum(label * shared_worth) / sum(label * best_worth) AS gain,
+           avg(label) FILTER (on_top) AS top_share
+    FROM (SELECT *, avg(worth) OVER (PARTITION BY ordering, request_id, sort_key) AS shared_worth FROM ranked)
+    GROUP BY ALL
+)""",
+    """
+SELECT ordering, count(request_id) AS requests, coalesce(sum(size), 0)::BIGINT AS samples, avg(gain) AS ndcg,
+       avg(top_share) AS top_rate
+FROM orderings LEFT JOIN requests USING (ordering) GROUP BY ordering""",
+)
+
+METRICS_PER_WEEK = statement(
+    LOG_SAMPLES,
+    SAVED_WEIGHTS,
+    scores_of("log"),
+    """
+tested AS (
+    SELECT unnest(['all', strftime(date_trunc('week', TRY_CAST(dt AS DATE)), '%Y-%m-%d')]) AS test_set, dt, p, label
+    FROM scored WHERE dated
+)""",
+    metrics_of("tested", "test_set"),
+    """
+SELECT * EXCLUDE (log_loss, mean_p)
+FROM (SELECT test_set, count(DISTINCT dt) AS days FROM tested GROUP BY test_set) JOIN metrics USING (test_set)""",
+)
+
 STRONGEST_CONTRIBUTIONS = statement(
     HOLDOUT_SAMPLES,
     SAVED_MODEL,

@@ -19,6 +19,9 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Options under which table names are looked up in a Hive metastore and not only in the session.
+HIVE_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``options`` and ``spark-submit`` can override the recommended settings."""

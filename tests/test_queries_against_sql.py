@@ -48,6 +48,8 @@ CASES = {
     models.shard_disagreement: models_sql.SHARD_DISAGREEMENT,
     models.warm_start_jumps: models_sql.WEIGHT_JUMPS,
     scoring.score_samples: scoring_sql.HOLDOUT_SCORES,
+    scoring.evaluate_folders_job: scoring_sql.METRICS_PER_WEEK,
+    scoring.rerank_replay: scoring_sql.SHOWN_AGAINST_MODEL_ORDER,
     scoring.score_log: scoring_sql.LOG_SCORES,
     scoring.request_top_items: scoring_sql.BEST_ITEMS_PER_REQUEST,
     scoring.score_explanations: scoring_sql.STRONGEST_CONTRIBUTIONS,
@@ -80,12 +82,20 @@ ON_ODD_ROWS = [
     models.top_weights_named,
     models.stale_feature_expiry,
     scoring.request_top_items,
+    scoring.rerank_replay,
     scoring.auc_gain_interval,
     served.request_auc,
 ]
 
-# The reports that have rows even when the tables have none.
-ON_NO_ROWS = [scoring.model_comparison, scoring.auc_gain_interval, served.request_auc, served.operating_points]
+# The reports for which tables without rows are a case of their own.
+ON_NO_ROWS = [
+    scoring.model_comparison,
+    scoring.auc_gain_interval,
+    scoring.rerank_replay,
+    scoring.evaluate_folders_job,
+    served.request_auc,
+    served.operating_points,
+]
 
 
 @pytest.fixture(scope="module")
