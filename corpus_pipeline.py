@@ -7,6 +7,8 @@ at the first stage. Extra columns pass through until packing, and an empty table
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from clickloom.llm.quality_rules import drop_low_quality, plan_cascade
 from clickloom.llm.queries import TOXIC, pack_for_training, read_table, training_labels
 from clickloom.llm.toxicity import drop_toxic, learn_lexicon
 from clickloom.plans.lineage import Scratch, new_folder
+from clickloom.session import build_session
 from clickloom.sources.storage import write_table
 
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in filters:
             docs = scratch.advance(stage(spark, docs, sf_dir))
         return write_table(last(spark, docs, sf_dir), output or new_folder(spark, "sequences"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
