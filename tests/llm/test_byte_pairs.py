@@ -74,7 +74,8 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, tables):
 
     def digests(text):
         ids = encode(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = [(row["doc_id"], *digests(row["text"] or "")) for row in table_rows(tables, "documents")]
     assert_same_rows(queries.token_round_trip(spark, tables), expected)

@@ -49,7 +49,7 @@ def test_ties_go_to_the_rightmost_position(spark):
 
 def test_a_shared_run_of_the_guaranteed_length_is_found_at_its_place(spark):
     runs = [prose(seed, 6) for seed in range(50)]
-    texts = [f"{prose(f'{at} {lead}', lead)} {run} {prose(-at, lead)}" for at, run in enumerate(runs) for lead in (9, 20)]
+    texts = [f"{prose(run + str(lead), lead)} {run} {prose(str(lead) + run, 5)}" for run in runs for lead in (9, 20)]
     rows = sorted(fingerprint_documents(documents(spark, enumerate(texts))).collect())
     for first, second in zip(rows[::2], rows[1::2]):
         assert {(value, at + 11) for value, at in first.marks if 9 <= at <= 12} & set(second.marks)

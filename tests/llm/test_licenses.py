@@ -14,6 +14,7 @@ def test_only_the_wording_matters(spark):
     british = TEXTS["MIT"].replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace(" and ", " & ")
     commented = textwrap.indent(textwrap.fill(british.upper().replace('"', "“"), 50), " * ")
     lettered = TEXTS["BSD-3-Clause"].replace("1.", "(a)").replace("2.", "*").replace("3.", "iii)")
+    notices = "# SPDX-License-Identifier: GPL-2.0\nLicenced under CC BY 4.0"
     cases = [
         *((text, name, [name]) for name, text in TEXTS.items()),
         (f"/* The MIT Licence (MIT)\r\n * Copyright (c) 2031 Ada Example\r\n{commented}\n */", "MIT", ["MIT"]),
@@ -21,7 +22,7 @@ def test_only_the_wording_matters(spark):
         (TEXTS["MIT"].replace("free of charge", "for a fee"), None, []),
         (TEXTS["MIT"] + "Except on Sundays.", None, []),
         (f"{prose(1)}\n\n{TEXTS['MPL-2.0']}\n\n{prose(2)}", None, ["MPL-2.0"]),
-        (f"{prose(3, 50_000)}\n# SPDX-License-Identifier: GPL-2.0\nLicenced under CC BY 4.0", None, ["CC-BY-4.0", "GPL-2.0"]),
+        (f"{prose(3, 50_000)}\n{notices}", None, ["CC-BY-4.0", "GPL-2.0"]),
         ("This work is not licensed under the MIT License.", None, []),
         *((text, None, []) for text in ODD_TEXTS),
     ]
