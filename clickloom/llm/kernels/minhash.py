@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
@@ -77,12 +77,19 @@ def each_tile(
     return (pa.record_batch(list(zip(*some)), schema) for some in batched(results, 5000))
 
 
+def verified_followers(tile: list[tuple], width: int, threshold: float) -> Iterator[tuple]:
+    """Each follower in a block with its family: the block's leader if they are similar enough, else itself."""
+    _, ids, leads, texts, *_ = zip(*tile)
+    leader, are_similar = ids[leads.index(True)], _similarity_test(ids, texts, width, threshold)
+    for block, doc, is_leader, _, *others in tile:
+        if not is_leader:
+            yield doc, leader if are_similar(doc, leader) else doc, block, *others
+
+
 def verified_links(tile: list[tuple], width: int, threshold: float) -> Iterator[tuple[int, int]]:
     """The requested pairs that are similar enough, except those that are already connected."""
     _, ids, families, partners, texts = zip(*tile)
-    shingles, weights, sizes = weighted_shingles(pa.array(texts, pa.large_string()), width)
-    bounds = offsets_of(sizes)
-    weighted = {doc: (shingles[start:end], weights[start:end]) for doc, start, end in zip(ids, bounds, bounds[1:])}
+    are_similar = _similarity_test(ids, texts, width, threshold)
     family_of, merged_into = dict(zip(ids, families)), {}
 
     def root(doc: int) -> int:
@@ -92,7 +99,7 @@ def verified_links(tile: list[tuple], width: int, threshold: float) -> Iterator[
 
     for doc, others in zip(ids, partners):
         for other in others:
-            if root(doc) != root(other) and probability_jaccard(weighted[doc], weighted[other]) >= threshold - 1e-9:
+            if root(doc) != root(other) and are_similar(doc, other):
                 merged_into[root(doc)] = root(other)
                 yield doc, other
 
@@ -120,3 +127,11 @@ def promising_pairs(tile: list[tuple], rows_per_band: int, least_agreement: floa
                 requests[meeting, at].append(ids[other])
                 requests.setdefault((meeting, other), [])
     return ((list(meeting), ids[at], families[at], partners) for (meeting, at), partners in requests.items())
+
+
+def _similarity_test(ids: Sequence[int], texts: Sequence[str], width: int, threshold: float) -> Callable[..., bool]:
+    shingles, weights, sizes = weighted_shingles(pa.array(texts, pa.large_string()), width)
+    bounds = offsets_of(sizes)
+    weighted = {doc: (shingles[start:end], weights[start:end]) for doc, start, end in zip(ids, bounds, bounds[1:])}
+    # The margin keeps rounding from losing a pair that lies exactly on the threshold.
+    return lambda first, second: probability_jaccard(weighted[first], weighted[second]) >= threshold - 1e-9

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.llm.corpus import whole_text
 from clickloom.llm.groups import connected_components, join_totals
-from clickloom.llm.kernels.minhash import each_tile, promising_pairs, signatures, verified_links
+from clickloom.llm.kernels.minhash import each_tile, promising_pairs, signatures, verified_followers, verified_links
 from clickloom.plans.lineage import Scratch, durable
 
 _BAND_BITS = 8
@@ -38,8 +38,8 @@ _ROW_BYTES = 2048
 class MinHashing:
     """The defaults miss a pair at the threshold about once in 15,000 times, and closer pairs far less often.
 
-    ``block_bytes`` of text, or ``tile_rows`` signatures, are what one side of a comparison holds on
-    average. They bound a task's memory and do not affect the result.
+    One side of a comparison is expected to hold at most ``block_bytes`` of text, or ``tile_rows``
+    signatures. They bound a task's memory and do not affect the result.
     """
 
     shingle_words: int = 5
@@ -76,19 +76,17 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashing = MinHashing())
     )
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.store(_sign(texts, settings))
-        digests = signed.select("doc_id", "digest")
-        copies = scratch.store(join_totals(digests, "digest", {"node": F.min("doc_id")}, ["doc_id"]).drop("digest"))
-        originals = signed.join(copies.where(F.col("doc_id") != F.col("node")), "doc_id", "left_anti")
-        candidates = scratch.store(_candidates(scratch.store(originals), texts, settings))
-
-        followers = scratch.store(_in_blocks(scratch.store(_leaders(candidates)), settings))
-        to_leaders = scratch.store(_verify(_leader_requests(followers), candidates, settings))
-        families = scratch.store(_families(candidates, followers, to_leaders))
-        requests = _outsider_requests(scratch.store(_mixed_buckets(families)), families, settings)
-        classes = connected_components(to_leaders.union(_verify(requests, candidates, settings)), scratch)
-
-        # Both sides are stored tables, so adaptive execution splits the copies of one original.
-        classified = copies.join(classes, "node", "left")
+        least = F.min(F.struct("doc_id", "signature")).alias("least")
+        originals = scratch.store(signed.groupBy("digest").agg(least).select("digest", "least.*"))
+        candidates = scratch.store(_candidates(originals.drop("digest"), texts, settings))
+        families = scratch.store(_families(candidates, settings))
+        requests = _outsider_requests(families, scratch.store(_mixed_buckets(families)), settings)
+        links = families.select("doc_id", "family").union(_verify(requests, candidates, settings))
+        classes = connected_components(links, scratch)
+
+        roots = originals.withColumnRenamed("doc_id", "node").join(classes, "node", "left")
+        # Both sides of this join are shuffled as they are, so adaptive execution splits a hot digest.
+        classified = signed.select("doc_id", "digest").join(roots, "digest")
         return durable(classified.select("doc_id", F.coalesce("root", "node").alias("class_id")))
 
 
@@ -127,7 +125,7 @@ def _candidates(originals: DataFrame, texts: DataFrame, settings: MinHashing) ->
         join_totals(members, "bucket", {"size": F.count("*")}, ["doc_id"], having=F.col("size") > 1)
         .groupBy("doc_id")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("centrality"))
-        .join(originals.withColumnRenamed("digest", "signed_digest"), "doc_id")
+        .join(originals, "doc_id")
         .join(texts, "doc_id")
         .groupBy("doc_id")
         .agg(F.max_by(F.struct("buckets", "centrality", "signature", "text"), "digest").alias("candidate"))
@@ -146,50 +144,50 @@ def _part_of(total: Column, size: int) -> tuple[Column, Column]:
     return parts, F.pmod(F.xxhash64("doc_id"), parts)
 
 
-def _leaders(candidates: DataFrame) -> DataFrame:
-    members = candidates.select("doc_id", "load", "centrality", F.explode("buckets").alias("bucket"))
-    led = join_totals(members, "bucket", {"best": F.min(_prominence())}, ["doc_id"])
-    return led.groupBy("doc_id", "load").agg(F.min("best")["doc_id"].alias("leader"))
-
-
-def _in_blocks(leaders: DataFrame, settings: MinHashing) -> DataFrame:
-    """Cut each leader's followers into blocks. Similar texts share a block, so verification moves few of them."""
-    sized = join_totals(leaders, "leader", {"total": F.sum("load")}, ["doc_id"])
-    _, part = _part_of(F.col("total"), settings.block_bytes)
-    return sized.select("doc_id", "leader", F.xxhash64("leader", part).alias("block"))
-
-
-def _leader_requests(followers: DataFrame) -> DataFrame:
-    asking = followers.where(F.col("doc_id") != F.col("leader")).withColumn("tile", F.array("block"))
-    requests = asking.select("tile", "doc_id", F.col("doc_id").alias("family"), F.array("leader").alias("partners"))
-    return requests.union(asking.select("tile", "leader", "leader", F.array()))
-
+def _families(candidates: DataFrame, settings: MinHashing) -> DataFrame:
+    """Each candidate's ``family``, which is its leader if the two are similar enough and else itself.
 
-def _families(candidates: DataFrame, followers: DataFrame, to_leaders: DataFrame) -> DataFrame:
-    known = candidates.join(followers, "doc_id").join(to_leaders, "doc_id", "left")
-    family = F.coalesce("partner", "doc_id").alias("family")
-    return known.select("doc_id", family, "block", "centrality", "buckets", "signature")
+    A leader has fewer followers than its centrality, which tells into how many blocks to cut them.
+    Similar texts thus share a ``block``, and the leader's text goes to each of its blocks once.
+    """
+    members = candidates.select("doc_id", "load", "centrality", F.explode("buckets").alias("bucket"))
+    leader = F.col("best.doc_id")
+    _, part = _part_of(-F.col("best.order").cast("double") * F.col("load"), settings.block_bytes)
+    roles = F.stack(F.lit(2), "doc_id", F.lit(False), leader, F.lit(True)).alias("doc_id", "leads")
+    tiles = (
+        join_totals(members, "bucket", {"best": F.min(_prominence())}, ["doc_id"])
+        .groupBy("doc_id", "load")
+        .agg(F.min("best").alias("best"))
+        .select(F.xxhash64(leader, part).alias("tile"), roles)
+        .distinct()
+        .join(candidates, "doc_id")
+        .select("tile", "doc_id", "leads", "text", "buckets", "signature")
+    )
+    follow = partial(verified_followers, width=settings.shingle_words, threshold=settings.threshold)
+    schema = "doc_id bigint, family bigint, block bigint, buckets array<bigint>, signature binary"
+    return _map_tiles(tiles, follow, schema)
 
 
 def _mixed_buckets(families: DataFrame) -> DataFrame:
-    """The members of buckets with several families. An ``outsider`` is not of the most central member's family."""
-    members = families.select("doc_id", "family", "centrality", F.explode("buckets").alias("bucket"))
-    totals = {"main": F.min_by("family", _prominence()), "mixed": F.min("family") != F.max("family")}
-    mixed = join_totals(members, "bucket", totals, ["doc_id"], having=F.col("mixed"))
-    return mixed.select("bucket", "doc_id", (F.col("family") != F.col("main")).alias("outsider"))
+    """The buckets with several families: the largest as ``main``, its ``insiders`` and all ``outsiders``."""
+    sizes = families.select(F.explode("buckets").alias("bucket"), "family").groupBy("bucket", "family").count()
+    main = F.max_by("family", F.struct("count", "family")).alias("main")
+    counts = F.max("count").alias("insiders"), (F.sum("count") - F.max("count")).alias("outsiders")
+    return sizes.groupBy("bucket").agg(main, *counts).where(F.col("outsiders") > 0)
+
 
+def _outsider_requests(families: DataFrame, mixed: DataFrame, settings: MinHashing) -> DataFrame:
+    """Let each part of a bucket's outsiders meet itself and all later parts. The main family's parts come last.
 
-def _outsider_requests(mixed: DataFrame, families: DataFrame, settings: MinHashing) -> DataFrame:
-    """Let each part of a bucket's outsiders meet itself and all later parts. The main family's parts come last."""
-    outsider = F.col("outsider")
-    totals = {"outsiders": F.count_if(outsider), "insiders": F.count_if(~outsider)}
+    ``mixed`` is a stored table, so that adaptive execution can split a hot bucket in the join.
+    """
+    outsider, part, other = F.col("family") != F.col("main"), F.col("part"), F.col("other")
     outer_parts, outer_part = _part_of(F.col("outsiders"), settings.tile_rows)
     inner_parts, inner_part = _part_of(F.col("insiders"), settings.tile_rows)
-    part, other = F.col("part"), F.col("other")
     met = F.sequence(F.lit(0), outer_parts + F.when(outsider, inner_parts).otherwise(0) - 1)
     tiles = (
-        join_totals(mixed, "bucket", totals, ["doc_id"])
-        .join(families, "doc_id")
+        families.withColumn("bucket", F.explode("buckets"))
+        .join(mixed, "bucket")
         .withColumn("part", F.when(outsider, outer_part).otherwise(outer_parts + inner_part))
         .withColumn("other", F.explode(met))
         .select(
@@ -205,7 +203,7 @@ def _outsider_requests(mixed: DataFrame, families: DataFrame, settings: MinHashi
 
 def _verify(requests: DataFrame, candidates: DataFrame, settings: MinHashing) -> DataFrame:
     """Links between ``doc_id`` and ``partner``. A text goes to a tile once, however many pairs it has there."""
-    merged = requests.groupBy("tile", "doc_id", "family").agg(F.flatten(F.collect_set("partners")).alias("partners"))
+    merged = requests.groupBy("tile", "doc_id", "family").agg(F.flatten(F.collect_list("partners")).alias("partners"))
     tiles = merged.join(candidates, "doc_id").select("tile", "doc_id", "family", "partners", "text")
     verify = partial(verified_links, width=settings.shingle_words, threshold=settings.threshold)
     return _map_tiles(tiles, verify, "doc_id bigint, partner bigint")
