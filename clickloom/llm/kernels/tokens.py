@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain
@@ -18,9 +19,9 @@ from clickloom.llm.kernels.texts import offsets_of, slices
 # The pre-tokens of byte-level BPE vocabularies: no token crosses the border of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 8 * 2**20
 _MEMORY_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 500
 _FIRST_BYTE_LETTER = 0x100
 
 WordEncoder = Callable[[Sequence[str]], np.ndarray]
@@ -54,6 +55,16 @@ def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(borders, offsets)
 
 
+def _in_runs(words: Sequence[str]) -> list[str]:
+    """Join neighbouring words wherever a pre-token ends between them anyway. Long strings encode faster."""
+    runs = []
+    for word in filter(None, words):
+        if not runs or word[0] != " " or runs[-1][-1][-1].isspace():
+            runs.append([])
+        runs[-1].append(word)
+    return list(map("".join, runs))
+
+
 class TextEncoder:
     """Encodes texts through a function of words, remembering a bounded amount of its answers."""
 
@@ -78,7 +89,7 @@ class TextEncoder:
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         """The tokens cover the words' bytes exactly, which tells where each word's tokens end."""
         groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        ids = np.concatenate([np.empty(0, np.int32), *map(self._encode_words, groups)])
+        ids = np.concatenate([np.empty(0, np.int32), *(self._encode_words(_in_runs(group)) for group in groups)])
         firsts = np.searchsorted(offsets_of(self._token_sizes[ids]), offsets_of(pc.binary_length(words).to_numpy()))
         return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 
@@ -108,13 +119,15 @@ def piece_encoder(model: bytes, tokens: Sequence[bytes]) -> TextEncoder:
 
 def tokenizer_encoder(definition: str) -> TextEncoder:
     """An encoder for a byte-level ``tokenizers`` definition. Special tokens in a text are ordinary text."""
+    # Spark runs a task per core already; the library's own threads would only compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = tokenizers.Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode_words(words: Sequence[str]) -> np.ndarray:
-        (encoding,) = tokenizer.encode_batch_fast([list(words)], is_pretokenized=True, add_special_tokens=False)
+        (encoding,) = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
     sizes = [len(tokenizer.id_to_token(token) or "") for token in range(tokenizer.get_vocab_size())]
