@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from clickloom.llm.byte_pairs import read_vocabulary
 from clickloom.llm.corpus import whole_text
 from clickloom.llm.kernels.tokens import cut_pieces, tokenizer_encoder
 from clickloom.plans.lineage import durable
+from clickloom.plans.ordering import running_totals
 from clickloom.plans.shaping import local_table
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -71,8 +73,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     # The plan has a few patterns per length, so its size is bounded by the capacity.
-    slots = local_table(pieces.sparkSession, _slots(plan_bins(histogram, capacity)), _SLOT_SCHEMA)
-    placed = _ranked_within_length(pieces).join(F.broadcast(slots), "length")
+    slots = local_table(pieces.sparkSession, _slots(plan_bins(histogram, capacity), histogram), _SLOT_SCHEMA)
+    placed = _ranked_by_length(pieces).join(F.broadcast(slots), "length")
     nth = F.col("rank") - F.col("first_rank")
     return placed.where((nth >= 0) & (F.col("rank") < F.col("end_rank"))).select(
         "row.*",
@@ -99,19 +101,20 @@ def _check_byte_level(definition: dict) -> None:
         raise ValueError("packing needs a byte-level tokenizer without a normaliser or a prefix space")
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``length`` and its ``rank``, from 0, among the pieces of that length."""
+def _ranked_by_length(pieces: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``length`` and its ``rank``, from 0, among all pieces from short to long."""
     lane = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(_LANES))
     laned = pieces.select(F.struct("*").alias("row"), "length", lane.alias("lane"))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lanes = laned.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
+    totals, _ = running_totals(laned.groupBy("length", "lane").count(), ["length", "lane"], {"so_far": "count"})
+    lanes = totals.select("length", "lane", (F.col("so_far") - F.col("count")).alias("before"))
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece", "row.ids_crc32")
     return laned.join(lanes, ["length", "lane"]).withColumn("rank", F.col("before") + F.row_number().over(in_lane) - 1)
 
 
-def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:
+def _slots(plan: Plan, histogram: Mapping[int, int]) -> Iterator[tuple[int, ...]]:
     """For each length in each pattern: the ranks that it takes and where those pieces go."""
-    taken, first_sequence = Counter(), 0
+    lengths, first_sequence = sorted(histogram), 0
+    taken = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0)))
     for members, sequences in sorted(plan.items(), reverse=True):
         base = 0
         for length, each in Counter(members).items():
