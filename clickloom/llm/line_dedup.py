@@ -44,10 +44,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     are one document and get the same result; different texts under one id are ordered by a hash.
     Other columns pass through, except that an existing ``removed_lines`` is replaced.
     """
-    rows = docs.select(F.struct("*").alias("row"), _identity().alias("document"), whole_text().alias("whole"))
+    rows = docs.select(F.struct("*").alias("row"), _identity().alias("document"))
     joined = rows.join(repeated_spans(docs, window), "document", "left")
     spans = F.col("spans")
-    text = F.when(spans.isNull(), F.col("row.text")).otherwise(_without(F.col("whole"), spans))
+    text = F.when(spans.isNull(), F.col("row.text")).otherwise(_without(whole_text("row.text"), spans))
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     changed = {"text": text, "removed_lines": F.coalesce(removed, F.lit(0))}
     unchanged = {name: F.col("row")[name] for name in docs.columns}
