@@ -18,6 +18,7 @@ from clickloom.llm.corpus import whole_text
 from clickloom.plans.shaping import shuffle_partitions
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+_KEYS_PER_STRETCH = 200
 _POSITION_BITS = 31
 _LAST_POSITION = 2**_POSITION_BITS - 1
 
@@ -90,10 +91,7 @@ def compare_with_next(docs: DataFrame, settings: Winnowing = Winnowing()) -> Dat
     """
     rows = docs.select("doc_id", whole_text().alias("text"))
     key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
-    count = shuffle_partitions(docs.sparkSession)
-    quantiles = F.approx_percentile(key, [number / count for number in range(count)], max(10_000, 10 * count))
-    starts = sorted(set(rows.agg(F.array_prepend(quantiles, F.min(key))).first()[0] or [0]))
-
+    starts = _stretch_starts(rows, key)
     bounds = F.from_json(F.lit(str(starts)), "array<bigint>")
     placed = rows.withColumn("home", _last_at_most(bounds, len(starts), key))
     visits = F.when(key == bounds[F.col("home")], F.lit([0, 1])).otherwise(F.lit([0]))
@@ -115,6 +113,15 @@ def compare_with_next(docs: DataFrame, settings: Winnowing = Winnowing()) -> Dat
     )
 
 
+def _stretch_starts(rows: DataFrame, key: Column) -> list[int]:
+    """The least key, then keys that cut the rows about evenly. They affect only the balance, so a sample will do."""
+    count = shuffle_partitions(rows.sparkSession)
+    sampled = F.when(F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1))) < _KEYS_PER_STRETCH * count, key)
+    quantiles = F.approx_percentile(sampled, [number / count for number in range(count)], 100 * count)
+    least, cuts = rows.agg(F.min(key), quantiles).first()
+    return sorted({least or 0, *(cuts or [])[1:]})
+
+
 def _after(values: Column, skipped: int) -> Column:
     return F.slice(values, skipped + 1, F.size(values))
 
