@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
+from itertools import batched, chain, compress, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -13,6 +12,11 @@ import pyarrow as pa
 from clickloom.llm.kernels.texts import GOLDEN, mix, offsets_of, owners_of, shingle_hashes, slices, tally, word_hashes
 
 _MOST_DRAWS = 64
+# Keeps rounding from losing a pair that lies exactly on the threshold.
+_MARGIN = 1e-9
+
+# Distinct elements in ascending order, and their weights.
+Weighted = tuple[np.ndarray, np.ndarray]
 
 
 def weighted_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,11 +55,10 @@ def signatures(texts: pa.Array, width: int, slots: int) -> pa.Array:
     return pa.array([row.tobytes() for winners in parts for row in winners.astype("<u2")], pa.binary())
 
 
-def probability_jaccard(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> float:
+def probability_jaccard(first: Weighted, second: Weighted) -> float:
     """The sum over shared elements i of 1 / sum over all j of max(x_j / x_i, y_j / y_i).
 
-    Each side is its ascending elements and their weights. Ordering the shared elements by x / y
-    settles every maximum, so running totals give the inner sums.
+    Ordering the shared elements by x / y settles every maximum, so running totals give the inner sums.
     """
     (ours, our_weights), (theirs, their_weights) = first, second
     places = np.minimum(theirs.searchsorted(ours), len(theirs) - 1)
@@ -67,6 +70,17 @@ def probability_jaccard(first: tuple[np.ndarray, np.ndarray], second: tuple[np.n
     return float((1 / ((our_weights.sum() - x.cumsum()) / x + (only_theirs + y.cumsum()) / y)).sum())
 
 
+def similarity_ceilings(first: Weighted, others: Sequence[Weighted]) -> np.ndarray:
+    """Upper bounds on ``probability_jaccard``, from the share of each side's weight that the other also has."""
+    (ours, our_weights), (theirs, their_weights) = first, map(np.concatenate, zip(*others))
+    starts = offsets_of([len(elements) for elements, _ in others])[:-1]
+    places = np.minimum(ours.searchsorted(theirs), len(ours) - 1)
+    shared = ours[places] == theirs
+    x = np.add.reduceat(our_weights[places] * shared, starts) / our_weights.sum()
+    y = np.add.reduceat(their_weights * shared, starts) / np.add.reduceat(their_weights, starts)
+    return x * y / np.maximum(x + y - x * y, _MARGIN)
+
+
 def each_tile(
     batches: Iterator[pa.RecordBatch], work: Callable[[list[tuple]], Iterable[tuple]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -80,58 +94,59 @@ def each_tile(
 def verified_followers(tile: list[tuple], width: int, threshold: float) -> Iterator[tuple]:
     """Each follower in a block with its family: the block's leader if they are similar enough, else itself."""
     _, ids, leads, texts, *_ = zip(*tile)
-    leader, are_similar = ids[leads.index(True)], _similarity_test(ids, texts, width, threshold)
-    for block, doc, is_leader, _, *others in tile:
+    leader, weighted = leads.index(True), _shingled(texts, width)
+    for (_, doc, is_leader, _, *others), shingles in zip(tile, weighted):
         if not is_leader:
-            yield doc, leader if are_similar(doc, leader) else doc, block, *others
-
-
-def verified_links(tile: list[tuple], width: int, threshold: float) -> Iterator[tuple[int, int]]:
-    """The requested pairs that are similar enough, except those that are already connected."""
-    _, ids, families, partners, texts = zip(*tile)
-    are_similar = _similarity_test(ids, texts, width, threshold)
-    family_of, merged_into = dict(zip(ids, families)), {}
-
-    def root(doc: int) -> int:
-        while family_of[doc] in merged_into:
-            family_of[doc] = merged_into[family_of[doc]]
-        return family_of[doc]
-
-    for doc, others in zip(ids, partners):
-        for other in others:
-            if root(doc) != root(other) and are_similar(doc, other):
-                merged_into[root(doc)] = root(other)
-                yield doc, other
-
-
-def promising_pairs(tile: list[tuple], rows_per_band: int, least_agreement: float) -> Iterator[tuple]:
-    """Verification requests for the pairs of different families whose signatures mostly agree.
-
-    A tile holds one part of a bucket (side -1), or two parts to compare with each other (sides 0
-    and 1). A pair that shares several buckets is reported from the first alone. Requests are
-    addressed to a pair of blocks.
+            follows = probability_jaccard(shingles, weighted[leader]) >= threshold - _MARGIN
+            yield doc, ids[leader] if follows else doc, *others
+
+
+def promising_members(tile: list[tuple], rows_per_band: int, least_agreement: float) -> Iterator[tuple]:
+    """The rows of a tile that are in any pair worth verifying."""
+    wanted = np.zeros(len(tile), bool)
+    for at, partners in _promising_partners(tile, rows_per_band, least_agreement):
+        wanted[at] = wanted[partners] = True
+    return compress(tile, wanted)
+
+
+def verified_links(
+    tile: list[tuple], rows_per_band: int, least_agreement: float, width: int, threshold: float
+) -> set[tuple[int, int]]:
+    """Link each family to the least one that a tile's similar pairs connect it with. The rows end in their text."""
+    _, _, families, *_, texts = zip(*tile)
+    weighted, roots = _shingled(texts, width), np.array(families)
+    for at, partners in _promising_partners(tile, rows_per_band, least_agreement):
+        apart = partners[roots[partners] != roots[at]]
+        if len(apart):
+            apart = apart[similarity_ceilings(weighted[at], [weighted[n] for n in apart]) >= threshold - _MARGIN]
+        for other in apart:
+            low, high = sorted(roots[[at, other]])
+            if low < high and probability_jaccard(weighted[at], weighted[other]) >= threshold - _MARGIN:
+                roots[roots == high] = low
+    return {(family, root) for family, root in zip(families, roots.tolist()) if family != root}
+
+
+def _promising_partners(tile: list[tuple], rows_per_band: int, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For rows of a tile, the rows of other families whose signatures agree in ``least`` slots and in a band.
+
+    A tile holds one part (side -1), or two parts to compare with each other (sides 0 and 1). A pair
+    counts only where the first band that it shares is among the row's bands, and so in one tile alone.
     """
-    _, bands, sides, ids, families, blocks, packed = zip(*tile)
-    signed = np.frombuffer(b"".join(packed), "<u2").reshape(len(ids), -1)
-    sides, family_of = np.array(sides), np.array(families)
-    requests = defaultdict(list)
-    for at in np.flatnonzero(sides <= 0).tolist():
-        opposite = np.arange(len(ids)) > at if sides[at] < 0 else sides > 0
-        others = np.flatnonzero(opposite & (family_of != families[at]))
+    _, _, families, sides, bands, packed, *_ = zip(*tile)
+    signed = np.frombuffer(b"".join(packed), "<u2").reshape(len(tile), -1)
+    families, sides = np.array(families), np.array(sides)
+    for at in np.flatnonzero(sides <= 0):
+        opposite = np.arange(len(tile)) > at if sides[at] < 0 else sides > 0
+        others = np.flatnonzero(opposite & (families != families[at]))
         agree = signed[others] == signed[at]
-        close = agree.sum(axis=1) >= least_agreement
+        close = np.count_nonzero(agree, axis=1) >= least
         if close.any():
-            first_band = agree[close].reshape(close.sum(), -1, rows_per_band).all(axis=2).argmax(axis=1)
-            for other in others[close][first_band == bands[at]].tolist():
-                meeting = min(blocks[at], blocks[other]), max(blocks[at], blocks[other])
-                requests[meeting, at].append(ids[other])
-                requests.setdefault((meeting, other), [])
-    return ((list(meeting), ids[at], families[at], partners) for (meeting, at), partners in requests.items())
+            shared = agree[close].reshape(close.sum(), -1, rows_per_band).all(axis=2)
+            partners = others[close][shared.any(axis=1) & np.isin(shared.argmax(axis=1), bands[at])]
+            if len(partners):
+                yield at, partners
 
 
-def _similarity_test(ids: Sequence[int], texts: Sequence[str], width: int, threshold: float) -> Callable[..., bool]:
+def _shingled(texts: Sequence[str], width: int) -> list[Weighted]:
     shingles, weights, sizes = weighted_shingles(pa.array(texts, pa.large_string()), width)
-    bounds = offsets_of(sizes)
-    weighted = {doc: (shingles[start:end], weights[start:end]) for doc, start, end in zip(ids, bounds, bounds[1:])}
-    # The margin keeps rounding from losing a pair that lies exactly on the threshold.
-    return lambda first, second: probability_jaccard(weighted[first], weighted[second]) >= threshold - 1e-9
+    return [(shingles[start:end], weights[start:end]) for start, end in pairwise(offsets_of(sizes))]

@@ -7,8 +7,9 @@ these links. They are found without listing the pairs of a bucket, however large
 1. Equal texts collapse to one original, and only originals are banded.
 2. Each document is verified against one leader, the most central document that shares a bucket
    with it. A leader and the followers that pass are a family. This settles most buckets in linear time.
-3. Where a bucket still holds several families, its outsiders are compared with everyone in it, by
-   signature and in tiles of bounded size. Pairs whose signatures mostly agree are verified too.
+3. A bucket that still holds several families is hosted by its largest one. A host's guests are
+   compared with each other and with its members, in tiles of bounded size: first by signature,
+   then by text where signatures mostly agree. A tile yields at most one link per family, never pairs.
 """
 
 from __future__ import annotations
@@ -26,20 +27,20 @@ from pyspark.sql.types import StructType
 
 from clickloom.llm.corpus import whole_text
 from clickloom.llm.groups import connected_components, join_totals
-from clickloom.llm.kernels.minhash import each_tile, promising_pairs, signatures, verified_followers, verified_links
+from clickloom.llm.kernels.minhash import each_tile, promising_members, signatures, verified_followers, verified_links
 from clickloom.plans.lineage import Scratch, durable
 
 _BAND_BITS = 8
 # What a document counts for in a block besides its text, so that short texts make no crowded blocks.
-_ROW_BYTES = 2048
+_ROW_BYTES = 4096
 
 
 @dataclass(frozen=True)
 class MinHashing:
     """The defaults miss a pair at the threshold about once in 15,000 times, and closer pairs far less often.
 
-    One side of a comparison is expected to hold at most ``block_bytes`` of text, or ``tile_rows``
-    signatures. They bound a task's memory and do not affect the result.
+    One side of a comparison is expected to hold at most ``block_bytes`` of text. That bounds a
+    task's memory and does not affect the result.
     """
 
     shingle_words: int = 5
@@ -47,10 +48,9 @@ class MinHashing:
     bands: int = 25
     rows_per_band: int = 5
     block_bytes: int = 2 * 2**20
-    tile_rows: int = 512
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.bands, self.rows_per_band, self.block_bytes, self.tile_rows
+        sizes = self.shingle_words, self.bands, self.rows_per_band, self.block_bytes
         if min(sizes) < 1 or self.bands > 2**_BAND_BITS or not 0 < self.threshold <= 1:
             raise ValueError(f"unusable settings: {self}")
 
@@ -80,8 +80,8 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashing = MinHashing())
         originals = scratch.store(signed.groupBy("digest").agg(least).select("digest", "least.*"))
         candidates = scratch.store(_candidates(originals.drop("digest"), texts, settings))
         families = scratch.store(_families(candidates, settings))
-        requests = _outsider_requests(families, scratch.store(_mixed_buckets(families)), settings)
-        links = families.select("doc_id", "family").union(_verify(requests, candidates, settings))
+        tiles = _tiles(scratch.store(_gatherings(families, scratch.store(_hosts(families)))), settings)
+        links = families.select("doc_id", "family").union(_links_between_families(tiles, candidates, settings))
         classes = connected_components(links, scratch)
 
         roots = originals.withColumnRenamed("doc_id", "node").join(classes, "node", "left")
@@ -148,7 +148,7 @@ def _families(candidates: DataFrame, settings: MinHashing) -> DataFrame:
     """Each candidate's ``family``, which is its leader if the two are similar enough and else itself.
 
     A leader has fewer followers than its centrality, which tells into how many blocks to cut them.
-    Similar texts thus share a ``block``, and the leader's text goes to each of its blocks once.
+    The leader's text goes to each of its blocks once.
     """
     members = candidates.select("doc_id", "load", "centrality", F.explode("buckets").alias("bucket"))
     leader = F.col("best.doc_id")
@@ -161,54 +161,60 @@ def _families(candidates: DataFrame, settings: MinHashing) -> DataFrame:
         .select(F.xxhash64(leader, part).alias("tile"), roles)
         .distinct()
         .join(candidates, "doc_id")
-        .select("tile", "doc_id", "leads", "text", "buckets", "signature")
+        .select("tile", "doc_id", "leads", "text", "load", "buckets", "signature")
     )
     follow = partial(verified_followers, width=settings.shingle_words, threshold=settings.threshold)
-    schema = "doc_id bigint, family bigint, block bigint, buckets array<bigint>, signature binary"
-    return _map_tiles(tiles, follow, schema)
+    schema = "doc_id bigint, family bigint, load bigint, buckets array<bigint>, signature binary"
+    return _map_tiles(tiles, follow, StructType.fromDDL(schema))
 
 
-def _mixed_buckets(families: DataFrame) -> DataFrame:
-    """The buckets with several families: the largest as ``main``, its ``insiders`` and all ``outsiders``."""
+def _hosts(families: DataFrame) -> DataFrame:
+    """Each ``bucket`` with several families, and the largest of them as its ``host``."""
     sizes = families.select(F.explode("buckets").alias("bucket"), "family").groupBy("bucket", "family").count()
-    main = F.max_by("family", F.struct("count", "family")).alias("main")
-    counts = F.max("count").alias("insiders"), (F.sum("count") - F.max("count")).alias("outsiders")
-    return sizes.groupBy("bucket").agg(main, *counts).where(F.col("outsiders") > 0)
+    largest = F.max_by("family", F.struct("count", "family"))
+    return sizes.groupBy("bucket").agg(F.when(F.count("*") > 1, largest).alias("host")).where(F.isnotnull("host"))
 
 
-def _outsider_requests(families: DataFrame, mixed: DataFrame, settings: MinHashing) -> DataFrame:
-    """Let each part of a bucket's outsiders meet itself and all later parts. The main family's parts come last.
+def _gatherings(families: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each document once per ``host`` whose buckets it is in, with the ``bands`` of those buckets.
 
-    ``mixed`` is a stored table, so that adaptive execution can split a hot bucket in the join.
+    ``hosts`` is a stored table, so that adaptive execution can split a hot bucket in the join.
     """
-    outsider, part, other = F.col("family") != F.col("main"), F.col("part"), F.col("other")
-    outer_parts, outer_part = _part_of(F.col("outsiders"), settings.tile_rows)
-    inner_parts, inner_part = _part_of(F.col("insiders"), settings.tile_rows)
-    met = F.sequence(F.lit(0), outer_parts + F.when(outsider, inner_parts).otherwise(0) - 1)
-    tiles = (
-        families.withColumn("bucket", F.explode("buckets"))
-        .join(mixed, "bucket")
-        .withColumn("part", F.when(outsider, outer_part).otherwise(outer_parts + inner_part))
-        .withColumn("other", F.explode(met))
+    band = F.pmod("bucket", F.lit(2**_BAND_BITS)).cast("smallint")
+    hosted = families.withColumn("bucket", F.explode("buckets")).join(hosts, "bucket")
+    return hosted.groupBy("host", "doc_id", "family", "load", "signature").agg(F.collect_list(band).alias("bands"))
+
+
+def _tiles(gatherings: DataFrame, settings: MinHashing) -> DataFrame:
+    """Let each part of a host's guests meet itself and all later parts. The host's own parts come last."""
+    guest, part, other = F.col("family") != F.col("host"), F.col("part"), F.col("other")
+    totals = {"guest_load": F.sum(F.when(guest, F.col("load"))), "own_load": F.sum(F.when(~guest, F.col("load")))}
+    guest_parts, guest_part = _part_of(F.col("guest_load"), settings.block_bytes)
+    own_parts, own_part = _part_of(F.col("own_load"), settings.block_bytes)
+    return (
+        join_totals(gatherings, "host", totals, ["doc_id"])
+        .withColumn("part", F.when(guest, guest_part).otherwise(guest_parts + own_part))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), guest_parts + F.when(guest, own_parts).otherwise(0) - 1)))
         .select(
-            F.array("bucket", F.least(part, other), F.greatest(part, other)).alias("tile"),
-            F.pmod("bucket", F.lit(2**_BAND_BITS)).alias("band"),
+            F.array("host", F.least(part, other), F.greatest(part, other)).alias("tile"),
+            "doc_id",
+            "family",
             F.when(part == other, -1).otherwise((part > other).cast("int")).alias("side"),
-            *("doc_id", "family", "block", "signature"),
+            "bands",
+            "signature",
         )
     )
-    compare = partial(promising_pairs, rows_per_band=settings.rows_per_band, least_agreement=settings.least_agreement)
-    return _map_tiles(tiles, compare, "tile array<bigint>, doc_id bigint, family bigint, partners array<bigint>")
 
 
-def _verify(requests: DataFrame, candidates: DataFrame, settings: MinHashing) -> DataFrame:
-    """Links between ``doc_id`` and ``partner``. A text goes to a tile once, however many pairs it has there."""
-    merged = requests.groupBy("tile", "doc_id", "family").agg(F.flatten(F.collect_list("partners")).alias("partners"))
-    tiles = merged.join(candidates, "doc_id").select("tile", "doc_id", "family", "partners", "text")
-    verify = partial(verified_links, width=settings.shingle_words, threshold=settings.threshold)
-    return _map_tiles(tiles, verify, "doc_id bigint, partner bigint")
+def _links_between_families(tiles: DataFrame, candidates: DataFrame, settings: MinHashing) -> DataFrame:
+    """Screen the tiles by signature, and fetch texts only for the rows that remain."""
+    screening = {"rows_per_band": settings.rows_per_band, "least_agreement": settings.least_agreement}
+    screened = _map_tiles(tiles, partial(promising_members, **screening), tiles.schema.toNullable())
+    with_texts = screened.join(candidates.select("doc_id", "text"), "doc_id").select(*tiles.columns, "text")
+    verify = partial(verified_links, **screening, width=settings.shingle_words, threshold=settings.threshold)
+    return _map_tiles(with_texts, verify, StructType.fromDDL("family bigint, root bigint"))
 
 
-def _map_tiles(tiles: DataFrame, work: Callable[[list[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    in_tiles = partial(each_tile, work=work, schema=to_arrow_schema(StructType.fromDDL(schema)))
+def _map_tiles(tiles: DataFrame, work: Callable[[list[tuple]], Iterable[tuple]], schema: StructType) -> DataFrame:
+    in_tiles = partial(each_tile, work=work, schema=to_arrow_schema(schema))
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(in_tiles, schema)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.llm import queries
-from clickloom.llm.kernels.minhash import first_arrivals, probability_jaccard, signatures
+from clickloom.llm.kernels.minhash import first_arrivals, probability_jaccard, signatures, similarity_ceilings
 from clickloom.llm.kernels.texts import mix
 from clickloom.llm.near_duplicates import MinHashing, drop_near_duplicates, near_duplicate_classes
 from tests.comparing import assert_same_rows
@@ -50,6 +50,7 @@ def test_signatures_estimate_the_exact_weighted_similarity(seed):
     x, y = (Counter({key: rng.choice([1, 1, 2, 30]) for key in range(first, 4**seed + 2)}) for first in (0, seed % 2))
     exact = probability_jaccard(as_arrays(x), as_arrays(y))
     assert exact == pytest.approx(plain_similarity(x, y))
+    assert similarity_ceilings(as_arrays(x), [as_arrays(x), as_arrays(y)])[1] >= exact - 1e-12
     ours, theirs = (first_arrivals(*as_arrays(counts), np.array([len(counts)]), 4000) for counts in (x, y))
     assert (ours == theirs).mean() == pytest.approx(exact, abs=0.03)
 
@@ -68,7 +69,7 @@ def test_hot_groups_chains_and_shared_passages_match_all_pairs(spark, many_parti
     texts += [f"{passage} {prose(seed, 5 + seed)}" for seed in range(60)] + [*ODD_TEXTS, "TWO  words"]
     texts += [prose("long", 40_000), with_words_changed(prose("long", 40_000), 200, 0)]
     by_id = dict(zip(random.Random(0).sample(range(-(10**12), 10**12), len(texts)), texts))
-    small_tiles = MinHashing(block_bytes=40_000, tile_rows=8)
+    small_tiles = MinHashing(block_bytes=40_000)
     found = dict(near_duplicate_classes(documents(spark, by_id.items()), small_tiles).collect())
     assert found == plain_classes(by_id) and 50 < len(set(found.values())) < 200
 
