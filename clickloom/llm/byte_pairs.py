@@ -82,8 +82,7 @@ class ByteCodec:
 
         @F.arrow_udf("array<int>")
         def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = piece_encoder(*shared.value)
-            return (encode_all(encoder, texts) for texts in columns)
+            return encode_all(piece_encoder(*shared.value), columns)
 
         return encode(F.coalesce(text, F.lit("")))
 
@@ -98,6 +97,17 @@ class ByteCodec:
 
         return decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, made by one Python worker, not two."""
+        shared = self._shared
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def with_decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokens = pa.array(shared.value[1], pa.binary())
+            return (pa.StructArray.from_arrays([ids, decode_all(tokens, ids)], ["ids", "decoded"]) for ids in columns)
+
+        return with_decoded(self.encode(text))
+
 
 def encode_documents(docs: DataFrame, codec: ByteCodec) -> DataFrame:
     """Every row with the ``ids`` of its whole text, which replace a column of that name.

@@ -134,8 +134,8 @@ def tokenizer_encoder(definition: str) -> TextEncoder:
     return TextEncoder(encode_words, np.array(sizes))
 
 
-def encode_all(encoder: TextEncoder, texts: pa.Array) -> pa.ListArray:
-    return pa.concat_arrays([encoder.encode(texts[part]) for part in slices(texts, _SLICE_BYTES)])
+def encode_all(encoder: TextEncoder, columns: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    return (encoder.encode(texts[part]) for texts in columns for part in slices(texts, _SLICE_BYTES))
 
 
 def decode_all(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:

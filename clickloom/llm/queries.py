@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import warc
-from clickloom.llm.byte_pairs import ByteCodec, decode_documents, encode_documents, tokenizer_file
-from clickloom.llm.corpus import is_held_out
+from clickloom.llm.byte_pairs import ByteCodec, tokenizer_file
+from clickloom.llm.corpus import is_held_out, whole_text
 from clickloom.llm.licenses import scan_licenses, standard_catalogue
 from clickloom.llm.line_dedup import remove_repeated_lines
 from clickloom.llm.near_duplicates import near_duplicate_classes
@@ -54,12 +55,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = ByteCodec(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    return decode_documents(encode_documents(read_table(spark, folder, "documents"), codec), codec).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = _digests(codec.round_trip(whole_text())).alias("digests")
+    return read_table(spark, folder, "documents").select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,11 +100,17 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _ids_digest(ids: Column) -> Column:
-    """The SHA-256 of ids as little-endian 32-bit integers."""
+def _digests(round_trip: Column) -> Column:
+    """The number of ids, and the SHA-256 of the ids as little-endian 32-bit integers and of the decoded bytes."""
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(some.values.to_numpy().astype("<u4")).hexdigest() for some in lists])
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, decoded in (column.flatten() for column in columns):
+            fields = {
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "ids_sha256": [hashlib.sha256(some.values.to_numpy().astype("<u4")).hexdigest() for some in ids],
+                "decoded_sha256": [hashlib.sha256(data.as_buffer()).hexdigest() for data in decoded],
+            }
+            yield pa.record_batch(fields).to_struct_array()
 
-    return digest(ids)
+    return digests(round_trip)

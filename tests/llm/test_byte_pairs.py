@@ -20,7 +20,7 @@ from clickloom.llm.byte_pairs import (
 )
 from clickloom.llm.kernels.tokens import SPLIT_PATTERN, model_tokens, piece_encoder
 from clickloom.plans.shaping import local_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.making import ODD_TEXTS, documents, prose, table_rows
 
 TRICKY = st.text(st.sampled_from(" \n\t\r\x0b\x1c\x85\xa0 　'stdlre1.é日🙂\x00A"), max_size=30)
@@ -59,10 +59,11 @@ def test_odd_rows_round_trip(spark):
     codec, expected = ByteCodec(spark, path), independent_encoder(read_ranks(path))
     texts = [*ODD_TEXTS, prose(1, 50_000), "a" * 5000, " " * 5000]
     docs = documents(spark, [*enumerate(texts), (None, "x"), (None, "x")]).withColumn("ids", F.lit("mine"))
+    docs = docs.withColumn("both", codec.round_trip(F.col("text")))
     rows = decode_documents(encode_documents(docs, codec), codec).collect()
     assert len(rows) == len(texts) + 2
     for row in rows:
-        assert (row.ids, row.decoded) == (expected(row.text or ""), (row.text or "").encode())
+        assert (row.ids, row.decoded) == row.both == (expected(row.text or ""), (row.text or "").encode())
     assert decode_documents(encode_documents(docs.limit(0), codec), codec).collect() == []
 
     lists = local_table(spark, [(None,), ([],), ([64, None],), ([64],)], "ids array<int>").coalesce(1)
@@ -78,4 +79,6 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, tables):
         return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = [(row["doc_id"], *digests(row["text"] or "")) for row in table_rows(tables, "documents")]
-    assert_same_rows(queries.token_round_trip(spark, tables), expected)
+    result = queries.token_round_trip(spark, tables)
+    assert plan_of(result).count("ArrowEvalPython") == 1
+    assert_same_rows(result, expected)
