@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.calendar import day_or_undated
 from clickloom.jobs.models import ModelSource, folder_of, load_model
-from clickloom.operators.evaluation import evaluate
+from clickloom.operators.metrics import metrics
 from clickloom.operators.samples import build_samples
 from clickloom.operators.scoring import Scorer
 from clickloom.plans.lineage import Scratch
 from clickloom.settings import STANDARD_RULES, SampleRules
 from clickloom.sources.lines import LineSource, line_source
-from clickloom.sources.sample_text import check_sample_lines
+from clickloom.sources.sample_text import SAMPLE_COLUMNS, check_sample_lines
 from clickloom.sources.small_files import write_metrics
 from clickloom.sources.storage import Paths, check_outputs, subfolder, write_table
 
@@ -38,7 +38,8 @@ def evaluate_model(
     with Scratch(spark) as scratch, line_source(spark, test).checked(check_sample_lines) as lines:
         weights = load_model(model, scratch, subfolder(quarantine, "model"), replace)
         samples = lines.set_aside(subfolder(quarantine, "samples"), replace)
-        [result] = evaluate(samples, weights, has_bias).collect()
+        with Scorer.of(weights, has_bias) as scorer:
+            [result] = metrics(scorer.score(samples.select(*SAMPLE_COLUMNS))).collect()
     write_metrics(spark, result.asDict(), result_folder, replace)
     return result
 
@@ -56,9 +57,9 @@ def score_impressions(
     """Score every valid log row into a table that is partitioned by ``day``, and return that table."""
     check_outputs(log.sparkSession, [table, quarantine], replace, inputs=[folder_of(model)])
     with Scratch(log.sparkSession) as scratch, build_samples(log, rules).cached() as checked:
-        scorer = Scorer.of(load_model(model, scratch, subfolder(quarantine, "model"), replace), has_bias)
-        predictions = predictions_by_day(checked.set_aside(subfolder(quarantine, "log"), replace), scorer)
-        return write_table(predictions.hint("rebalance", "day"), table, "day", replace=replace)
+        with Scorer.of(load_model(model, scratch, subfolder(quarantine, "model"), replace), has_bias) as scorer:
+            predictions = predictions_by_day(checked.set_aside(subfolder(quarantine, "log"), replace), scorer)
+            return write_table(predictions.hint("rebalance", "day"), table, "day", replace=replace)
 
 
 def predictions_by_day(samples: DataFrame, scorer: Scorer, carry: Sequence[str] = ()) -> DataFrame:

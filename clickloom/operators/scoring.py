@@ -25,7 +25,7 @@ from clickloom.functions.features import BIAS_ID
 from clickloom.functions.logistic import clamp_margin, sigmoid
 from clickloom.kernels.weights import Weights, index_weights, margins, products
 from clickloom.operators.models import as_variants, model_slices, used_ids
-from clickloom.plans.lineage import cached, durable
+from clickloom.plans.lineage import durable
 from clickloom.plans.ordering import top_per_group
 from clickloom.plans.shaping import evaluate_once
 
@@ -41,18 +41,22 @@ _Kernel = Callable[[Weights, pa.ListArray, pa.ListArray], pa.Array]
 class Scorer:
     """The weights of one or several variants, prepared once and then applied to any number of tables.
 
-    They are counted where they lie, and leave the executors only if they are within the broadcast
+    They are stored and counted, and leave the executors only if they are within the broadcast
     bound. ``has_bias`` has an entry per variant.
     """
 
     def __init__(self, models: DataFrame, has_bias: Sequence[bool]) -> None:
         spark, self._has_bias = models.sparkSession, list(has_bias)
-        self._shared = self._stored = None
-        with cached(models.where(F.col("w") != 0).select("variant", "feature_id", "w")) as weights:
-            if weights.count() <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
-                self._shared = spark.sparkContext.broadcast(index_weights(weights.toArrow(), len(has_bias)))
-            else:
-                self._stored = durable(weights)
+        self._stored = durable(models.where(F.col("w") != 0).select("variant", "feature_id", "w"))
+        self._shared = None
+        if self._stored.count() <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+            self._shared = spark.sparkContext.broadcast(index_weights(self._stored.toArrow(), len(has_bias)))
+
+    def __enter__(self) -> Scorer:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
 
     @classmethod
     def of(cls, model: DataFrame, has_bias: bool = True) -> Scorer:
