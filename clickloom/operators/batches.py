@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.samples import drop_slots
@@ -90,11 +91,7 @@ def shard_samples(samples: DataFrame, shards: int, seed: int | None, epoch: int)
     Both follow from ``line_id`` alone: equal samples are placed independently, and neither the
     partitioning of the input nor a retried task changes anything.
     """
-    member = turn = F.col("line_id")
-    if seed is not None:
-        member = F.xxhash64(F.lit(f"seed {seed}"), member)
-        turn = F.xxhash64(F.lit(f"seed {seed} epoch {epoch}"), turn)
-    return samples.withColumns({"shard": F.pmod(member, F.lit(shards)).cast("int"), "turn": turn})
+    return samples.withColumns(_placement(shards, seed, epoch))
 
 
 def learning_order(samples: DataFrame, sharding: Sharding, epochs: int) -> DataFrame:
@@ -125,6 +122,15 @@ def identified(samples: DataFrame, *columns: str) -> DataFrame:
     return copies.select(F.xxhash64(*columns, "copy").alias("line_id"), *columns)
 
 
+@lru_cache(maxsize=64)
+def _placement(shards: int, seed: int | None, epoch: int) -> dict[str, Column]:
+    member = turn = F.col("line_id")
+    if seed is not None:
+        member = F.xxhash64(F.lit(f"seed {seed}"), member)
+        turn = F.xxhash64(F.lit(f"seed {seed} epoch {epoch}"), turn)
+    return {"shard": F.pmod(member, F.lit(shards)).cast("int"), "turn": turn}
+
+
 def _for_storing(samples: DataFrame, *carry: str) -> DataFrame:
     rows = identified(samples, *SAMPLE_COLUMNS, *carry)
     return rows.select("line_id", *SAMPLE_COLUMNS, F.size("ids").alias("width"), *carry)

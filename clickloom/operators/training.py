@@ -13,17 +13,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.kernels.learner import Recipe, learn_states, score_then_learn
 from clickloom.operators.batches import Batch, shard_samples
 from clickloom.operators.models import as_variants, average_states, model_slices, reconcile, used_ids
 from clickloom.plans.lineage import Scratch
-from clickloom.plans.shaping import local_table, union_all
+from clickloom.plans.shaping import local_table, shuffle_partitions, union_all
 from clickloom.settings import Settings, Sharding
 from clickloom.sources.model_text import MODEL_COLUMNS, MODEL_SCHEMA
 from clickloom.sources.sample_text import SAMPLE_COLUMNS
@@ -58,10 +58,10 @@ def fit(
     needs, model, untouched = scratch.store(_needs_of_tasks(batches, sharding), "place"), None, []
     if start is not None:
         start, used = with_history(start), needs.select("feature_id").distinct()
-        model = scratch.advance(start.join(used, "feature_id", "left_semi"))
+        model = as_variants([start.join(used, "feature_id", "left_semi")])
         untouched.append(start.join(used, "feature_id", "left_anti"))
     for step, (place, epoch) in enumerate(product(range(len(batches)), range(1, settings.epochs + 1))):
-        stored = _as_variant(scratch.advance(model) if step else model)
+        stored = scratch.advance(model) if step else model
         needed = needs.where(F.col("place") == place).drop("place")
         model = _train_variants_epoch(batches[place], stored, [Variant(settings)], sharding, epoch, needed)
     return union_all([model.drop("variant"), *untouched])
@@ -125,14 +125,18 @@ def _train_variants_epoch(
     needed: DataFrame | None = None,
 ) -> DataFrame:
     states = _learn(batch, _task_input(batch, models, len(variants), sharding, epoch, needed), variants, sharding)
-    history = [F.sum("updates").alias("updates"), F.max_by("last_batch", F.isnotnull("shard")).alias("last_batch")]
-    merged = average_states(states, models, by=["variant"], extra=history)
+    merged = average_states(states, models, by=["variant"], extra=_merged_history())
     for number, variant in enumerate(variants):
         if variant.settings.reconcile:
             merged = reconcile(merged, variant.settings, where=(F.col("variant") == number) & (F.col("shards") > 0))
     return merged.drop("shards")
 
 
+@cache
+def _merged_history() -> list[Column]:
+    return [F.sum("updates").alias("updates"), F.max_by("last_batch", F.isnotnull("shard")).alias("last_batch")]
+
+
 def _learn(batch: Batch, tasks: DataFrame, variants: Sequence[Variant], sharding: Sharding) -> DataFrame:
     recipes, shards = list(map(_recipe, variants)), sharding.count(batch.size)
     kernel = partial(learn_states, recipes=recipes, shard_count=shards, stamp=batch.number)
@@ -153,7 +157,7 @@ def _needs_of_tasks(batches: Sequence[Batch], sharding: Sharding) -> DataFrame:
         _in_tasks(batch, 1, sharding, 1)[0].select(F.lit(place).alias("place"), "task", "ids")
         for place, batch in enumerate(batches)
     )
-    return used_ids(samples.repartition("place", "task"), "place", "task")
+    return used_ids(samples.repartition(shuffle_partitions(samples.sparkSession), "place", "task"), "place", "task")
 
 
 def _task_input(

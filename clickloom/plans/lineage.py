@@ -86,7 +86,8 @@ class Scratch:
     def advance(self, frame: DataFrame) -> DataFrame:
         """Store the next state of an iteration, and free the state that the last call stored."""
         previous, self._current = self._current, self.new_path()
-        stored = write_table(frame, self._current, options=_SCRATCH_OPTIONS)
+        # A state's values hardly repeat, so building dictionaries for them would be wasted.
+        stored = write_table(frame, self._current, options=_SCRATCH_OPTIONS | {"parquet.enable.dictionary": "false"})
         if previous:
             Location(self.spark, previous).remove()
         return stored
