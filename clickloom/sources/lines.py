@@ -38,13 +38,6 @@ def outside_subfolders(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("file_name").contains("/"))
 
 
-def list_files(spark: SparkSession, folders: Sequence[str]) -> list[TextFile]:
-    """The full path and the size of every visible, non-empty file at any depth, in order."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load(list(map(literally, folders))).select("path", "length").collect()
-    return sorted({TextFile(path, size) for path, size in listing if size})
-
-
 class LineFiles:
     """Text files that a manifest names. The last twelve digits of a ``line_id`` are the line's number in its file.
 
@@ -111,7 +104,7 @@ class LineFolder(LineFiles):
         if len(roots) < len(folders):
             raise ValueError(f"folders on different hosts must differ in their paths too: {folders}")
         parent, manifest = posixpath.commonpath(roots), {}
-        for file in list_files(spark, folders):
+        for file in _list_files(spark, folders):
             place = _without_host(file.name)
             if subfolders or roots & {place, posixpath.dirname(place)}:
                 manifest[place.removeprefix(parent).lstrip("/")] = [file]
@@ -153,6 +146,13 @@ def line_source(spark: SparkSession, source: LineSource | Paths, subfolders: boo
     return source if isinstance(source, LineSource) else LineFolder(spark, source, subfolders)
 
 
+def _list_files(spark: SparkSession, folders: Sequence[str]) -> list[TextFile]:
+    """The full path and the size of every visible, non-empty file at any depth, in order."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load(list(map(literally, folders))).select("path", "length").collect()
+    return sorted({TextFile(path, size) for path, size in listing if size})
+
+
 def _refuse_hidden_data(spark: SparkSession, folder: str, subfolders: bool) -> None:
     for path in Location(spark, f"{literally(folder)}/[_.]*").matches():
         hidden = Location(spark, path)

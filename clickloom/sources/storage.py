@@ -41,9 +41,9 @@ class Location:
         """The names directly inside the folder; none if it is absent."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
-    def matches(self) -> list[str]:
-        """The paths that this one stands for when it is read as a glob pattern."""
-        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path) or ()]
+    def matches(self) -> dict[str, int]:
+        """The paths that this one stands for when it is read as a glob pattern, with their own sizes."""
+        return {entry.getPath().toString(): entry.getLen() for entry in self._fs.globStatus(self._path) or ()}
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -85,7 +85,7 @@ def resolve(spark: SparkSession, paths: Paths) -> list[str]:
     found = set()
     for path in [paths] if isinstance(paths, str) else paths:
         location = Location(spark, path)
-        matches = [location.uri] if location.exists() else location.matches()
+        matches = [location.uri] if location.exists() else list(location.matches())
         if not matches:
             raise FileNotFoundError(location.uri)
         found.update(matches)
