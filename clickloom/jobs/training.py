@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from clickloom.jobs.evaluation import evaluate_model
@@ -65,24 +67,27 @@ def train_model(
     renew_quarantine = replace or versions is not None
 
     groups = group_files(source.files(), training.files_per_batch, training.max_batch_bytes)
-    with Scratch(spark) as for_start:
+    with Scratch(spark) as for_start, ThreadPoolExecutor(1) as beside:
         if resumed := versions and versions.latest():
             groups, report = _resume(resumed, groups, training)
+            start_model = None
         else:
-            start = load_model(start_model, for_start, subfolder(quarantine, "model"), renew_quarantine)
-            report = TrainingReport(start)
+            report = None
+        # The starting model is not needed before the first samples are parsed, so both load side by side.
+        load = inheritable_thread_target(spark)(load_model)
+        start = beside.submit(load, start_model, for_start, subfolder(quarantine, "model"), renew_quarantine)
 
         for span in _spans(groups, _BYTES_AHEAD_PER_CORE * spark.sparkContext.defaultParallelism):
             with Scratch(spark) as scratch:
                 afresh = renew_quarantine and 1 in span
                 batches = load_batches(source, span, training, scratch, subfolder(quarantine, "samples"), afresh)
+                report = report or TrainingReport(start.result())
                 if versions:
                     for batch in batches:
                         report = _publish(report.after([batch], training, scratch), batch, groups, training, versions)
                 else:
                     report = report.after(batches, training, scratch).made_durable()
-        if not report.batches:
-            report = report.after([], training, for_start).made_durable()
+        report = report or TrainingReport(start.result()).after([], training, for_start).made_durable()
 
     write_model(report.model, model_folder, replace)
     return report
