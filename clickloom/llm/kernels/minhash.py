@@ -24,6 +24,16 @@ def weighted_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarr
     return tally(*shingle_hashes(*word_hashes(texts), width))
 
 
+def shingle_shares(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each row once per distinct ``shingle`` of its ``text``, with that shingle's ``share`` of the weight."""
+    for batch in batches:
+        for part in slices(batch["text"]):
+            shingles, weights, sizes = weighted_shingles(batch["text"][part], width)
+            owners = owners_of(sizes)
+            rows = batch[part].drop_columns("text").take(owners).append_column("shingle", shingles.view(np.int64))
+            yield rows.append_column("share", weights / np.bincount(owners, weights)[owners])
+
+
 def first_arrivals(shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarray:
     """For each text and slot, the shingle that arrives there first.
 

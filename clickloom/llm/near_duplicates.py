@@ -10,6 +10,9 @@ these links. They are found without listing the pairs of a bucket, however large
 3. A bucket that still holds several families is hosted by its largest one. A host's guests are
    compared with each other and with its members, in tiles of bounded size: first by signature,
    then by text where signatures mostly agree. A tile yields at most one link per family, never pairs.
+
+A long passage that many different documents share gives one host a crowd of guests, whose tiles
+would grow with its square. A crowd is first thinned in linear time, by bounds that lose no link.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,20 +31,30 @@ from pyspark.sql.types import StructType
 
 from clickloom.llm.corpus import whole_text
 from clickloom.llm.groups import connected_components, join_totals
-from clickloom.llm.kernels.minhash import each_tile, promising_members, signatures, verified_followers, verified_links
+from clickloom.llm.kernels.minhash import (
+    each_tile,
+    promising_members,
+    shingle_shares,
+    signatures,
+    verified_followers,
+    verified_links,
+)
 from clickloom.plans.lineage import Scratch, durable
 
 _BAND_BITS = 8
 # What a document counts for in a block besides its text, so that short texts make no crowded blocks.
 _ROW_BYTES = 4096
+# Far more than rounding can add to a sum of shares.
+_SHARE_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
 class MinHashing:
     """The defaults miss a pair at the threshold about once in 15,000 times, and closer pairs far less often.
 
-    One side of a comparison is expected to hold at most ``block_bytes`` of text. That bounds a
-    task's memory and does not affect the result.
+    One side of a comparison is expected to hold at most ``block_bytes`` of text, which bounds a
+    task's memory. Guests that fill more than ``crowd_blocks`` such blocks are a crowd: from there on,
+    shuffling their shingles costs less than their tiles would. Neither setting affects the result.
     """
 
     shingle_words: int = 5
@@ -48,9 +62,10 @@ class MinHashing:
     bands: int = 25
     rows_per_band: int = 5
     block_bytes: int = 2 * 2**20
+    crowd_blocks: int = 8
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.bands, self.rows_per_band, self.block_bytes
+        sizes = self.shingle_words, self.bands, self.rows_per_band, self.block_bytes, self.crowd_blocks
         if min(sizes) < 1 or self.bands > 2**_BAND_BITS or not 0 < self.threshold <= 1:
             raise ValueError(f"unusable settings: {self}")
 
@@ -80,7 +95,8 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashing = MinHashing())
         originals = scratch.store(signed.groupBy("digest").agg(least).select("digest", "least.*"))
         candidates = scratch.store(_candidates(originals.drop("digest"), texts, settings))
         families = scratch.store(_families(candidates, settings))
-        tiles = _tiles(scratch.store(_gatherings(families, scratch.store(_hosts(families)))), settings)
+        gatherings = scratch.store(_gatherings(families, scratch.store(_hosts(families))))
+        tiles = _tiles(_thinned(gatherings, candidates, settings, scratch), settings)
         links = families.select("doc_id", "family").union(_links_between_families(tiles, candidates, settings))
         classes = connected_components(links, scratch)
 
@@ -138,12 +154,6 @@ def _prominence() -> Column:
     return F.struct((-F.col("centrality")).alias("order"), "doc_id")
 
 
-def _part_of(total: Column, size: int) -> tuple[Column, Column]:
-    """Into how many parts of about ``size`` a total is cut, and the part that a document falls into."""
-    parts = F.greatest(F.ceil(total / size), F.lit(1))
-    return parts, F.pmod(F.xxhash64("doc_id"), parts)
-
-
 def _families(candidates: DataFrame, settings: MinHashing) -> DataFrame:
     """Each candidate's ``family``, which is its leader if the two are similar enough and else itself.
 
@@ -152,7 +162,8 @@ def _families(candidates: DataFrame, settings: MinHashing) -> DataFrame:
     """
     members = candidates.select("doc_id", "load", "centrality", F.explode("buckets").alias("bucket"))
     leader = F.col("best.doc_id")
-    _, part = _part_of(-F.col("best.order").cast("double") * F.col("load"), settings.block_bytes)
+    parts = F.ceil(-F.col("best.order").cast("double") * F.col("load") / settings.block_bytes)
+    part = F.pmod(F.xxhash64("doc_id"), parts)
     roles = F.stack(F.lit(2), "doc_id", F.lit(False), leader, F.lit(True)).alias("doc_id", "leads")
     tiles = (
         join_totals(members, "bucket", {"best": F.min(_prominence())}, ["doc_id"])
@@ -185,16 +196,50 @@ def _gatherings(families: DataFrame, hosts: DataFrame) -> DataFrame:
     return hosted.groupBy("host", "doc_id", "family", "load", "signature").agg(F.collect_list(band).alias("bands"))
 
 
+def _thinned(gatherings: DataFrame, candidates: DataFrame, settings: MinHashing, scratch: Scratch) -> DataFrame:
+    """The gatherings without the rows that can have no link, and with ``weak`` on those that have none to each other.
+
+    If two documents have the shares x and y of their weight in common, their similarity is at most
+    1 / (1/x + 1/y - 1). To reach a threshold t, both shares must reach t, and one 2t / (1 + t).
+    Only crowds are examined.
+    """
+    totals = {"guest_load": F.sum(F.when(F.col("family") != F.col("host"), F.col("load")))}
+    is_crowd = F.col("guest_load") > settings.crowd_blocks * settings.block_bytes
+    if gatherings.groupBy("host").agg(totals["guest_load"].alias("guest_load")).where(is_crowd).count() == 0:
+        return gatherings.withColumn("weak", F.lit(False))
+    crowds = join_totals(gatherings, "host", totals, ["doc_id"], having=is_crowd)
+    members = crowds.select("doc_id", "family").distinct().join(candidates.select("doc_id", "text"), "doc_id")
+    examined = crowds.select("host", "doc_id").join(_private_shares(members, settings), "doc_id")
+    common, threshold = 1 - F.zeroifnull("private_share") + _SHARE_MARGIN, settings.threshold
+    remaining = gatherings.join(examined, ["host", "doc_id"], "left").where(common >= threshold)
+    return scratch.store(remaining.withColumn("weak", common < 2 * threshold / (1 + threshold)).drop("private_share"))
+
+
+def _private_shares(members: DataFrame, settings: MinHashing) -> DataFrame:
+    """The share of each member's weight that lies in shingles which no other family among the members has."""
+    split = partial(shingle_shares, width=settings.shingle_words)
+    shingles = members.mapInArrow(split, "doc_id bigint, family bigint, shingle bigint, share double")
+    in_one_family = {"private": F.min("family") == F.max("family")}
+    private = join_totals(shingles, "shingle", in_one_family, ["doc_id"], having=F.col("private"))
+    return private.groupBy("doc_id").agg(F.sum("share").alias("private_share"))
+
+
 def _tiles(gatherings: DataFrame, settings: MinHashing) -> DataFrame:
-    """Let each part of a host's guests meet itself and all later parts. The host's own parts come last."""
-    guest, part, other = F.col("family") != F.col("host"), F.col("part"), F.col("other")
-    totals = {"guest_load": F.sum(F.when(guest, F.col("load"))), "own_load": F.sum(F.when(~guest, F.col("load")))}
-    guest_parts, guest_part = _part_of(F.col("guest_load"), settings.block_bytes)
-    own_parts, own_part = _part_of(F.col("own_load"), settings.block_bytes)
+    """Cut each gathering into parts, and let two parts meet unless both are weak or both the host's own.
+
+    Parts are numbered kind by kind: weak guests, other guests, the host's other members, its weak
+    members. In this order the parts that any one meets are consecutive.
+    """
+    kind, part, other, starts = map(F.col, ("kind", "part", "other", "starts"))
+    weak = F.col("weak").cast("int")
+    kinds = gatherings.withColumn("kind", F.when(F.col("family") == F.col("host"), 2 + weak).otherwise(1 - weak))
+    parts = (F.ceil(F.sum(F.when(kind == n, F.col("load")).otherwise(0)) / settings.block_bytes) for n in range(4))
+    first, end = starts[F.lit([1, 0, 0, 1])[kind]], starts[F.lit([3, 4, 2, 2])[kind]]
     return (
-        join_totals(gatherings, "host", totals, ["doc_id"])
-        .withColumn("part", F.when(guest, guest_part).otherwise(guest_parts + own_part))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), guest_parts + F.when(guest, own_parts).otherwise(0) - 1)))
+        join_totals(kinds, "host", {"starts": F.array(*accumulate(parts, initial=F.lit(0)))}, ["doc_id"])
+        .where(first < end)
+        .withColumn("part", starts[kind] + F.pmod(F.xxhash64("doc_id"), starts[kind + 1] - starts[kind]))
+        .withColumn("other", F.explode(F.sequence(first, end - 1)))
         .select(
             F.array("host", F.least(part, other), F.greatest(part, other)).alias("tile"),
             "doc_id",

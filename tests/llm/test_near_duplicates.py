@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.llm import queries
+from clickloom.llm import near_duplicates, queries
 from clickloom.llm.kernels.minhash import first_arrivals, probability_jaccard, signatures, similarity_ceilings
 from clickloom.llm.kernels.texts import mix
 from clickloom.llm.near_duplicates import MinHashing, drop_near_duplicates, near_duplicate_classes
+from clickloom.plans.shaping import local_table
 from tests.comparing import assert_same_rows
 from tests.llm.making import ODD_TEXTS, documents, prose, table_rows, with_words_changed
 
@@ -61,7 +62,8 @@ def test_a_signature_does_not_depend_on_its_neighbours():
     assert signatures(pa.array(texts), 5, 125).to_pylist() == alone
 
 
-def test_hot_groups_chains_and_shared_passages_match_all_pairs(spark, many_partitions):
+@pytest.mark.parametrize("crowd_blocks", [1, 64])
+def test_hot_groups_chains_and_shared_passages_match_all_pairs(spark, many_partitions, crowd_blocks):
     base, passage, chain = prose("base", 150), prose("passage", 100), [prose("chain", 100)]
     for step in range(15):
         chain.append(with_words_changed(chain[-1], 2, step))
@@ -69,11 +71,43 @@ def test_hot_groups_chains_and_shared_passages_match_all_pairs(spark, many_parti
     texts += [f"{passage} {prose(seed, 5 + seed)}" for seed in range(60)] + [*ODD_TEXTS, "TWO  words"]
     texts += [prose("long", 40_000), with_words_changed(prose("long", 40_000), 200, 0)]
     by_id = dict(zip(random.Random(0).sample(range(-(10**12), 10**12), len(texts)), texts))
-    small_tiles = MinHashing(block_bytes=40_000)
+    small_tiles = MinHashing(block_bytes=40_000, crowd_blocks=crowd_blocks)
     found = dict(near_duplicate_classes(documents(spark, by_id.items()), small_tiles).collect())
     assert found == plain_classes(by_id) and 50 < len(set(found.values())) < 200
 
 
+def test_a_passage_that_a_crowd_shares_takes_few_tiles_and_loses_no_link(spark, monkeypatch):
+    passage, make_tiles, tile_rows = prose("passage", 200), near_duplicates._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    texts = [f"{passage} {prose(seed, 27 + seed % 60)}" for seed in range(240)]
+    texts += [with_words_changed(text, 3, seed) for seed, text in enumerate(texts[::81])]
+    by_id = dict(enumerate(texts))
+    found = near_duplicate_classes(documents(spark, by_id.items()), MinHashing(block_bytes=40_000, crowd_blocks=1))
+    assert dict(found.collect()) == plain_classes(by_id)
+    assert found.select("class_id").distinct().count() == 240
+    assert tile_rows[0] < 10 * len(texts)
+
+
+def test_every_pair_that_can_link_meets_in_exactly_one_tile(spark):
+    members = [(host, n, host if n % 3 == 0 else n, n % 2 < host) for host in (0, 1, 2) for n in range(10, 40)]
+    gatherings = local_table(spark, members, "host bigint, doc_id bigint, family bigint, weak boolean")
+    filled = gatherings.withColumns({name: F.lit(1) for name in ("load", "bands", "signature")})
+    tiles = near_duplicates._tiles(filled, MinHashing(block_bytes=3)).orderBy("doc_id").collect()
+    facing = [(a, b) for a, b in combinations(tiles, 2) if a.tile == b.tile and (a.side < 0 or a.side != b.side)]
+    wanted = [
+        (host, a, b)
+        for (host, a, a_family, a_weak), (b_host, b, b_family, b_weak) in combinations(members, 2)
+        if host == b_host and a_family != b_family and not (a_weak and b_weak)
+    ]
+    assert sorted((a.tile[0], a.doc_id, b.doc_id) for a, b in facing) == wanted
+
+
 def test_odd_tables(spark):
     text, other = prose(1), prose(2)
     rows = [(1, text), (1, text), (2, text + " more"), (3, None), (4, ""), (None, text), (5, other), (5, other.upper())]
