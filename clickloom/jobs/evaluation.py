@@ -14,6 +14,7 @@ from clickloom.operators.samples import build_samples
 from clickloom.operators.scoring import Scorer
 from clickloom.plans.lineage import Scratch
 from clickloom.settings import STANDARD_RULES, SampleRules
+from clickloom.sources.checked import Checked
 from clickloom.sources.lines import LineSource, line_source
 from clickloom.sources.sample_text import SAMPLE_COLUMNS, check_sample_lines
 from clickloom.sources.small_files import write_metrics
@@ -37,10 +38,17 @@ def evaluate_model(
     check_outputs(spark, [result_folder, quarantine], replace, inputs=[folder_of(model), folder_of(test)])
     with Scratch(spark) as scratch, line_source(spark, test).checked(check_sample_lines) as lines:
         weights = load_model(model, scratch, subfolder(quarantine, "model"), replace)
-        samples = lines.set_aside(subfolder(quarantine, "samples"), replace)
-        with Scorer.of(weights, has_bias) as scorer:
-            [result] = metrics(scorer.score(samples.select(*SAMPLE_COLUMNS))).collect()
-    write_metrics(spark, result.asDict(), result_folder, replace)
+        return evaluate_lines(weights, lines, result_folder, has_bias=has_bias, quarantine=quarantine, replace=replace)
+
+
+def evaluate_lines(
+    model: DataFrame, lines: Checked, result_folder: str, *, has_bias: bool, quarantine: str | None, replace: bool
+) -> Row:
+    """``evaluate_model`` for a model and sample lines that are loaded already."""
+    samples = lines.set_aside(subfolder(quarantine, "samples"), replace)
+    with Scorer.of(model, has_bias) as scorer:
+        [result] = metrics(scorer.score(samples.select(*SAMPLE_COLUMNS))).collect()
+    write_metrics(model.sparkSession, result.asDict(), result_folder, replace)
     return result
 
 

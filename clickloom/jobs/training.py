@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from clickloom.jobs.evaluation import evaluate_model
+from clickloom.jobs.evaluation import evaluate_lines
 from clickloom.jobs.models import ModelSource, folder_of, load_model
 from clickloom.operators.batches import Batch, FileGroups, group_files, store_batches, with_batch_ids
 from clickloom.operators.samples import drop_slots
@@ -114,11 +115,15 @@ def train_and_evaluate(
     check_outputs(spark, [model_folder, result_folder, while_evaluating], replace, inputs)
 
     options = {"start_model": start_model, "versions": versions, "quarantine": while_training, "replace": replace}
-    report = train_model(spark, train, model_folder, training, **options)
     if test is None:
-        return report, None
-    options = {"has_bias": training.settings.has_bias, "quarantine": while_evaluating, "replace": replace}
-    return report, evaluate_model(spark, report.model, test, result_folder, **options)
+        return train_model(spark, train, model_folder, training, **options), None
+    with ExitStack() as held, ThreadPoolExecutor(1) as beside:
+        # Batches are learnt in turn and leave cores idle, on which the test lines are parsed meanwhile.
+        hold = inheritable_thread_target(spark)(held.enter_context)
+        lines = beside.submit(hold, line_source(spark, test).checked(check_sample_lines))
+        report = train_model(spark, train, model_folder, training, **options)
+        options = {"has_bias": training.settings.has_bias, "quarantine": while_evaluating, "replace": replace}
+        return report, evaluate_lines(report.model, lines.result(), result_folder, **options)
 
 
 def load_batches(
