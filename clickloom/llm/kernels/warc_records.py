@@ -19,6 +19,7 @@ _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_GZIP) + b"|" + _VERSION.pattern)
 _FIELD = re.compile(r"([!-9;-~]+):(.*)")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LONGEST_HEADER = 2**20
 _LARGEST_MEMBER = 2**30
@@ -26,7 +27,11 @@ _BATCH_BYTES = 4 * 2**20
 
 
 class Damage(Exception):
-    """The reason why the bytes at some place are no valid record."""
+    """The reason why the bytes at some place are no valid record, and what a cut-off member still inflates to."""
+
+    def __init__(self, reason: str, remains: bytes = b"") -> None:
+        super().__init__(reason)
+        self.remains = remains
 
 
 def compose_archives(batches: Iterator[pa.RecordBatch], date: str, size: int) -> Iterator[bytes]:
@@ -50,8 +55,11 @@ def salvage(data: bytes, nested: bool = False) -> Iterator[dict]:
 
     After a failed check the search goes on at the next gzip header or version line. Whatever lies
     in one gzip member is reported with that member's offset and length.
+
+    A cut-off member is a gap, but in an archive that was compressed as a whole it holds many
+    records. Those that their block digest vouches for are reported too, with the gap's range.
     """
-    at, gap = 0, None
+    at, gap, rescued, rescued_ids = 0, None, [], set()
     while at < len(data):
         try:
             if data.startswith(_GZIP, at) and not nested:
@@ -59,18 +67,24 @@ def salvage(data: bytes, nested: bool = False) -> Iterator[dict]:
                 found = salvage(content, nested=True)
             else:
                 record, end = _parse(data, at)
+                # A member that is stored without compression shows its records to the search as well.
+                if record["headers"]["warc-record-id"] in rescued_ids:
+                    raise Damage("repeated_record")
                 found = [record]
         except Damage as damage:
             gap = gap or {"offset": at, "damage": str(damage)}
+            for record in filter(_has_digest, salvage(damage.remains, nested=True)):
+                rescued.append(record)
+                rescued_ids.add(record["headers"]["warc-record-id"])
             following = _ANY_START.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap:
-            yield _gap_up_to(gap, data, at)
+            yield from _gap_up_to(gap, rescued, data, at)
         yield from (entry | {"offset": at, "length": end - at} for entry in found)
-        at, gap = end, None
+        at, gap, rescued = end, None, []
     if gap:
-        yield _gap_up_to(gap, data, at)
+        yield from _gap_up_to(gap, rescued, data, at)
 
 
 def salvage_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -145,8 +159,14 @@ def _page_record(page: dict, date: str) -> bytes:
     return _record(fields | reference, http.encode())
 
 
-def _gap_up_to(gap: dict, data: bytes, end: int) -> dict:
-    return gap | {"length": end - gap["offset"], "payload": data[gap["offset"] : end]}
+def _gap_up_to(gap: dict, rescued: list[dict], data: bytes, end: int) -> list[dict]:
+    """The records rescued from a gap, then the gap with its bytes."""
+    place = {"offset": gap["offset"], "length": end - gap["offset"]}
+    return [entry | place for entry in (*rescued, gap | {"payload": data[gap["offset"] : end]})]
+
+
+def _has_digest(entry: dict) -> bool:
+    return entry.get("headers", {}).get("warc-block-digest", "").lower().partition(":")[0] in _ALGORITHMS
 
 
 def _inflate(data: bytes, at: int) -> tuple[bytes, int]:
@@ -155,7 +175,7 @@ def _inflate(data: bytes, at: int) -> tuple[bytes, int]:
     while not inflater.eof:
         step = data[at : at + 2**14]
         if not step:
-            raise Damage("truncated_member")
+            raise Damage("truncated_member", bytes(content))
         try:
             content += inflater.decompress(step)
         except zlib.error as error:
@@ -204,7 +224,7 @@ def _headers(header: bytes) -> dict[str, str]:
 def _matches_digest(block: bytes, labelled: str) -> bool:
     """A digest that is absent or of an unknown kind cannot fail."""
     algorithm, _, value = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, block).digest()
     return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
