@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 
@@ -22,6 +23,9 @@ ENTRY_SCHEMA = (
     " headers map<string, string>, http_header string, payload binary"
 )
 
+# A rename is a round trip to the file system, so many are kept under way.
+_RENAMES_AT_ONCE = 32
+
 
 def write_archives(
     pages: DataFrame,
@@ -51,17 +55,16 @@ def write_archives(
 
     composed = planned.mapInArrow(archives, "value binary").select(F.col("value").cast("string"))
     composed.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\0")
-    for name in Location(pages.sparkSession, folder).names():
-        if name.endswith(".txt"):
-            Location(pages.sparkSession, f"{folder}/{name}").move_to(f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    _name_archives(pages.sparkSession, folder)
 
 
 def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record and every gap of the archives at a path, plain or gzipped, as ``ENTRY_SCHEMA``.
 
     A gap has a reason in ``damage`` and its bytes as ``payload``. A record must pass the gzip
-    checksum, the header syntax, its length and its block digest. An empty file has no rows. One
-    task reads an archive and needs memory for a few copies of it.
+    checksum, the header syntax, its length and its block digest. A cut-off gzip member has no
+    checksum: it is a gap, and its whole records count only if they have a block digest. An empty
+    file has no rows. One task reads an archive and needs memory for a few copies of it.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     schema = StructType.fromDDL(ENTRY_SCHEMA)
@@ -88,3 +91,14 @@ def captures(records: DataFrame) -> DataFrame:
         headers["warc-target-uri"].alias("url"),
         F.when(kind == "response", F.col("payload")).alias("payload"),
     )
+
+
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that the text writer has just committed the extension of what they hold."""
+
+    def rename(stem: str) -> None:
+        Location(spark, f"{folder}/{stem}.txt").move_to(f"{folder}/{stem}.warc.gz")
+
+    stems = [name.removesuffix(".txt") for name in Location(spark, folder).names() if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, stems))
