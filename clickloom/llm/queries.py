@@ -36,8 +36,8 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
 
 
-def pack_for_training(docs: DataFrame) -> DataFrame:
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+def pack_for_training(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ at the first stage. Extra columns pass through until packing, and an empty table
 
 from __future__ import annotations
 
+import json
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.line_dedup import remove_repeated_lines
 from clickloom.llm.near_duplicates import drop_near_duplicates
+from clickloom.llm.packing import assemble_sequences
 from clickloom.llm.quality_rules import drop_low_quality, plan_cascade
 from clickloom.llm.queries import TOXIC, pack_for_training, read_table, training_labels
 from clickloom.llm.toxicity import drop_toxic, learn_lexicon
 from clickloom.plans.lineage import Scratch, new_folder
 from clickloom.session import build_session
-from clickloom.sources.storage import write_table
+from clickloom.sources.storage import Location, check_apart, write_table
+from clickloom.sources.versions import VersionedTable
 
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,6 +54,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_for_training(docs)
 
 
+def token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences that ``pack`` lays out, each with its token ids."""
+    return assemble_sequences(pack_for_training(docs, with_ids=True))
+
+
 STAGES = [
     ("quality_rules", keep_well_formed),
     ("toxicity", keep_civil),
@@ -60,19 +68,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` table in a folder, and write the result to a new ``output``."""
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the ``documents`` table in a folder. Each stage's table is freed once it is used."""
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in filters:
             docs = scratch.advance(stage(spark, docs, sf_dir))
-        return write_table(last(spark, docs, sf_dir), output or new_folder(spark, "sequences"))
+        return write_table(last(spark, docs, sf_dir), new_folder(spark, "pieces"))
+
+
+def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Publish what each filtering stage keeps, and then the token ``sequences``, as tables in ``output``.
+
+    Each is a ``VersionedTable`` under its own name. Started again after a stop, the job skips the
+    published tables and ignores a half-written one. It refuses to go on from the tables of an
+    input with another path or size.
+    """
+    inputs = [Location(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels")]
+    check_apart(spark, [output], [table.uri for table in inputs])
+    sizes = {table.uri: table.size() for table in inputs}
+
+    docs, published = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", token_sequences)]:
+        table = VersionedTable(spark, f"{output}/{name}")
+        version = table.latest() or table.publish(stage(spark, docs, sf_dir), inputs=sizes)
+        if version.notes["inputs"] != sizes:
+            raise ValueError(f"{table.root} was built from other input: {version.notes['inputs']}")
+        docs = published[name] = version.rows
+    return published
 
 
 if __name__ == "__main__":
     parser = ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for the stages' tables; that of a stopped run resumes it")
     options = parser.parse_args()
-    run(build_session(), options.tables, options.output)
+    corpus = build_corpus(build_session(), options.tables, options.output)
+    print(json.dumps({name: rows.count() for name, rows in corpus.items()}))

@@ -1,7 +1,12 @@
+from collections import defaultdict
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from clickloom.llm.byte_pairs import tokenizer_file
 from clickloom.plans.lineage import Scratch
 from clickloom.plans.shaping import local_table
 from tests.llm.making import documents, prose, with_words_changed
@@ -53,3 +58,35 @@ def test_a_run_over_an_empty_table(spark, folder):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{folder}/empty/{name}.parquet")
     packed = corpus_pipeline.run(spark, f"{folder}/empty")
     assert packed.count() == 0 and packed.columns[-2:] == ["sequence_id", "offset"]
+
+
+def test_a_stopped_build_resumes_and_its_sequences_hold_the_kept_texts(spark, folder, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string"))
+
+    stages, output = list(corpus_pipeline.STAGES), f"{folder}/corpus"
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.build_corpus(spark, folder, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    corpus = corpus_pipeline.build_corpus(spark, folder, output)
+    kept = {doc_id: TEXTS[doc_id] for doc_id in (1, 8, 10, None)} | {7: prose(7)}
+    assert {row.doc_id: row.text for row in corpus["near_dedup"].collect()} == kept
+
+    tokenizer, packed = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), defaultdict(list)
+    for row in corpus["sequences"].collect():
+        assert len(row.ids) <= 1024
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, len(row.ids)])):
+            packed[doc_id].append(row.ids[start:end])
+    assert packed.keys() == kept.keys()
+    for doc_id, text in kept.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        assert sorted(packed[doc_id]) == sorted(ids[max(end - 1024, 0) : end] for end in range(len(ids), 0, -1024))
+
+    local_table(spark, [(5, 1)], "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.build_corpus(spark, folder, output)
+    with pytest.raises(ValueError, match="overlaps"):
+        corpus_pipeline.build_corpus(spark, folder, folder)
