@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from clickloom.functions.features import slot_of
 from clickloom.operators.batches import Batch, store_batch
 from clickloom.operators.evaluation import evaluate_variants
 from clickloom.operators.models import as_variants, one_variant
-from clickloom.operators.training import Variant, fit_variants, train_epoch
+from clickloom.operators.training import Variant, fit_variants, fit_weights, place_batch, train_epoch
 from clickloom.plans.lineage import Scratch
 from clickloom.plans.shaping import local_table
 from clickloom.settings import SHUFFLED, STANDARD_SETTINGS, Settings, Sharding
@@ -143,10 +143,11 @@ def search_blocklist(
         if (count := slots.count()) > _MOST_CANDIDATES:
             raise ValueError(f"{count} slots are too many to retrain without each; are ids hashed over all 64 bits?")
         candidates = sorted(row.slot for row in slots.collect())
+        batch = place_batch(batch, sharding, scratch, min(len(candidates) + 1, _VARIANTS_PER_PASS))
 
         def try_hiding(choices: list[int | None], blocked: list[int]) -> Iterator[Trial]:
-            narrowed = batch.without_slots(blocked)
-            return _run_trials(narrowed, test, (Variant(settings, slot) for slot in choices), sharding, scratch)
+            variants = (Variant(settings, slot) for slot in choices)
+            return _run_trials(batch.without_slots(blocked), test, variants, sharding, scratch, fit_weights)
 
         # The unblocked model is trained along with the first candidates.
         trials = try_hiding([None, *candidates], [])
@@ -172,11 +173,16 @@ def assess_variants(test: DataFrame, models: DataFrame, has_bias: list[bool]) ->
 
 
 def _run_trials(
-    batch: Batch, test: DataFrame, variants: Iterable[Variant], sharding: Sharding, scratch: Scratch
+    batch: Batch,
+    test: DataFrame,
+    variants: Iterable[Variant],
+    sharding: Sharding,
+    scratch: Scratch,
+    learn: Callable[[Batch, Sequence[Variant], Sharding, Scratch], DataFrame] = fit_variants,
 ) -> Iterator[Trial]:
     """Train and assess variants on demand, several at a time."""
     for group in batched(variants, _VARIANTS_PER_PASS):
-        models = fit_variants(batch, group, sharding, scratch)
+        models = learn(batch, group, sharding, scratch)
         yield from assess_variants(test, models, [variant.settings.has_bias for variant in group])
 
 

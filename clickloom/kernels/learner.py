@@ -22,6 +22,7 @@ import pyarrow as pa
 MARGIN_LIMIT = 50.0
 
 _UPDATES_PER_CHUNK = 1_000_000
+_CELLS_PER_BATCH = 100_000
 
 
 class Recipe(NamedTuple):
@@ -87,6 +88,19 @@ class Learner:
         cells = {"w": self._w, "z": self._z, "n": self._n, "updates": self._updates}
         return pa.table(keys | {name: column[touched] for name, column in cells.items()})
 
+    def weights(self) -> Iterator[pa.RecordBatch]:
+        """One row per shard and feature: which variants ``touched`` it, and their ``weights`` unless all are zero."""
+        for run in _runs(len(self._pairs), _CELLS_PER_BATCH // self._width + 1):
+            touched, w = self._updates.reshape(-1, self._width)[run] > 0, self._w.reshape(-1, self._width)[run]
+            weighty = w.any(axis=1)
+            offsets = np.cumsum(np.insert(weighty, 0, False), dtype=np.int32) * self._width
+            columns = {
+                "feature_id": self._ids[self._pairs[run] // self._shard_count],
+                "touched": pa.ListArray.from_arrays(np.arange(len(w) + 1) * self._width, touched.ravel()),
+                "weights": pa.ListArray.from_arrays(offsets, w[weighty].ravel()),
+            }
+            yield pa.record_batch(columns)
+
     def _chunk_size(self) -> int:
         """Every chunk renumbers the known cells, so chunks grow with them to keep the total work linear."""
         return max(_UPDATES_PER_CHUNK // self._width, len(self._ids), len(self._pairs))
@@ -207,6 +221,16 @@ def learn_states(
     yield from states.append_column("last_batch", pa.repeat(stamp, len(states))).to_batches(max_chunksize=100_000)
 
 
+def learn_weights(
+    batches: Iterable[pa.RecordBatch], recipes: Sequence[Recipe], shard_count: int
+) -> Iterator[pa.RecordBatch]:
+    """Learn a task's input and return only the final weights, those of all variants side by side."""
+    learner = Learner(recipes, shard_count)
+    for _ in learner.run(batches):
+        pass
+    yield from learner.weights()
+
+
 def score_then_learn(
     batches: Iterable[pa.RecordBatch], recipe: Recipe, shard_count: int, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
@@ -249,3 +273,7 @@ def _count_earlier(keys: np.ndarray) -> np.ndarray:
 
 def _slices(edges: np.ndarray) -> Iterator[slice]:
     return map(slice, edges[:-1].tolist(), edges[1:].tolist())
+
+
+def _runs(total: int, length: int) -> Iterator[slice]:
+    return _slices(np.append(np.arange(0, total, length), total))

@@ -19,7 +19,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.kernels.learner import Recipe, learn_states, score_then_learn
+from clickloom.kernels.learner import Recipe, learn_states, learn_weights, score_then_learn
 from clickloom.operators.batches import Batch, shard_samples
 from clickloom.operators.models import as_variants, average_states, model_slices, reconcile, used_ids
 from clickloom.plans.lineage import Scratch
@@ -40,6 +40,28 @@ class Variant:
     hidden_slot: int | None = None
 
 
+@dataclass(frozen=True)
+class _PlacedBatch(Batch):
+    """A batch whose samples lie in ``tasks`` partitions, by the ``task`` that learns them under ``sharding``."""
+
+    sharding: Sharding
+    tasks: int
+
+
+def place_batch(batch: Batch, sharding: Sharding, scratch: Scratch, variants: int = 1) -> Batch:
+    """Move the samples to the tasks that will learn them, and keep them there until ``scratch`` closes.
+
+    Epochs over the result shuffle only feature states. Tasks are sized for this many ``variants``.
+    """
+    sharded, tasks = _in_tasks(batch, variants, sharding, 1)
+    # Only hash partitioning survives a union, so tasks get names that hash to different partitions.
+    choices = scratch.spark.range(32 * tasks).select(F.col("id").cast("int").alias("name"))
+    names = sorted(name for _, name in choices.groupBy(F.pmod(F.hash("name"), F.lit(tasks))).min("name").collect())
+    samples = sharded.withColumn("task", F.lit(names)[F.col("task") % len(names)]).drop("shard", "turn")
+    held = scratch.hold(samples.repartition(tasks, "task"))
+    return _PlacedBatch(batch.number, held, batch.size, batch.occurrences, sharding, tasks)
+
+
 def fit(
     batches: Iterable[Batch], start: DataFrame | None, settings: Settings, sharding: Sharding, scratch: Scratch
 ) -> DataFrame:
@@ -83,6 +105,28 @@ def fit_variants(batch: Batch, variants: Sequence[Variant], sharding: Sharding,
     return models
 
 
+def fit_weights(batch: Batch, variants: Sequence[Variant], sharding: Sharding, scratch: Scratch) -> DataFrame:
+    """The ``variant``, ``feature_id`` and ``w`` of ``fit_variants``, for models that are scored but not continued.
+
+    After one epoch without reconciliation, nothing needs ``z`` and ``n``. A shard then reports a
+    feature once for all variants, and without weights if the L1 threshold has kept them all at zero.
+    """
+    if any(variant.settings.epochs > 1 or variant.settings.reconcile for variant in variants):
+        return fit_variants(batch, variants, sharding, scratch).select("variant", "feature_id", "w")
+
+    kernel = partial(learn_weights, recipes=list(map(_recipe, variants)), shard_count=sharding.count(batch.size))
+    tasks = _task_input(batch, None, len(variants), sharding, 1)
+    reports = tasks.mapInArrow(kernel, "feature_id bigint, touched array<boolean>, weights array<float>")
+    means = (
+        F.try_divide(F.zeroifnull(F.sum(F.get("weights", at))), F.count_if(F.get("touched", at))).cast("float")
+        for at in range(len(variants))
+    )
+    # Shuffling first moves the short reports rather than a sum and a count for every variant.
+    merged = reports.repartition("feature_id").groupBy("feature_id").agg(F.array(*means).alias("weights"))
+    apart = scratch.store(merged).select("feature_id", F.posexplode("weights").alias("variant", "w"))
+    return apart.where(F.isnotnull("w")).select("variant", "feature_id", "w")
+
+
 def train_epoch(
     batch: Batch, model: DataFrame | None, settings: Settings, sharding: Sharding, epoch: int = 1
 ) -> DataFrame:
@@ -146,9 +190,16 @@ def _learn(batch: Batch, tasks: DataFrame, variants: Sequence[Variant], sharding
 def _in_tasks(batch: Batch, variants: int, sharding: Sharding, epoch: int) -> tuple[DataFrame, int]:
     """The samples with their ``shard``, ``turn`` and ``task``, and the number of tasks, which affects only speed."""
     shards = sharding.count(batch.size)
+    sharded = shard_samples(batch.samples, shards, sharding.seed, epoch)
+    if _is_placed(batch, sharding):
+        return sharded, batch.tasks
     cores = batch.samples.sparkSession.sparkContext.defaultParallelism
     tasks = min(shards, max(cores, math.ceil((batch.size + batch.occurrences) * variants / _UPDATES_PER_TASK)))
-    return shard_samples(batch.samples, shards, sharding.seed, epoch).withColumn("task", F.col("shard") % tasks), tasks
+    return sharded.withColumn("task", F.col("shard") % tasks), tasks
+
+
+def _is_placed(batch: Batch, sharding: Sharding) -> bool:
+    return isinstance(batch, _PlacedBatch) and batch.sharding == sharding
 
 
 def _needs_of_tasks(batches: Sequence[Batch], sharding: Sharding) -> DataFrame:
@@ -175,14 +226,22 @@ def _task_input(
     """
     sharded, tasks = _in_tasks(batch, variants, sharding, epoch)
     rows = sharded.select("task", "shard", "turn", *SAMPLE_COLUMNS, *carry)
+    placed = _is_placed(batch, sharding)
+
+    def by_task(frame: DataFrame) -> DataFrame:
+        # Spark leaves out a shuffle by hash if the rows are partitioned in that way already.
+        return frame.repartition(tasks, "task") if placed else frame.repartitionById(tasks, "task")
+
     if models is not None:
         if needed is None:
             # Gathering a task's samples first moves one row per sample rather than one per feature.
-            needed = used_ids(rows.repartitionById(tasks, "task"), "task")
+            needed = used_ids(by_task(rows), "task")
         slices = model_slices(needed, models.where(F.col("variant") < variants).select("variant", *MODEL_COLUMNS))
+        if placed:
+            slices = by_task(slices)
         # Empty arrays, because converting a long run of null ones to Arrow takes quadratic time.
         rows = rows.unionByName(slices.withColumns({"ids": F.array(), "vals": F.array()}), allowMissingColumns=True)
-    return rows.repartitionById(tasks, "task").sortWithinPartitions(F.asc_nulls_first("turn")).drop("task", "turn")
+    return by_task(rows).sortWithinPartitions(F.asc_nulls_first("turn")).drop("task", "turn")
 
 
 def _as_variant(model: DataFrame | None) -> DataFrame | None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark import StorageLevel
@@ -69,11 +69,13 @@ class Scratch:
         self._root = new_folder(spark, "scratch")
         self._numbers = count()
         self._current: str | None = None
+        self._held = ExitStack()
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self._held.close()
         Location(self.spark, self._root).remove()
 
     def new_path(self) -> str:
@@ -83,6 +85,13 @@ class Scratch:
         """Write the rows and return them as read back."""
         return write_table(frame, self.new_path(), *partition_by, options=_SCRATCH_OPTIONS)
 
+    def hold(self, frame: DataFrame) -> DataFrame:
+        """Cache the rows until the block ends. Unlike stored rows, they keep their partitioning."""
+        held = self._held.enter_context(cached(frame))
+        # The planner knows the partitioning of a cache only once it is filled.
+        held.count()
+        return held
+
     def advance(self, frame: DataFrame) -> DataFrame:
         """Store the next state of an iteration, and free the state that the last call stored."""
         previous, self._current = self._current, self.new_path()
