@@ -16,12 +16,12 @@ from operator import add
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 MARGIN_LIMIT = 50.0
 
-_UPDATES_PER_CHUNK = 1_000_000
+# Preparing a chunk takes several times the memory of the cells that it updates.
+_UPDATES_PER_CHUNK = 2**17
 _CELLS_PER_BATCH = 100_000
 
 
@@ -46,6 +46,32 @@ class _Occurrences(NamedTuple):
     repeats: np.ndarray
 
 
+class _Numbering:
+    """Numbers distinct keys from 0. Known keys are found by bisection, so none is hashed a second time."""
+
+    def __init__(self) -> None:
+        self.keys = np.empty(0, np.int64)
+        self._ascending = np.empty(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def number(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place in ``self.keys``, which is extended by the new ones."""
+        distinct, places = np.unique(keys, return_inverse=True)
+        ranks, known = np.searchsorted(self.keys, distinct, sorter=self._ascending), len(self)
+        numbers, new = np.empty(len(distinct), np.int64), ranks == known
+        inside = ~new
+        numbers[inside] = self._ascending[ranks[inside]]
+        new[inside] = self.keys[numbers[inside]] != distinct[inside]
+
+        numbers[new] = known + np.arange(new.sum())
+        _grow(self.keys, known + new.sum())
+        self.keys[known:] = distinct[new]
+        self._ascending = np.insert(self._ascending, ranks[new], numbers[new])
+        return numbers[places]
+
+
 class Learner:
     """Holds the cells that a task's shards have touched. Samples only stream through it."""
 
@@ -57,11 +83,12 @@ class Learner:
         self._rates = rates
         self._shared_rates = [np.array(rate) for rate in rates[:, 0]] if (rates == rates[:, :1]).all() else None
 
-        # A feature's place in _ids is its code. _starts holds its w, z and n before the pass, per variant.
-        self._ids = np.empty(0, np.int64)
-        self._starts = np.empty((3, 0, self._width))
+        # A feature's number in _ids is its code. Those with a starting state come first, and _starts
+        # holds their w, z and n before the pass, per variant.
+        self._ids = _Numbering()
+        self._starts = np.empty((0, 3, self._width))
         # Each pair of code and shard, packed into one number, owns one run of cells: one per variant.
-        self._pairs = np.empty(0, np.int64)
+        self._pairs = _Numbering()
         self._w, self._z, self._n = np.empty(0, np.float32), np.empty(0), np.empty(0)
         self._updates = np.empty(0, np.int64)
 
@@ -79,14 +106,16 @@ class Learner:
                     learnt = self._learn(chunk.slice(states))
                 yield learnt
 
-    def states(self) -> pa.Table:
+    def states(self) -> Iterator[pa.RecordBatch]:
         """The touched cells, each with the number of times that it was updated."""
-        touched = np.flatnonzero(self._updates)
-        pair, variant = np.divmod(touched, self._width)
-        code, shard = np.divmod(self._pairs[pair], self._shard_count)
-        keys = {"variant": variant.astype(np.int32), "shard": shard.astype(np.int32), "feature_id": self._ids[code]}
         cells = {"w": self._w, "z": self._z, "n": self._n, "updates": self._updates}
-        return pa.table(keys | {name: column[touched] for name, column in cells.items()})
+        for run in _runs(len(self._updates), _CELLS_PER_BATCH):
+            touched = run.start + np.flatnonzero(self._updates[run])
+            pair, variant = np.divmod(touched, self._width)
+            code, shard = np.divmod(self._pairs.keys[pair], self._shard_count)
+            keys = {"variant": variant.astype(np.int32), "shard": shard.astype(np.int32)}
+            states = {name: column[touched] for name, column in cells.items()}
+            yield pa.record_batch(keys | {"feature_id": self._ids.keys[code]} | states)
 
     def weights(self) -> Iterator[pa.RecordBatch]:
         """One row per shard and feature: which variants ``touched`` it, and their ``weights`` unless all are zero."""
@@ -95,33 +124,32 @@ class Learner:
             weighty = w.any(axis=1)
             offsets = np.cumsum(np.insert(weighty, 0, False), dtype=np.int32) * self._width
             columns = {
-                "feature_id": self._ids[self._pairs[run] // self._shard_count],
+                "feature_id": self._ids.keys[self._pairs.keys[run] // self._shard_count],
                 "touched": pa.ListArray.from_arrays(np.arange(len(w) + 1) * self._width, touched.ravel()),
                 "weights": pa.ListArray.from_arrays(offsets, w[weighty].ravel()),
             }
             yield pa.record_batch(columns)
 
     def _chunk_size(self) -> int:
-        """Every chunk renumbers the known cells, so chunks grow with them to keep the total work linear."""
-        return max(_UPDATES_PER_CHUNK // self._width, len(self._ids), len(self._pairs))
+        """Every chunk copies the order of the known keys, so a huge shard's chunks grow to keep the work linear."""
+        return max(_UPDATES_PER_CHUNK // self._width, len(self._ids) // 32, len(self._pairs) // 32)
 
     def _load(self, states: pa.RecordBatch) -> None:
-        codes = self._code(states["feature_id"].to_numpy())
-        self._starts[:, codes, states["variant"].to_numpy()] = [states[name].to_numpy() for name in "wzn"]
-
-    def _code(self, ids: np.ndarray) -> np.ndarray:
-        codes, self._ids = _enumerate(self._ids, ids)
-        self._starts = np.pad(self._starts, ((0, 0), (0, len(self._ids) - self._starts.shape[1]), (0, 0)))
-        return codes
+        codes, variants = self._ids.number(states["feature_id"].to_numpy()), states["variant"].to_numpy()
+        _grow(self._starts, len(self._ids))
+        for place, name in enumerate("wzn"):
+            self._starts[codes, place, variants] = states[name].to_numpy()
 
     def _first_cells(self, shards: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The cell of variant 0 for each occurrence. New cells begin at their feature's start."""
+        """The cell of variant 0 for each occurrence. New cells begin at their feature's start, or at zero."""
         known = len(self._pairs)
-        pairs, self._pairs = _enumerate(self._pairs, self._code(ids) * self._shard_count + shards)
-        w, z, n = self._starts[:, self._pairs[known:] // self._shard_count].reshape(3, -1)
-        self._w = np.concatenate([self._w, w], dtype=np.float32)
-        self._z, self._n = np.concatenate([self._z, z]), np.concatenate([self._n, n])
-        self._updates = np.pad(self._updates, (0, len(w)))
+        pairs = self._pairs.number(self._ids.number(ids) * self._shard_count + shards)
+        for cells in (self._w, self._z, self._n, self._updates):
+            _grow(cells, len(self._pairs) * self._width)
+        codes = self._pairs.keys[known:] // self._shard_count
+        started = np.flatnonzero(codes < len(self._starts))
+        for place, cells in enumerate((self._w, self._z, self._n)):
+            cells.reshape(-1, self._width)[known + started] = self._starts[codes[started], place]
         return pairs * self._width
 
     def _occurrences(self, samples: pa.RecordBatch) -> _Occurrences:
@@ -146,7 +174,7 @@ class Learner:
         steps = _count_earlier(samples["shard"].to_numpy())
         samples = samples.take(np.argsort(steps, kind="stable"))
         occurrences = self._occurrences(samples)
-        self._updates += np.bincount(occurrences.cells, minlength=len(self._updates))
+        np.add.at(self._updates, occurrences.cells, 1)
 
         labels = np.repeat(samples["label"].to_numpy().astype(float), self._width)
         step_sizes = np.bincount(steps) * self._width
@@ -217,8 +245,8 @@ def learn_states(
     learner = Learner(recipes, shard_count)
     for _ in learner.run(batches):
         pass
-    states = learner.states()
-    yield from states.append_column("last_batch", pa.repeat(stamp, len(states))).to_batches(max_chunksize=100_000)
+    for states in learner.states():
+        yield states.append_column("last_batch", pa.repeat(stamp, len(states)))
 
 
 def learn_weights(
@@ -255,10 +283,9 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: Callable[[], int]) -> Itera
         yield pa.concat_batches(held)
 
 
-def _enumerate(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the keys by their place in ``known``, which is extended by the new ones."""
-    codes, extended = pd.factorize(np.concatenate([known, keys]))
-    return codes[len(known) :], extended
+def _grow(rows: np.ndarray, length: int) -> None:
+    """Append rows of zeros in place, which needs no second copy. No view of the array may be in use."""
+    rows.resize((length, *rows.shape[1:]), refcheck=False)
 
 
 def _count_earlier(keys: np.ndarray) -> np.ndarray:

@@ -1,8 +1,11 @@
 """The in-task learner against plain loops, on generated input."""
 
+import tracemalloc
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -94,3 +97,22 @@ def test_a_shard_gives_the_same_bits_alone_and_in_company():
 
     apart = [row for shard in range(3) for row in states(samples[shard::3])]
     assert sorted(states(samples)) == sorted(apart)
+
+
+@pytest.mark.parametrize(("count", "variants"), [(64_000, 1), (16_000, 4)])
+def test_a_task_needs_little_memory_beyond_its_cells(count, variants):
+    places, offsets = np.arange(count, dtype=np.int32), np.arange(count + 1) * 15
+    ids = np.random.default_rng(0).integers(1, count // 8, offsets[-1])
+    features = {"ids": ids, "vals": np.ones(len(ids), np.float32)}
+    lists = {name: pa.ListArray.from_arrays(offsets, column) for name, column in features.items()}
+    batches = pa.table({"shard": places % 32, "label": places % 3 // 2} | lists).to_batches(10_000)
+
+    tracemalloc.start()
+    try:
+        states = learner.learn_states(batches, [recipe(Settings())] * variants, 32, stamp=1)
+        updates = sum(batch["updates"].to_numpy().sum() for batch in states)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert updates == count * 16 * variants
+    assert peak < 35 * 2**20
