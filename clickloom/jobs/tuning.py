@@ -106,7 +106,7 @@ def train_until_plateau(
     trials: list[Trial] = []
     with Scratch(spark) as scratch:
         batch, test = store_batch(train, scratch), scratch.store(holdout.select(*SAMPLE_COLUMNS))
-        model = None
+        batch, model = place_batch(batch, sharding, scratch), None
         for epoch in range(1, max_epochs + 1):
             model = scratch.store(train_epoch(batch, model, settings, sharding, epoch))
             trials += assess_variants(test, as_variants([model]), [settings.has_bias])

@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.jobs.tuning import search_blocklist
+from clickloom.jobs.tuning import search_blocklist, train_until_plateau
 from clickloom.operators.batches import store_batch
 from clickloom.operators.training import Variant, fit_variants, fit_weights, place_batch
 from clickloom.plans.lineage import Scratch
@@ -55,3 +55,10 @@ def test_weights_alone_equal_those_of_the_whole_states(spark, reconcile):
         for placed_for in (SHUFFLED, IN_LINE_ORDER):
             placed = place_batch(batch, placed_for, scratch)
             assert_same_rows(fit_weights(placed, variants, SHUFFLED, scratch), whole)
+
+
+def test_further_epochs_do_not_shuffle_the_samples_again(spark, tmp_path, many_partitions):
+    samples = random_samples(4000)
+    train, holdout = sample_frame(spark, samples), sample_frame(spark, samples[:10])
+    moved = shuffled_rows(spark, lambda: train_until_plateau(train, holdout, f"{tmp_path}/model", max_epochs=2))
+    assert 4000 <= moved < 6000
