@@ -111,12 +111,18 @@ def identified(samples: DataFrame, *columns: str) -> DataFrame:
 
     Samples that have no id get a hash of their content and of their number among equal samples.
     Equal samples are interchangeable, so these ids do not depend on how the input is laid out.
+    Making them reads the samples more than once, so cache those that are costly to compute.
     """
     if "line_id" in samples.columns:
         return samples.select("line_id", *columns)
-    first, count = F.col("first"), F.col("count")
-    runs = samples.groupBy(*columns).count().withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(_RUN))))
-    copies = runs.repartition(F.xxhash64(*columns, first)).withColumn(
+    first, count, digest = F.col("first"), F.col("count"), F.xxhash64(*columns)
+    rare = samples.groupBy(*columns).count().where(count <= _RUN).withColumn("first", F.lit(1))
+    # Only samples with several runs are shuffled a second time. Their digests, fewer than one per run, single them out.
+    crowded = samples.groupBy(digest.alias("digest")).count().where(count > _RUN).select("digest")
+    suspects = samples.join(F.broadcast(crowded), digest == F.col("digest"), "left_semi")
+    frequent = suspects.groupBy(*columns).count().where(count > _RUN)
+    runs = frequent.withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(_RUN))))
+    copies = rare.union(runs.repartition(F.xxhash64(*columns, first))).withColumn(
         "copy", F.explode(F.sequence(first, F.least(first + _RUN - 1, count)))
     )
     return copies.select(F.xxhash64(*columns, "copy").alias("line_id"), *columns)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.operators.batches import store_batch
 from clickloom.operators.samples import drop_slots
-from clickloom.operators.training import fit
+from clickloom.operators.training import fit, place_batch
 from clickloom.plans.lineage import Scratch
 from clickloom.settings import STANDARD_TRAINING, Training
 from clickloom.sources.checked import Checked
@@ -56,6 +56,7 @@ def stream_training(
                 batch = store_batch(drop_slots(samples, training.blocked_slots), scratch, number)
                 arrived = samples.agg(F.max(ARRIVAL)).first()[0] if ARRIVAL in samples.columns else None
             learnt_until = max({arrived, latest.notes.get(ARRIVAL)} - {None}, default=None)
+            batch = place_batch(batch, training.sharding, scratch)
             model = fit([batch], latest.rows, training.settings, training.sharding, scratch)
             versions.publish(model, **{DELIVERY: number, ARRIVAL: learnt_until})
 

@@ -1,22 +1,23 @@
 """How much data the training jobs send through shuffles."""
 
+import random
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.jobs.tuning import search_blocklist, train_until_plateau
-from clickloom.operators.batches import store_batch
+from clickloom.operators.batches import identified, store_batch
 from clickloom.operators.training import Variant, fit_variants, fit_weights, place_batch
-from clickloom.plans.lineage import Scratch
+from clickloom.plans.lineage import Scratch, cached
 from clickloom.settings import IN_LINE_ORDER, SHUFFLED, Settings, Sharding
 from tests import plain
 from tests.building import SLOT, random_samples, sample_frame
 from tests.comparing import assert_same_rows
 
 
-def shuffled_rows(spark, action):
-    """The number of rows that the action's stages write to shuffles."""
+def shuffled(spark, action, unit="Records"):
+    """The ``Records`` or ``Bytes`` that the action's stages write to shuffles."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -26,13 +27,14 @@ def shuffled_rows(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    attempts = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    return sum(getattr(attempt, f"shuffleWrite{unit}")() for attempt in attempts)
 
 
 def test_a_blocklist_search_shuffles_a_feature_once_for_all_candidates(spark, tmp_path):
     samples = [plain.Sample(at, at % 2, [(slot * SLOT + at, 1.0) for slot in range(1, 11)]) for at in range(300)]
     train, holdout = sample_frame(spark, samples), sample_frame(spark, samples[:10])
-    moved = shuffled_rows(spark, lambda: search_blocklist(train, holdout, f"{tmp_path}/slots", max_slots=1))
+    moved = shuffled(spark, lambda: search_blocklist(train, holdout, f"{tmp_path}/slots", max_slots=1))
     assert 3000 <= moved < 6000
 
 
@@ -60,5 +62,17 @@ def test_weights_alone_equal_those_of_the_whole_states(spark, reconcile):
 def test_further_epochs_do_not_shuffle_the_samples_again(spark, tmp_path, many_partitions):
     samples = random_samples(4000)
     train, holdout = sample_frame(spark, samples), sample_frame(spark, samples[:10])
-    moved = shuffled_rows(spark, lambda: train_until_plateau(train, holdout, f"{tmp_path}/model", max_epochs=2))
+    moved = shuffled(spark, lambda: train_until_plateau(train, holdout, f"{tmp_path}/model", max_epochs=2))
     assert 4000 <= moved < 6000
+
+
+def test_samples_without_ids_are_numbered_in_one_shuffle(spark):
+    rng, columns, rows = random.Random(0), ("label", "ids", "vals"), []
+    rare = [plain.Sample(1, 0, [(rng.getrandbits(63), 1.0) for _ in range(100)]) for _ in range(1000)]
+    copies = [plain.Sample(copy + 1, label, []) for label in (0, 1) for copy in range(10_000 + label)]
+    numbered = sample_frame(spark, rare + copies)
+    with cached(numbered.drop("line_id")) as samples:
+        moved = shuffled(spark, lambda: rows.extend(identified(samples, *columns).collect()), unit="Bytes")
+    expected = numbered.select(F.xxhash64(*columns, "line_id")).collect()
+    assert sorted(row.line_id for row in rows) == sorted(line_id for (line_id,) in expected)
+    assert 800_000 <= moved < 1_400_000
