@@ -8,26 +8,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-Weights = tuple[pd.Index, np.ndarray]
+# Ids, edges, variants, weights and the number of variants. Executors can unpickle a plain tuple without this package.
+Weights = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]
 
 
 def index_weights(rows: pa.Table, variants: int) -> Weights:
-    """Turn ``variant, feature_id, w`` rows into an index of ids and one row of weights per variant.
+    """Turn ``variant, feature_id, w`` rows into a sparse matrix, whose size follows their number alone.
 
-    Every row ends in an extra zero, on which the index's answer for an unknown id, -1, lands.
+    Its ids ascend, so no task has to build a hash table of the whole model. The weights of the
+    ``i``-th id, each with its variant, lie between ``edges[i]`` and ``edges[i + 1]``.
     """
-    places, ids = pd.factorize(rows["feature_id"].to_numpy())
-    matrix = np.zeros((variants, len(ids) + 1), np.float32)
-    matrix[rows["variant"].to_numpy(), places] = rows["w"].to_numpy()
-    return pd.Index(ids), matrix
+    ids = rows["feature_id"].to_numpy()
+    order = np.argsort(ids, kind="stable")
+    distinct, firsts = np.unique(ids[order], return_index=True)
+    edges = np.append(firsts, len(ids)).astype(np.min_scalar_type(len(ids)))
+    variant = rows["variant"].to_numpy().astype(np.min_scalar_type(variants))
+    return distinct, edges, variant[order], rows["w"].to_numpy().astype(np.float32)[order], variants
 
 
 def margins(weights: Weights, ids: pa.ListArray, vals: pa.ListArray, has_bias: Sequence[bool]) -> pa.ListArray:
     """Each sample's margin under each variant: single-precision products, added in double precision
     from the bias to the last feature, so that equal samples get exactly equal margins."""
-    index, matrix = weights
     samples = len(ids)
-    places = index.get_indexer(np.concatenate([np.zeros(samples, np.int64), ids.flatten().to_numpy()]))
+    matrix, places = _look_up(weights, np.concatenate([np.zeros(samples, np.int64), ids.flatten().to_numpy()]))
     values = np.concatenate([np.ones(samples, np.float32), vals.flatten().to_numpy()])
     owners = np.concatenate([np.arange(samples), np.repeat(np.arange(samples), ids.value_lengths().to_numpy())])
 
@@ -41,8 +44,20 @@ def margins(weights: Weights, ids: pa.ListArray, vals: pa.ListArray, has_bias: S
 
 def products(weights: Weights, ids: pa.ListArray, vals: pa.ListArray) -> pa.ListArray:
     """The single-precision product of weight and value for every feature of every sample."""
-    index, matrix = weights
+    matrix, places = _look_up(weights, ids.flatten().to_numpy())
     with np.errstate(over="ignore"):
-        terms = matrix[0][index.get_indexer(ids.flatten().to_numpy())] * vals.flatten().to_numpy()
+        terms = matrix[0][places] * vals.flatten().to_numpy()
     offsets = ids.offsets.to_numpy()
     return pa.ListArray.from_arrays(offsets - offsets[0], terms)
+
+
+def _look_up(weights: Weights, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of weights per variant for just these ids, and each id's place in it. Unknown ids weigh nothing."""
+    known, edges, variant, w, variants = weights
+    places, wanted = pd.factorize(ids, sort=True)
+    starts, ends = (edges[np.searchsorted(known, wanted, side)].astype(np.int64) for side in ("left", "right"))
+    counts = ends - starts
+    found = np.arange(counts.sum()) + np.repeat(ends - np.cumsum(counts), counts)
+    matrix = np.zeros((variants, len(wanted)), np.float32)
+    matrix[variant[found], np.repeat(np.arange(len(wanted)), counts)] = w[found]
+    return matrix, places
